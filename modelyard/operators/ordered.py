@@ -137,6 +137,13 @@ def range_column(df: DataFrame, keys: Sequence[Key], n_ranges: int | None = None
     return search(0, len(lits))
 
 
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner equi-join on ``keys`` where null keys match null keys."""
+    renamed = right.select(*[F.col(c).alias(f"_r{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = [left[k].eqNullSafe(renamed[f"_r{k}"]) for k in keys]
+    return left.join(renamed, cond, "inner").drop(*[f"_r{k}" for k in keys])
+
+
 def position_in_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Key],
                       position_col: str = "position", size_col: str | None = None,
                       n_ranges: int | None = None) -> DataFrame:
@@ -157,7 +164,7 @@ def position_in_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[
     if size_col:
         totals = totals.withColumn(size_col, F.sum("_n").over(Window.partitionBy(*group_cols)))
         keep.append(size_col)
-    out = local.join(totals.select(*keep), on=[*group_cols, _RANGE], how="inner", )
+    out = _join_null_safe(local, totals.select(*keep), [*group_cols, _RANGE])
     return out.withColumn(position_col, (F.col("_local") + F.col("_before")).cast("long")).drop(
         "_local", "_before", _RANGE)
 
@@ -186,7 +193,7 @@ def running_sums(df: DataFrame, group_cols: Sequence[str], order: Sequence[Key],
         if total_prefix:
             cols.append(F.sum(f"_tot_{v}").over(whole).alias(f"{total_prefix}{v}"))
     offsets = totals.select(*cols)
-    out = local.join(offsets, on=[*group_cols, _RANGE], how="inner")
+    out = _join_null_safe(local, offsets, [*group_cols, _RANGE])
     for v in value_cols:
         out = out.withColumn(f"{prefix}{v}", F.col(f"_loc_{v}") + F.col(f"_off_{v}"))
     return out.drop(_RANGE, *[f"_loc_{v}" for v in value_cols], *[f"_off_{v}" for v in value_cols])
