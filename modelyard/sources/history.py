@@ -57,6 +57,10 @@ def write_snapshot(df: DataFrame, root: str, run_key: str, stage: str,
 
 
 def read_snapshot(spark: SparkSession, root: str, run_key: str, stage: str) -> DataFrame:
-    """Rows of one run and stage; the partition filter prunes every other folder."""
+    """Rows of one run and stage; the partition filter prunes every other folder.
+
+    Stages may differ in columns, so file schemas are merged.
+    """
     from pyspark.sql import functions as F
-    return spark.read.parquet(root).where((F.col("run_key") == run_key) & (F.col("stage") == stage))
+    rows = spark.read.option("mergeSchema", "true").parquet(root)
+    return rows.where((F.col("run_key") == run_key) & (F.col("stage") == stage))
