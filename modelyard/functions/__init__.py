@@ -3,6 +3,7 @@
 from modelyard.functions.keys import key_fraction, key_hash
 from modelyard.functions.numbers import (
     clamp,
+    clamp_unit,
     decimal_integer,
     finite_decimal,
     is_decimal,
@@ -12,6 +13,7 @@ from modelyard.functions.text import double_text, number_text
 
 __all__ = [
     "clamp",
+    "clamp_unit",
     "decimal_integer",
     "double_text",
     "finite_decimal",

@@ -42,6 +42,11 @@ def clamp(c, lo: float, hi: float) -> Column:
         F.greatest(F.least(x.cast("double"), F.lit(float(hi))), F.lit(float(lo))))
 
 
+def clamp_unit(c) -> Column:
+    """Clip to [0, 1]; null and NaN give null."""
+    return clamp(c, 0.0, 1.0)
+
+
 def safe_ratio(num, den, zero=0.0) -> Column:
     """num / den as a double, ``zero`` when the denominator is 0 or null."""
     n, d = _col(num), _col(den)

@@ -112,7 +112,11 @@ def response_table(scored: DataFrame) -> DataFrame:
     """Per run and predicted class, tenths ranked by count: population, baseline,
     cumulative, gain = cumulative / baseline and lift = count / B, with
     B = total div 10 and a zero denominator giving null."""
-    counts = bucket_class_counts(scored)
+    return response_table_from_counts(bucket_class_counts(scored))
+
+
+def response_table_from_counts(counts: DataFrame) -> DataFrame:
+    """The response table from (run_id, bucket, prediction, n) counts of every tenth."""
     totals = counts.groupBy(RUN).agg(F.sum("n").alias("_total"))
     t = counts.join(totals, RUN).withColumn("_b", F.floor(F.col("_total") / 10).cast("long"))
     order = Window.partitionBy(RUN, "prediction").orderBy(F.col("n").desc(), F.col("bucket").asc())

@@ -20,6 +20,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from modelyard.operators.ordered import asc, running_sums
 
@@ -42,6 +43,27 @@ def distinct_values(df: DataFrame, col: str) -> DataFrame:
     return values.withColumn("n_values", F.lit(n).cast("long"))
 
 
+def crosstab(df: DataFrame, a: str, b: str, values=None) -> DataFrame:
+    """Contingency table: one row per value of ``a``, one zero-filled count column per value of ``b``.
+
+    The first column is named ``<a>_<b>``. Pivot values are the distinct
+    values of ``b`` (fetched once, as Spark's pivot would) unless given, and
+    are listed in ascending order; null values of ``b`` are left out.
+    """
+    from modelyard.functions import number_text
+    numeric = not isinstance(df.schema[b].dataType, (T.StringType,))
+    key = number_text(b) if numeric else F.col(b)
+    staged = df.select(F.col(a).alias(f"{a}_{b}"), key.alias("_pivot"))
+    if values is None:
+        values = [r[0] for r in df.select(b).where(F.col(b).isNotNull()).distinct().orderBy(b).collect()]
+    names = [str(v) for v in values]
+    if numeric:
+        names = [r[0] for r in df.sparkSession.createDataFrame([(float(v),) for v in values], "v double")
+                 .select(number_text("v")).collect()]
+    counts = staged.groupBy(f"{a}_{b}").pivot("_pivot", names).agg(F.count(F.lit(1)))
+    return counts.fillna(0, names)
+
+
 def group_min_max(df: DataFrame, group: str, value: str, lo=None, hi=None) -> DataFrame:
     """Per group (null is a group): n, min and max of ``value`` within [lo, hi]."""
     rows = df.where(F.col(value).isNotNull())

@@ -36,6 +36,20 @@ def _split(df: DataFrame, key: str, train_fraction: float):
     return df.where(h < train_fraction), df.where(h >= train_fraction)
 
 
+def fit_cached(estimator, data: DataFrame, train: DataFrame):
+    """Fit ``estimator`` on ``train`` while ``data`` (its source) is persisted.
+
+    Tree and L-BFGS fits pass over their input several times; persisting the
+    prepared features keeps parsing and assembling to one pass. The cache is
+    released once the model is fitted.
+    """
+    data.persist()
+    try:
+        return estimator.fit(train)
+    finally:
+        data.unpersist()
+
+
 def forest(**params) -> RandomForestClassifier:
     """A random forest with the job's defaults, overridden by ``params``."""
     settings = dict(FOREST_DEFAULTS)
@@ -60,7 +74,7 @@ def svm_forest_test_error(spark: SparkSession, root: str, model_path: str | None
     points, _ = _svm(spark, root)
     data = libsvm.to_vectors(points)
     train, test = _split(data, "point_id", 0.7)
-    model = forest().fit(train)
+    model = fit_cached(forest(), data, train)
     path = model_path or run_folder(spark, "svm-forest")
     model.write().overwrite().save(path)
     reloaded = RandomForestClassificationModel.load(path)
@@ -77,7 +91,7 @@ def _logistic(spark: SparkSession, root: str) -> DataFrame:
     train, test = _split(data, "point_id", 0.6)
     lr = LogisticRegression(featuresCol="features", labelCol="label", fitIntercept=False, regParam=0.0,
                             maxIter=100, tol=1e-6, family="binomial")
-    model = lr.fit(train)
+    model = fit_cached(lr, data, train)
     return model.transform(test).select("point_id", "label",
                                         vector_to_array("probability")[1].alias("score"))
 
@@ -112,7 +126,7 @@ def credit_forest_scores(spark: SparkSession, root: str) -> DataFrame:
     """Held-out accounts scored by the default forest: label, prediction, probabilities."""
     data = credit_rows(read_table(spark, root, "credit_accounts"))
     train, test = _split(data, "id", 0.7)
-    model = forest().fit(train)
+    model = fit_cached(forest(), data, train)
     return model.transform(test).select("id", F.col("label").cast("int").alias("label"), "prediction",
                                         vector_to_array("probability").alias("probability"))
 
@@ -139,7 +153,7 @@ def forest_per_dataset(spark: SparkSession, root: str, out_dir: str | None = Non
     parts = []
     for name, (data, key) in datasets.items():
         train, test = _split(data, key, 0.7)
-        model = forest().fit(train)
+        model = fit_cached(forest(), data, train)
         model.write().overwrite().save(f"{out_dir}/{name}/model")
         metrics = _binary_metrics(model.transform(test))
         metrics.write.mode("overwrite").parquet(f"{out_dir}/{name}/metrics")
@@ -170,7 +184,7 @@ def forest_grid_search(spark: SparkSession, root: str, folds: int = 4, paralleli
                                               metricName="areaUnderROC", numBins=0)
     cv = CrossValidator(estimator=rf, estimatorParamMaps=maps, evaluator=evaluator, foldCol="fold",
                         numFolds=folds, parallelism=parallelism, seed=int(CV_SEED))
-    model = cv.fit(train)
+    model = fit_cached(cv, train, train)
     means = list(model.avgMetrics)
     best = max(range(len(means)), key=lambda i: (means[i], -i))
     rows = [(*p, float(m), i == best) for i, (p, m) in enumerate(zip(points, means))]
@@ -194,7 +208,7 @@ def credit_forest_training(spark: SparkSession, root: str, out_dir: str | None =
     history.write_snapshot(data.select("id", "label", vector_to_array("features").alias("features"))
                            .withColumn("dataset", F.lit("credit")), f"{out_dir}/snapshots", "credit-forest", "features")
     train, test = _split(data, "id", 0.7)
-    model = forest(**PIPELINE_FOREST).fit(train)
+    model = fit_cached(forest(**PIPELINE_FOREST), data, train)
     scored = model.transform(test).select("id", "label", "prediction",
                                           vector_to_array("probability")[1].alias("score"), "probability")
     history.write_snapshot(scored.drop("probability").withColumn("dataset", F.lit("credit")),

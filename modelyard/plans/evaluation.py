@@ -8,6 +8,7 @@ views named after the tables; the test suite runs them in DuckDB and compares.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from modelyard.operators import confusion, curves, lift, scored
 from modelyard.session import read_table
@@ -152,6 +153,23 @@ def probability_columns(spark: SparkSession, root: str) -> DataFrame:
     return lift.probability_columns(_scored(spark, root))
 
 
+def scored_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and distinct rows per run, with a final 'all' row stacked underneath by a union."""
+    rows = _scored(spark, root)
+    per_run = rows.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows"),
+                                         F.countDistinct("row_id").alias("distinct_rows"))
+    total = rows.agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("run_id", "row_id").alias("distinct_rows"))
+    return per_run.unionByName(total.select(F.lit("all").alias("run_id"), "rows", "distinct_rows"))
+
+
+def label_prediction_crosstab(spark: SparkSession, root: str) -> DataFrame:
+    """Per run and actual label, the count of each predicted class (zero-filled), as one wide row."""
+    from modelyard.operators import profile
+    rows = scored.labelled_rows(_scored(spark, root)).withColumn(
+        "run_label", F.concat_ws(":", "run_id", F.col("label").cast("int").cast("string")))
+    return profile.crosstab(rows, "run_label", "prediction")
+
+
 # Shared SQL building blocks: distinct rows, binary runs and curve rows.
 _SQL_DISTINCT = """
 d AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY run_id, row_id ORDER BY row_id) AS rn
@@ -360,3 +378,10 @@ SELECT run_id, row_id, label, prediction,
        probability[1] AS probability_0, probability[2] AS probability_1, probability[3] AS probability_2,
        probability[4] AS probability_3, probability[5] AS probability_4
 FROM scored_rows"""
+
+SCORED_ROW_COUNTS_SQL = """
+SELECT run_id, CAST(COUNT(*) AS BIGINT) AS rows, CAST(COUNT(DISTINCT row_id) AS BIGINT) AS distinct_rows
+FROM scored_rows GROUP BY 1
+UNION ALL
+SELECT 'all', CAST(COUNT(*) AS BIGINT), CAST((SELECT COUNT(*) FROM (SELECT DISTINCT run_id, row_id FROM scored_rows))
+                                            AS BIGINT) FROM scored_rows"""

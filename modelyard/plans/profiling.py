@@ -87,6 +87,16 @@ def credit_feature_vectors(spark: SparkSession, root: str) -> DataFrame:
     return features.feature_array(_credit(spark, root), CREDIT_FEATURES, LABEL, keep=["id"])
 
 
+def largest_credit_limits(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The n accounts with the highest credit limit, ties by id: a top-n report.
+
+    ``orderBy`` + ``limit`` plans as a top-n that keeps n rows per task.
+    """
+    c = _credit(spark, root).where(F.col("limit_bal").isNotNull()).dropDuplicates(["id"])
+    top = c.orderBy(F.col("limit_bal").desc(), F.col("id").asc()).limit(n)
+    return top.select("id", "limit_bal", "education", "age", F.col(LABEL).alias("label"))
+
+
 DEFAULT_RATE_QUERY = """
 SELECT education, COUNT(*) AS accounts,
        SUM(CASE WHEN default_payment_next_month = 1 THEN 1 ELSE 0 END) AS defaults,
@@ -179,3 +189,8 @@ SELECT id, CAST(default_payment_next_month AS DOUBLE) AS label,
         COALESCE(bill_amt1, 0), COALESCE(bill_amt2, 0), COALESCE(bill_amt3, 0), COALESCE(bill_amt4, 0),
         COALESCE(bill_amt5, 0), COALESCE(pay_amt1, 0), COALESCE(pay_amt2, 0), COALESCE(pay_amt4, 0)] AS features
 FROM credit_accounts WHERE default_payment_next_month IS NOT NULL"""
+
+LARGEST_CREDIT_LIMITS_SQL = """
+SELECT id, limit_bal, education, age, default_payment_next_month AS label
+FROM (SELECT DISTINCT * FROM credit_accounts WHERE limit_bal IS NOT NULL)
+ORDER BY limit_bal DESC, id LIMIT 10"""

@@ -93,8 +93,13 @@ def run_density_grid(spark: SparkSession, folder: str, deltas: str, checkpoint:
 
 
 def density_totals(spark: SparkSession, deltas: str) -> DataFrame:
-    """Totals per cell over every batch written so far."""
-    return spark.read.parquet(deltas).groupBy("cell_lat", "cell_lon").agg(F.sum("n").cast("long").alias("n"))
+    """Totals per cell over every batch written so far (no rows before the first batch)."""
+    from pyspark.errors import AnalysisException
+    try:
+        batches = spark.read.parquet(deltas)
+    except AnalysisException:
+        return spark.createDataFrame([], "cell_lat long, cell_lon long, n long")
+    return batches.groupBy("cell_lat", "cell_lon").agg(F.sum("n").cast("long").alias("n"))
 
 
 def located_posts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
