@@ -262,3 +262,10 @@ def credit_csv_round_trip(spark: SparkSession, root: str, path: str | None = Non
     path = path or run_folder(spark, "credit-csv")
     files.write_csv(read_table(spark, root, "credit_accounts"), path)
     return files.read_inferred_csv(spark, path)
+
+
+CREDIT_CSV_ROUND_TRIP_SQL = """
+SELECT id, limit_bal, CAST(education AS INTEGER) AS education, CAST(marriage AS INTEGER) AS marriage,
+       CAST(age AS INTEGER) AS age, bill_amt1, bill_amt2, bill_amt3, bill_amt4, bill_amt5, pay_amt1, pay_amt2,
+       pay_amt4, CAST(default_payment_next_month AS INTEGER) AS default_payment_next_month
+FROM credit_accounts"""

@@ -177,10 +177,15 @@ d AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY run_id, row_id OR
 br AS (SELECT run_id FROM scored_rows WHERE probability IS NOT NULL GROUP BY run_id
        HAVING MIN(len(probability)) = 2 AND MAX(len(probability)) = 2)"""
 
-_SQL_CURVE = _SQL_DISTINCT + """,
+_SQL_CURVE_ROWS = """,
 c AS (SELECT d.run_id, probability[2] AS score, CASE WHEN label = 1 THEN 1 ELSE 0 END AS pos
       FROM d JOIN br USING (run_id)
-      WHERE label IS NOT NULL AND probability IS NOT NULL AND NOT isnan(probability[2])),
+      WHERE label IS NOT NULL AND probability IS NOT NULL AND NOT isnan(probability[2])),"""
+_SQL_HARD_ROWS = """,
+c AS (SELECT d.run_id, prediction AS score, CASE WHEN label = 1 THEN 1 ELSE 0 END AS pos
+      FROM d JOIN br USING (run_id)
+      WHERE label IS NOT NULL AND prediction IS NOT NULL AND NOT isnan(prediction)),"""
+_SQL_CURVE_TAIL = """
 s AS (SELECT run_id, score AS threshold, SUM(pos) AS tp_at, SUM(1 - pos) AS fp_at FROM c GROUP BY 1, 2),
 t AS (SELECT run_id, threshold, tp_at, fp_at,
              SUM(tp_at) OVER (PARTITION BY run_id ORDER BY threshold DESC) AS tp,
@@ -189,6 +194,7 @@ t AS (SELECT run_id, threshold, tp_at, fp_at,
              ROW_NUMBER() OVER (PARTITION BY run_id ORDER BY threshold DESC) AS point,
              COUNT(*) OVER (PARTITION BY run_id) AS points
       FROM s)"""
+_SQL_CURVE = _SQL_DISTINCT + _SQL_CURVE_ROWS + _SQL_CURVE_TAIL
 
 THRESHOLD_COUNTS_SQL = "WITH" + _SQL_CURVE + """
 SELECT run_id, threshold, CAST(tp AS BIGINT) AS tp, CAST(fp AS BIGINT) AS fp,
@@ -212,7 +218,7 @@ SELECT run_id, CAST(point AS INTEGER) AS point, threshold,
        CASE WHEN p = 0 THEN 0 ELSE tp / p END AS recall, tp / (tp + fp) AS precision FROM t
 UNION ALL SELECT run_id, 0, NULL, 0.0, tp / (tp + fp) FROM t WHERE point = 1"""
 
-_SQL_AREAS = "WITH" + _SQL_CURVE + """,
+_SQL_AREAS_TAIL = """,
 roc AS (SELECT run_id, point, CASE WHEN n = 0 THEN 0 ELSE fp / n END AS x,
                CASE WHEN p = 0 THEN 0 ELSE tp / p END AS y FROM t
         UNION ALL SELECT DISTINCT run_id, 0, 0.0, 0.0 FROM t
@@ -226,6 +232,8 @@ pa AS (SELECT run_id, SUM(seg) AS a FROM (
          SELECT run_id, (x - LAG(x) OVER w) * (y + LAG(y) OVER w) / 2 AS seg FROM pr
          WINDOW w AS (PARTITION BY run_id ORDER BY point)) GROUP BY 1)"""
 
+_SQL_AREAS = "WITH" + _SQL_CURVE + _SQL_AREAS_TAIL
+
 CURVE_AREAS_SQL = _SQL_AREAS + """
 SELECT run_id, ra.a AS area_under_roc, pa.a AS area_under_pr FROM ra JOIN pa USING (run_id)"""
 
@@ -385,3 +393,14 @@ FROM scored_rows GROUP BY 1
 UNION ALL
 SELECT 'all', CAST(COUNT(*) AS BIGINT), CAST((SELECT COUNT(*) FROM (SELECT DISTINCT run_id, row_id FROM scored_rows))
                                             AS BIGINT) FROM scored_rows"""
+
+HARD_PREDICTION_AREAS_SQL = ("WITH" + _SQL_DISTINCT + _SQL_HARD_ROWS + _SQL_CURVE_TAIL + _SQL_AREAS_TAIL + """
+SELECT run_id, ra.a AS area_under_roc, pa.a AS area_under_pr FROM ra JOIN pa USING (run_id)""")
+
+LIFT_REPORT_SQL = "WITH g AS (" + CLASS_GAIN_LIFT_SQL + """),
+er AS (SELECT run_id, COUNT(*) AS rows FROM (""" + _SQL_CLASS_ROWS + """ SELECT DISTINCT run_id, row_id FROM e)
+       GROUP BY 1)
+SELECT g.run_id, g.class, CAST(MAX(er.rows) AS BIGINT) AS rows, CAST(SUM(response) AS BIGINT) AS true_positives,
+       CASE WHEN SUM(response) > 0 THEN list(gain ORDER BY bucket) END AS gains,
+       CASE WHEN SUM(response) > 0 THEN MAX(CASE WHEN bucket = 1 THEN lift END) END AS top_lift
+FROM g JOIN er USING (run_id) GROUP BY g.run_id, g.class"""

@@ -397,3 +397,12 @@ e AS (SELECT (m.mean - ok.rating) AS err, ok.rating FROM ok JOIN m USING (item_i
 SELECT sqrt(AVG(err * err)) AS rmse,
        CASE WHEN var_pop(rating) > 0 THEN 1 - AVG(err * err) / var_pop(rating) END AS r2,
        CAST(COUNT(*) AS BIGINT) AS n FROM e"""
+
+RECOMMENDATION_LINES_SQL = "WITH" + _SQL_POPULAR + """
+SELECT user_id, string_agg('[' || CAST(user_id AS VARCHAR) || ',' || CAST(item_id AS VARCHAR) || ','
+                           || CAST(LEAST(GREATEST(score, 1.0), 5.0) AS VARCHAR) || ']', ',' ORDER BY rank) AS line,
+       CAST(COUNT(*) AS INTEGER) AS n
+FROM lists GROUP BY user_id"""
+
+STAGE_SNAPSHOTS_SQL = "WITH" + _SQL_VALID + """
+SELECT 'run-1' AS run_key, 'normalized' AS stage, dataset, user_id, item_id, rating FROM ok"""

@@ -11,21 +11,25 @@ dynamic partition overwrite: rewriting a run replaces only its partitions.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
+from pyspark.errors import AnalysisException
 
 HISTORY_COLUMNS = ["run_id", "user_name", "pipeline_id", "branch_id", "recorded_at", "algorithm", "task",
                    "dataset_rows", "tuned", "params", "accuracy"]
 HISTORY_PARTITIONS = ["pipeline_id", "branch_id"]
+# Declared so that partition values (pipeline ids are digits as text) are not re-typed on read.
+HISTORY_SCHEMA = ("run_id long, user_name string, recorded_at timestamp, algorithm string, task string, "
+                  "dataset_rows long, tuned boolean, params string, accuracy double, "
+                  "pipeline_id string, branch_id string")
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """The history table with its columns in their usual order."""
-    return spark.read.parquet(path).select(*HISTORY_COLUMNS)
+    return spark.read.schema(HISTORY_SCHEMA).parquet(path).select(*HISTORY_COLUMNS)
 
 
 def _existing_ids(spark: SparkSession, path: str):
     try:
-        return spark.read.parquet(path).select("run_id")
+        return spark.read.schema(HISTORY_SCHEMA).parquet(path).select("run_id")
     except AnalysisException:
         return None
 

@@ -119,3 +119,16 @@ def post_density_grid(spark: SparkSession, root: str, work: str | None = None) -
 def located_posts_batch(spark: SparkSession, root: str) -> DataFrame:
     """The same filter run on the table in batch, for comparison with the stream."""
     return located(spark.read.schema(POST_SCHEMA).parquet(table_path(root, "geo_posts")))
+
+
+_SQL_LOCATED = """
+SELECT DISTINCT post_id, posted_at AS ts, user_name, post_text, {'lat': loc.lat, 'lon': loc.lon} AS loc
+FROM geo_posts WHERE loc IS NOT NULL AND loc.lat IS NOT NULL AND loc.lon IS NOT NULL"""
+
+LOCATED_POSTS_SQL = _SQL_LOCATED
+
+POST_DENSITY_GRID_SQL = """
+SELECT CAST(floor(loc.lat) AS BIGINT) AS cell_lat, CAST(floor(loc.lon) AS BIGINT) AS cell_lon,
+       CAST(COUNT(*) AS BIGINT) AS n
+FROM (""" + _SQL_LOCATED + """)
+WHERE loc.lat BETWEEN -90 AND 90 AND loc.lon BETWEEN -180 AND 180 GROUP BY 1, 2"""

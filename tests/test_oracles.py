@@ -13,7 +13,7 @@ import pytest
 from compare import assert_same, duck
 
 MODULES = ["modelyard.plans.evaluation", "modelyard.plans.profiling", "modelyard.plans.promotion",
-           "modelyard.plans.recommendation"]
+           "modelyard.plans.recommendation", "modelyard.plans.classification", "modelyard.streaming.geo"]
 
 
 def _cases():
