@@ -192,69 +192,86 @@ def forest_grid_search(spark: SparkSession, root: str, folds: int = 4, paralleli
                                        "subsample double, mean_auc double, best boolean")
 
 
-def credit_forest_training(spark: SparkSession, root: str, out_dir: str | None = None,
-                           branch: tuple[str, str, str] | None = None) -> DataFrame:
-    """The whole credit-default job.
+def read_credit_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Credit accounts from header CSV files, numeric types inferred."""
+    return files.read_inferred_csv(spark, path)
+
 
-    Reads the accounts, bucketizes age, assembles features, fits the pipeline
-    forest on 70%, scores 30%, snapshots the intermediate tables, and sends
-    the run's test metrics through the promotion gate of ``branch`` (by
-    default the first binomial branch of the history). An accepted run saves
-    its model and is appended to the run history.
+def credit_forest_job(spark: SparkSession, credit: DataFrame, runs: DataFrame, settings: DataFrame,
+                      out_dir: str, branch: tuple[str, str, str] | None = None) -> DataFrame:
+    """The whole credit-default job on a table of accounts.
+
+    Bucketizes age, assembles features, fits the pipeline forest on the 70%
+    hash split, scores the other 30%, snapshots the feature and scored tables
+    per run and stage, and sends the run's test areaUnderROC through the
+    promotion gate of ``branch`` (by default the first binomial branch of the
+    history): the branch's current setting, compared with the area of its
+    latest recorded run. An accepted run saves its model and is appended to
+    the run history. Returns id, label, prediction and score of the test rows.
     """
-    out_dir = out_dir or run_folder(spark, "credit-forest")
-    credit = read_table(spark, root, "credit_accounts")
+    snapshots = f"{out_dir}/snapshots"
     data = credit_rows(credit, with_age_bucket=True)
     history.write_snapshot(data.select("id", "label", vector_to_array("features").alias("features"))
-                           .withColumn("dataset", F.lit("credit")), f"{out_dir}/snapshots", "credit-forest", "features")
+                           .withColumn("dataset", F.lit("credit")), snapshots, "credit-forest", "features")
     train, test = _split(data, "id", 0.7)
     model = fit_cached(forest(**PIPELINE_FOREST), data, train)
     scored = model.transform(test).select("id", "label", "prediction",
-                                          vector_to_array("probability")[1].alias("score"), "probability")
-    history.write_snapshot(scored.drop("probability").withColumn("dataset", F.lit("credit")),
-                           f"{out_dir}/snapshots", "credit-forest", "scored")
-    result = history.read_snapshot(spark, f"{out_dir}/snapshots", "credit-forest", "scored").select(
+                                          vector_to_array("probability")[1].alias("score"))
+    history.write_snapshot(scored.withColumn("dataset", F.lit("credit")), snapshots, "credit-forest", "scored")
+    result = history.read_snapshot(spark, snapshots, "credit-forest", "scored").select(
         "id", F.col("label").cast("int").alias("label"), "prediction", "score")
-
-    runs, settings = read_table(spark, root, "run_metrics"), read_table(spark, root, "gate_settings")
-    decision = _gate_credit_run(spark, runs, settings, result, branch)
-    if decision["passed"]:
+    branch = branch or _first_binomial_branch(runs)
+    if _gate_accepts(runs, settings, result, branch):
         model.write().overwrite().save(f"{out_dir}/model")
-        history.append_runs(spark, decision["document"], f"{out_dir}/history")
+        history.append_runs(spark, _run_document(runs, result, branch), f"{out_dir}/history")
     return result
 
 
-def _gate_credit_run(spark, runs: DataFrame, settings: DataFrame, scored: DataFrame, branch):
-    """Gate decision for a freshly scored credit run against its branch's history."""
-    if branch is None:
-        first = (runs.where(F.col("task") == "binomial").select(*gate.BRANCH).distinct()
-                 .orderBy(*gate.BRANCH).first())
-        branch = tuple(first) if first else ("", "", "")
+def credit_forest_training(spark: SparkSession, root: str, out_dir: str | None = None,
+                           branch: tuple[str, str, str] | None = None) -> DataFrame:
+    """The credit-default job over the tables in ``root``."""
+    return credit_forest_job(spark, read_table(spark, root, "credit_accounts"), read_table(spark, root, "run_metrics"),
+                             read_table(spark, root, "gate_settings"), out_dir or run_folder(spark, "credit-forest"),
+                             branch)
+
+
+def _first_binomial_branch(runs: DataFrame) -> tuple[str, str, str]:
+    first = runs.where(F.col("task") == "binomial").select(*gate.BRANCH).orderBy(*gate.BRANCH).first()
+    return tuple(first) if first else ("", "", "")
+
+
+def _branch_filter(branch):
+    return ((F.col("user_name") == branch[0]) & (F.col("pipeline_id") == branch[1])
+            & (F.col("branch_id") == branch[2]))
+
+
+def _gate_accepts(runs: DataFrame, settings: DataFrame, scored: DataFrame, branch) -> bool:
+    """The gate rule applied to the new run's test areaUnderROC."""
+    setting = gate.current_settings(settings.where(_branch_filter(branch))).first()
+    mine = gate.distinct_runs(runs.where(_branch_filter(branch)))
+    latest = mine.orderBy(F.col("recorded_at").desc(), F.col("run_id").desc()).select("area_under_roc").first()
+    previous = latest[0] if latest else None
     rows = scored.select(F.lit("run").alias("run_id"), "score", (F.col("label") == 1).alias("positive"))
-    m = curves.areas_from_scores(rows).first()
-    acc = scored.agg(F.avg((F.col("label").cast("double") == F.col("prediction")).cast("double"))).first()[0]
-    cond = (F.col("user_name") == branch[0]) & (F.col("pipeline_id") == branch[1]) & (F.col("branch_id") == branch[2])
-    latest = gate.promotion_decisions(runs.where(cond), settings.where(cond)).first()
-    setting = gate.current_settings(settings.where(cond)).first()
-    name = (setting["metric_name"] or "").lower() if setting else ""
-    values = {"areaunderrocdata": m["area_under_roc"] if m else None, "areaunderpr": m["area_under_pr"] if m else None,
-              "accuracy": acc}
-    candidate = values.get(name)
-    previous = latest["value"] if latest else None
-    probe = spark.createDataFrame([(candidate, previous, setting["first_min"] if setting else None,
-                                    setting["min_gain_pct"] if setting else 0.0, name, name in values)],
-                                  "value double, previous double, first_min double, min_gain_pct double, "
-                                  "name string, known boolean")
-    passed = probe.select(gate.decide(F.col("value"), F.col("previous"), F.col("first_min"),
-                                      F.col("min_gain_pct"), F.col("name"), F.col("known"))).first()[0]
-    n = scored.count()
-    doc = spark.createDataFrame(
-        [(int(runs.agg(F.max("run_id")).first()[0] or 0) + 1, branch[0], branch[1], branch[2], "RandomForest",
-          "binomial", n, False, "numTrees=3;maxDepth=5;maxBins=5;impurity=gini", acc)],
-        "run_id long, user_name string, pipeline_id string, branch_id string, algorithm string, task string, "
-        "dataset_rows long, tuned boolean, params string, accuracy double").withColumn(
-        "recorded_at", F.current_timestamp())
-    return {"passed": bool(passed), "document": doc.select(*history.HISTORY_COLUMNS)}
+    name = F.lit("areaunderrocdata") if setting is not None else F.lit(None).cast("string")
+    first_min = setting["first_min"] if setting is not None else None
+    min_gain = setting["min_gain_pct"] if setting is not None else 0.0
+    verdict = curves.areas_from_scores(rows).select(gate.decide(
+        F.col("area_under_roc"), F.lit(previous).cast("double"), F.lit(first_min).cast("double"),
+        F.lit(min_gain).cast("double"), name, F.lit(True)).alias("passed")).first()
+    return bool(verdict and verdict["passed"])
+
+
+def _run_document(runs: DataFrame, scored: DataFrame, branch) -> DataFrame:
+    """The history record of the new run: next run id, branch, size, parameters and test accuracy."""
+    next_id = int(runs.agg(F.max("run_id")).first()[0] or 0) + 1
+    params = ";".join(f"{k}={v}" for k, v in PIPELINE_FOREST.items())
+    doc = scored.agg(F.count(F.lit(1)).alias("dataset_rows"),
+                     F.avg((F.col("label").cast("double") == F.col("prediction")).cast("double")).alias("accuracy"))
+    return doc.select(F.lit(next_id).cast("long").alias("run_id"), F.lit(branch[0]).alias("user_name"),
+                      F.lit(branch[1]).alias("pipeline_id"), F.lit(branch[2]).alias("branch_id"),
+                      F.current_timestamp().alias("recorded_at"), F.lit("RandomForestClassification").alias("algorithm"),
+                      F.lit("binomial").alias("task"), F.col("dataset_rows").cast("long"), F.lit(False).alias("tuned"),
+                      F.lit(params).alias("params"), "accuracy")
 
 
 def credit_csv_round_trip(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from modelyard.functions import clamp
 from modelyard.operators.ordered import asc, position_in_group
+from modelyard.session import work_root
 
 DEFAULT_RANK = 30
 DEFAULT_ITERATIONS = 5
@@ -59,8 +60,11 @@ def fit_factor_model(ratings: DataFrame, rank: int = DEFAULT_RANK, max_iter: int
     """Explicit-feedback matrix factorisation on (user_id, item_id, rating).
 
     Repeated pairs count as separate ratings. The indexed ratings are cached
-    for the iterations and released once the model is fitted.
+    for the iterations and released once the model is fitted. The shared
+    checkpoint folder is resolved first, so long fits cut the factor lineage
+    every ``checkpointInterval`` iterations.
     """
+    work_root(ratings.sparkSession)
     users = dense_index(ratings, "user_id", "user_ix").persist()
     items = dense_index(ratings, "item_id", "item_ix").persist()
     indexed = (ratings.join(users, "user_id").join(items, "item_id")

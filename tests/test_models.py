@@ -122,3 +122,25 @@ def test_keyed_split_is_stable_under_repartitioning(spark, sf001):
     assert sides.where("s > 1").count() == 0
     share = a.where("split = 'train'").count() / a.count()
     assert 0.6 < share < 0.8
+
+
+def test_credit_job_from_csv_gates_and_records(spark, sf001):
+    work = tempfile.mkdtemp(prefix="modelyard-test-")
+    csv = os.path.join(work, "credit-csv")
+    classification.credit_csv_round_trip(spark, sf001, csv)
+    credit = classification.read_credit_csv(spark, csv)
+    runs = spark.read.parquet(os.path.join(sf001, "run_metrics.parquet"))
+    settings = spark.read.parquet(os.path.join(sf001, "gate_settings.parquet"))
+    out = classification.credit_forest_job(spark, credit, runs, settings, os.path.join(work, "job"))
+    rows = out.collect()
+    assert rows and all(0.0 <= r["score"] <= 1.0 and r["prediction"] in (0.0, 1.0) for r in rows)
+    snaps = spark.read.option("mergeSchema", "true").parquet(os.path.join(work, "job", "snapshots"))
+    assert {r["stage"] for r in snaps.select("stage").distinct().collect()} == {"features", "scored"}
+    accepted = os.path.exists(os.path.join(work, "job", "model"))
+    assert accepted == os.path.exists(os.path.join(work, "job", "history"))
+    # No setting at all for a branch means no metric is configured: the run is accepted.
+    out2 = os.path.join(work, "job2")
+    classification.credit_forest_job(spark, credit, runs, settings, out2, branch=("nobody", "0", "b9"))
+    assert os.path.exists(os.path.join(out2, "model"))
+    hist = spark.read.parquet(os.path.join(out2, "history"))
+    assert hist.count() == 1 and hist.first()["task"] == "binomial"
