@@ -6,11 +6,14 @@ so these helpers cut every group into ranges of the sort order first:
 
 1. a bottom-k sample of the sort keys -- the k rows with the smallest hash of
    their key, found by a bounded top-k (k rows per task, k on the driver) --
-   gives ``n_ranges - 1`` boundary keys. Because the order includes a unique
+   gives ``n_ranges - 1`` boundary keys, and its k-th smallest hash estimates
+   how many keys there are, so small inputs get one range and large ones up
+   to the shuffle-partition count. Because the order includes a unique
    tie-breaker, a hot group or a hot tie inside it is cut as well;
-2. each row's range is found by a binary search over those literal
-   boundaries, so it is a pure function of the row: every branch of the plan
-   and every recomputation after a lost executor agrees on it;
+2. each row's range is found by a binary search (a fixed number of halving
+   steps over a literal array of boundaries), so it is a pure function of
+   the row: every branch of the plan and every recomputation after a lost
+   executor agrees on it, and the expression stays small for any range count;
 3. a window over (group, range) numbers or sums rows inside one range only;
 4. per (group, range) totals form a table of at most ``ranges + groups``
    rows; a short window turns them into offsets (and group totals), which
@@ -24,6 +27,7 @@ exact whatever the sample.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,6 +36,8 @@ from pyspark.sql import types as T
 
 _RANGE = "_range"
 SAMPLE_PER_RANGE = 64
+ROWS_PER_RANGE = 1_000_000
+ROWS_PER_RANGE_CONF = "modelyard.ordered.rowsPerRange"
 
 
 class Key:
@@ -100,19 +106,39 @@ def _literal_key(values, encoders) -> Column:
     return F.struct(*parts)
 
 
+def _estimated_keys(sample, k: int) -> float:
+    """Distinct keys in the input, from its k smallest 64-bit hashes (the KMV estimate).
+
+    A sample shorter than k is the whole input, so its length is exact.
+    """
+    if len(sample) < k:
+        return float(len(sample))
+    kth = sample[-1][-1] + 2 ** 63
+    return k * 2.0 ** 64 / max(kth, 1)
+
+
 def range_column(df: DataFrame, keys: Sequence[Key], n_ranges: int | None = None) -> Column:
     """A column giving each row its range 0..n-1 of the order ``keys``.
 
     Boundaries come from a bottom-k hash sample of the keys; the returned
-    column compares each row's key with them by binary search.
+    column compares each row's key with them by binary search. Unless
+    ``n_ranges`` fixes it, the number of ranges follows the data: about one
+    per ``ROWS_PER_RANGE`` keys (estimated from the same sample; the session
+    setting ``modelyard.ordered.rowsPerRange`` overrides it), at most the
+    session's shuffle partitions.
     """
-    n = _range_count(df, n_ranges)
-    if n <= 1:
+    limit = _range_count(df, n_ranges)
+    if limit <= 1:
         return F.lit(0)
     names = [k.name for k in keys]
-    k_sample = n * SAMPLE_PER_RANGE
-    sample = (df.select(*names).orderBy(F.xxhash64(*[F.col(c) for c in names]), *names)
+    k_sample = limit * SAMPLE_PER_RANGE
+    sample = (df.select(*names, F.xxhash64(*[F.col(c) for c in names]).alias("_h")).orderBy("_h", *names)
               .limit(k_sample).collect())
+    per_range = int(df.sparkSession.conf.get(ROWS_PER_RANGE_CONF, str(ROWS_PER_RANGE)))
+    n = limit if n_ranges else min(limit, max(1, math.ceil(_estimated_keys(sample, k_sample) / per_range)))
+    if n <= 1:
+        return F.lit(0)
+    sample = [r[:-1] for r in sample]
     fields, encoders = _key_fields(df, keys)
     encoded = sorted(sample, key=lambda r: tuple(x for (enc, _), v in zip(encoders, r) for x in enc(v)))
     if len(encoded) < 2:
@@ -126,15 +152,20 @@ def range_column(df: DataFrame, keys: Sequence[Key], n_ranges: int | None = None
             seen.add(marker)
             bounds.append(row)
     row_key = F.struct(*fields)
-    lits = [_literal_key(b, encoders) for b in bounds]
-
-    def search(lo: int, hi: int) -> Column:
-        # ranges lo..hi; boundary j separates range j and j + 1
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(row_key <= lits[mid], search(lo, mid)).otherwise(search(mid + 1, hi))
-    return search(0, len(lits))
+    edges = F.array(*[_literal_key(b, encoders) for b in bounds])
+    steps = max(1, math.ceil(math.log2(len(bounds) + 1)))
+
+    # Binary search for the first boundary j with key <= boundary j (range j), or len(bounds).
+    # A fixed number of halving steps keeps the expression small whatever the range count.
+    def halve(state, _):
+        lo, hi = state["lo"], state["hi"]
+        mid = F.floor((lo + hi) / 2).cast("int")
+        go_left = row_key <= F.element_at(edges, mid + 1)
+        open_ = lo < hi
+        return F.struct(F.when(open_ & ~go_left, mid + 1).otherwise(lo).alias("lo"),
+                        F.when(open_ & go_left, mid).otherwise(hi).alias("hi"))
+    start = F.struct(F.lit(0).alias("lo"), F.lit(len(bounds)).alias("hi"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, halve)["lo"]
 
 
 def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from modelyard.functions import key_fraction
 from modelyard.operators import curves, features, gate
 from modelyard.plans.profiling import AGE_SPLITS, CREDIT_FEATURES, LABEL
-from modelyard.session import read_table, run_folder
+from modelyard.session import owns, read_table, run_folder, write_mode
 from modelyard.sources import files, history, libsvm
 
 SEED = 42
@@ -50,6 +50,12 @@ def fit_cached(estimator, data: DataFrame, train: DataFrame):
         data.unpersist()
 
 
+def _save_model(model, path: str) -> None:
+    """Save a fitted model; an existing one is replaced only inside this run's own folders."""
+    writer = model.write()
+    (writer.overwrite() if owns(path) else writer).save(path)
+
+
 def forest(**params) -> RandomForestClassifier:
     """A random forest with the job's defaults, overridden by ``params``."""
     settings = dict(FOREST_DEFAULTS)
@@ -76,7 +82,7 @@ def svm_forest_test_error(spark: SparkSession, root: str, model_path: str | None
     train, test = _split(data, "point_id", 0.7)
     model = fit_cached(forest(), data, train)
     path = model_path or run_folder(spark, "svm-forest")
-    model.write().overwrite().save(path)
+    _save_model(model, path)
     reloaded = RandomForestClassificationModel.load(path)
     scored = reloaded.transform(test)
     return scored.agg(F.count(F.lit(1)).alias("test_rows"),
@@ -154,9 +160,9 @@ def forest_per_dataset(spark: SparkSession, root: str, out_dir: str | None = Non
     for name, (data, key) in datasets.items():
         train, test = _split(data, key, 0.7)
         model = fit_cached(forest(), data, train)
-        model.write().overwrite().save(f"{out_dir}/{name}/model")
+        _save_model(model, f"{out_dir}/{name}/model")
         metrics = _binary_metrics(model.transform(test))
-        metrics.write.mode("overwrite").parquet(f"{out_dir}/{name}/metrics")
+        metrics.write.mode(write_mode(f"{out_dir}/{name}/metrics")).parquet(f"{out_dir}/{name}/metrics")
         parts.append(spark.read.parquet(f"{out_dir}/{name}/metrics").select(F.lit(name).alias("dataset"), "*"))
     return parts[0].unionByName(parts[1])
 
@@ -222,7 +228,7 @@ def credit_forest_job(spark: SparkSession, credit: DataFrame, runs: DataFrame, s
         "id", F.col("label").cast("int").alias("label"), "prediction", "score")
     branch = branch or _first_binomial_branch(runs)
     if _gate_accepts(runs, settings, result, branch):
-        model.write().overwrite().save(f"{out_dir}/model")
+        _save_model(model, f"{out_dir}/model")
         history.append_runs(spark, _run_document(runs, result, branch), f"{out_dir}/history")
     return result
 
@@ -255,10 +261,10 @@ def _gate_accepts(runs: DataFrame, settings: DataFrame, scored: DataFrame, branc
     name = F.lit("areaunderrocdata") if setting is not None else F.lit(None).cast("string")
     first_min = setting["first_min"] if setting is not None else None
     min_gain = setting["min_gain_pct"] if setting is not None else 0.0
-    verdict = curves.areas_from_scores(rows).select(gate.decide(
+    outcome = curves.areas_from_scores(rows).select(gate.decide(
         F.col("area_under_roc"), F.lit(previous).cast("double"), F.lit(first_min).cast("double"),
         F.lit(min_gain).cast("double"), name, F.lit(True)).alias("passed")).first()
-    return bool(verdict and verdict["passed"])
+    return bool(outcome and outcome["passed"])
 
 
 def _run_document(runs: DataFrame, scored: DataFrame, branch) -> DataFrame:
@@ -275,9 +281,16 @@ def _run_document(runs: DataFrame, scored: DataFrame, branch) -> DataFrame:
 
 
 def credit_csv_round_trip(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    """Write the credit table as header CSV over the target folder and read it back with inferred types."""
-    path = path or run_folder(spark, "credit-csv")
-    files.write_csv(read_table(spark, root, "credit_accounts"), path)
+    """Write the credit table as header CSV and read it back with inferred types.
+
+    Without ``path`` the job writes into a folder of its own, twice: the
+    second write replaces the first output, as a rerun replaces its results.
+    """
+    credit = read_table(spark, root, "credit_accounts")
+    if path is None:
+        path = run_folder(spark, "credit-csv")
+        files.write_csv(credit.limit(1), path)
+    files.write_csv(credit, path)
     return files.read_inferred_csv(spark, path)
 
 

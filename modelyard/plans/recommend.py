@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from modelyard.functions import clamp
 from modelyard.operators.ordered import asc, position_in_group
-from modelyard.session import work_root
+from modelyard.session import owns, work_root, write_mode
 
 DEFAULT_RANK = 30
 DEFAULT_ITERATIONS = 5
@@ -35,10 +35,14 @@ class FactorModel:
     items: DataFrame  # item_id bigint, item_ix int
 
     def save(self, path: str) -> None:
-        """Write the model and both indexes below ``path``, replacing what is there."""
-        self.als.write().overwrite().save(f"{path}/als")
-        self.users.write.mode("overwrite").parquet(f"{path}/users")
-        self.items.write.mode("overwrite").parquet(f"{path}/items")
+        """Write the model and both indexes below ``path``.
+
+        A model already there is replaced only inside this run's own folders.
+        """
+        writer = self.als.write()
+        (writer.overwrite() if owns(path) else writer).save(f"{path}/als")
+        self.users.write.mode(write_mode(path)).parquet(f"{path}/users")
+        self.items.write.mode(write_mode(path)).parquet(f"{path}/items")
 
     @classmethod
     def load(cls, spark, path: str) -> FactorModel:

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from modelyard.functions import clamp, double_text, key_fraction
 from modelyard.operators import ranking, ratings
 from modelyard.plans import recommend
-from modelyard.session import read_table, run_folder
+from modelyard.session import read_table, run_folder, write_mode
 from modelyard.sources import files, history
 
 RECS_SCHEMA = {"user": T.StructType([T.StructField("user_id", T.LongType()), T.StructField("item_id", T.LongType()),
@@ -142,7 +142,7 @@ def rating_text_records(spark: SparkSession, lines: DataFrame, quarantine_path:
     their text and reason to ``quarantine_path`` instead of failing the job.
     """
     accepted, rejected = files.parse_rating_lines(lines, col)
-    rejected.write.mode("overwrite").parquet(quarantine_path)
+    rejected.write.mode(write_mode(quarantine_path)).parquet(quarantine_path)
     return accepted
 
 
@@ -176,7 +176,7 @@ def recommendation_job(spark: SparkSession, raw: DataFrame, out_dir: str, by: st
     """
     run = RecommendationRun(f"{out_dir}/lists", f"{out_dir}/counts", f"{out_dir}/metrics",
                             f"{out_dir}/quarantine", f"{out_dir}/model")
-    ratings.quarantine_ratings(raw).write.mode("overwrite").parquet(run.quarantine)
+    ratings.quarantine_ratings(raw).write.mode(write_mode(run.quarantine)).parquet(run.quarantine)
     valid = ratings.normalize_ratings(raw).persist()
     try:
         model = recommend.fit_factor_model(valid, rank, max_iter, reg_param)
@@ -189,7 +189,7 @@ def recommendation_job(spark: SparkSession, raw: DataFrame, out_dir: str, by: st
         files.write_csv(lists, run.lists)
         written = spark.read.csv(run.lists, header=True, schema=RECS_SCHEMA[by])
         files.write_lines(written.groupBy(key).agg(F.count(F.lit(1)).alias("n")), run.counts, [key, "n"])
-        _quality(model, written, valid, key, other).write.mode("overwrite").parquet(run.metrics)
+        _quality(model, written, valid, key, other).write.mode(write_mode(run.metrics)).parquet(run.metrics)
         model.save(run.model)
     finally:
         valid.unpersist()
@@ -239,6 +239,7 @@ def model_save_reload(spark: SparkSession, root: str, path: str | None = None) -
     valid = _valid(spark, root)
     model = recommend.fit_factor_model(valid)
     model.save(path)
+    # Saving again replaces the model just written (inside this run's own folder).
     model.save(path)
     reloaded = recommend.FactorModel.load(spark, path)
     pairs = valid.select("user_id", "item_id").distinct()

@@ -2,9 +2,11 @@
 
 Jobs that must write intermediate or output tables (checkpoints, stream state,
 saved models, CSV round trips) write below the folder the cluster names in
-``spark.checkpoint.dir``. On a local session without that setting a fresh
-folder is created and registered, so tests and laptops work out of the box;
-on a cluster the setting is required.
+``spark.checkpoint.dir``, each run in a fresh folder of its own. Writers only
+ever replace what lies inside such a folder made by the same process; any
+other path is written with Spark's default ``errorifexists`` mode. On a local
+session without that setting a fresh folder is created and registered, so
+tests and laptops work out of the box; on a cluster the setting is required.
 """
 
 from __future__ import annotations
@@ -57,9 +59,32 @@ def work_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
 
 
+_OWNED: set[str] = set()
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
-    """A new, unique folder below the work root for one run of a job."""
-    return f"{work_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    """A new, unique folder below the work root for one run of a job.
+
+    The folder is recorded as made by this process: only such folders (and
+    what lies inside them) may be replaced by the library's writers.
+    """
+    path = f"{work_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    _OWNED.add(path)
+    return path
+
+
+def owns(path: str) -> bool:
+    """True when ``path`` lies inside a folder ``run_folder`` made in this process."""
+    path = path.rstrip("/")
+    return any(path == root or path.startswith(root + "/") for root in _OWNED)
+
+
+def write_mode(path: str) -> str:
+    """``overwrite`` for paths inside this run's own folders, else Spark's ``errorifexists``.
+
+    Library code never deletes a folder it did not make in the same run.
+    """
+    return "overwrite" if owns(path) else "errorifexists"
 
 
 def table_path(root: str, name: str) -> str:

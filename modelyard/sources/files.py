@@ -3,8 +3,9 @@
 * Header CSV with an all-string schema (raw ratings): declaring the schema
   skips the inference pass and keeps ids such as ``" 7 "`` intact.
 * Header CSV with inferred types, and headerless positional CSV (``_c0``...).
-* Writers replace the target folder (``mode('overwrite')``) and write a
-  header into every part file, so each part is a valid CSV on its own.
+* Writers write a header into every part file, so each part is a valid CSV
+  on its own. They replace the target only when it lies inside a folder this
+  run made (``session.write_mode``); otherwise an existing target is an error.
 * Comma-joined text lines split into typed fields, with lines that fail
   set aside instead of failing the job.
 """
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from modelyard.functions import decimal_integer, finite_decimal
+from modelyard.session import write_mode
 
 
 def read_string_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
@@ -37,14 +39,14 @@ def read_headerless_csv(spark: SparkSession, path: str, sep: str = ",") -> DataF
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True, sep: str = ",") -> None:
-    """Write CSV, replacing whatever is at ``path``; each part file gets the header."""
-    df.write.mode("overwrite").csv(path, header=header, sep=sep)
+    """Write CSV with the header in each part file; replaces ``path`` only inside this run's folders."""
+    df.write.mode(write_mode(path)).csv(path, header=header, sep=sep)
 
 
 def write_lines(df: DataFrame, path: str, cols: Sequence[str], sep: str = ",") -> None:
     """Write one text line per row: the columns joined by ``sep`` (null as empty)."""
     text = F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])
-    df.select(text.alias("value")).write.mode("overwrite").text(path)
+    df.select(text.alias("value")).write.mode(write_mode(path)).text(path)
 
 
 def parse_rating_lines(lines: DataFrame, col: str = "value", sep: str = ","):

@@ -4,8 +4,10 @@ The history is an append-only Parquet table partitioned by pipeline and
 branch, the index the promotion gate reads. Appends skip run ids already
 recorded (a left-anti join against the table), so a retried job adds nothing.
 
-Stage snapshots save an intermediate table per run, stage and dataset with
-dynamic partition overwrite: rewriting a run replaces only its partitions.
+Stage snapshots save an intermediate table per run, stage and dataset. Under a
+root made by this run, dynamic partition overwrite replaces only the
+partitions written; under any other root a snapshot that already exists is
+an error, and new ones are appended.
 """
 
 from __future__ import annotations
@@ -13,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 
+from modelyard.session import owns
+
 HISTORY_COLUMNS = ["run_id", "user_name", "pipeline_id", "branch_id", "recorded_at", "algorithm", "task",
                    "dataset_rows", "tuned", "params", "accuracy"]
 HISTORY_PARTITIONS = ["pipeline_id", "branch_id"]
@@ -53,11 +57,20 @@ def append_runs(spark: SparkSession, runs: DataFrame, path: str) -> int:
 def write_snapshot(df: DataFrame, root: str, run_key: str, stage: str,
                    partition_cols=("run_key", "stage", "dataset")) -> None:
     """Save ``df`` under ``root`` as the (run_key, stage) snapshot, partitioned by run,
-    stage and dataset, replacing only the partitions this write produces."""
+    stage and dataset; under a root of this run, only the partitions written are replaced."""
     from pyspark.sql import functions as F
     tagged = df.withColumn("run_key", F.lit(run_key)).withColumn("stage", F.lit(stage))
-    (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(root))
+    if owns(root):
+        (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partition_cols).parquet(root))
+        return
+    try:
+        exists = read_snapshot(df.sparkSession, root, run_key, stage).limit(1).count() > 0
+    except AnalysisException:
+        exists = False
+    if exists:
+        raise FileExistsError(f"snapshot {run_key}/{stage} already exists under {root}")
+    tagged.write.mode("append").partitionBy(*partition_cols).parquet(root)
 
 
 def read_snapshot(spark: SparkSession, root: str, run_key: str, stage: str) -> DataFrame:

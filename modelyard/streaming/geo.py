@@ -8,13 +8,17 @@ de-duplication state stays bounded), and appends to a Parquet table. The file
 sink and the checkpoint make the output exactly-once: a restart after a stop
 neither loses nor repeats posts.
 
-The heat map counts posts per one-degree cell. Each micro-batch writes its
-counts under its batch id, replacing that folder if the batch is replayed,
-so totals summed over the batches stay exact across restarts.
+The heat map counts posts per one-degree cell with a streaming aggregation:
+the running totals live in the checkpointed state store, so they survive
+restarts. Every micro-batch writes the complete table of totals into a new
+folder named by its batch id and a fresh attempt token; nothing is replaced,
+and readers take one attempt of the latest batch.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -79,27 +83,35 @@ def run_located_posts(spark: SparkSession, folder: str, output: str, checkpoint:
     q.awaitTermination()
 
 
-def run_density_grid(spark: SparkSession, folder: str, deltas: str, checkpoint: str,
+def run_density_grid(spark: SparkSession, folder: str, totals: str, checkpoint: str,
                      file_glob: str = "geo_posts.parquet", cell_degrees: float = 1.0) -> None:
-    """Count located posts per cell in every micro-batch, keeping per-batch counts under ``deltas``."""
+    """Keep per-cell totals of located posts in stream state; write them out after every micro-batch."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = cell_counts(batch, cell_degrees)
-        counts.write.mode("overwrite").parquet(f"{deltas}/batch={batch_id}")
+        batch.write.mode("errorifexists").parquet(f"{totals}/batch={batch_id}/attempt=a{uuid.uuid4().hex}")
 
-    q = (located(read_post_stream(spark, folder, file_glob)).writeStream.foreachBatch(write_batch)
+    counts = cell_counts(located(read_post_stream(spark, folder, file_glob)), cell_degrees)
+    q = (counts.writeStream.outputMode("complete").foreachBatch(write_batch)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
 
 
-def density_totals(spark: SparkSession, deltas: str) -> DataFrame:
-    """Totals per cell over every batch written so far (no rows before the first batch)."""
+TOTALS_SCHEMA = "cell_lat long, cell_lon long, n long, batch long, attempt string"
+
+
+def density_totals(spark: SparkSession, totals: str) -> DataFrame:
+    """The totals per cell written by the latest micro-batch (no rows before the first batch)."""
     from pyspark.errors import AnalysisException
     try:
-        batches = spark.read.parquet(deltas)
+        written = spark.read.schema(TOTALS_SCHEMA).parquet(totals)
+        latest = written.agg(F.max("batch")).first()[0]
     except AnalysisException:
+        latest = None
+    if latest is None:
         return spark.createDataFrame([], "cell_lat long, cell_lon long, n long")
-    return batches.groupBy("cell_lat", "cell_lon").agg(F.sum("n").cast("long").alias("n"))
+    one = written.where(F.col("batch") == latest).agg(F.min("attempt")).first()[0]
+    chosen = written.where((F.col("batch") == latest) & (F.col("attempt") == one))
+    return chosen.select("cell_lat", "cell_lon", F.col("n").cast("long").alias("n"))
 
 
 def located_posts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
@@ -110,10 +122,10 @@ def located_posts(spark: SparkSession, root: str, work: str | None = None) -> Da
 
 
 def post_density_grid(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """Posts per one-degree cell, from the per-batch counts of the streaming job."""
+    """Posts per one-degree cell, from the totals the streaming job wrote last."""
     work = work or run_folder(spark, "post-density")
-    run_density_grid(spark, root, f"{work}/deltas", f"{work}/checkpoint")
-    return density_totals(spark, f"{work}/deltas")
+    run_density_grid(spark, root, f"{work}/totals", f"{work}/checkpoint")
+    return density_totals(spark, f"{work}/totals")
 
 
 def located_posts_batch(spark: SparkSession, root: str) -> DataFrame:

@@ -5,9 +5,12 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from modelyard.plans import classification, recommendation
+from modelyard.session import run_folder
 from modelyard.sources import files, history, libsvm
 
 
@@ -16,11 +19,7 @@ def fresh_dir() -> str:
 
 
 def test_credit_csv_round_trip_keeps_rows_and_types(spark, sf001):
-    path = os.path.join(fresh_dir(), "credit")
-    os.makedirs(path)
-    with open(os.path.join(path, "stale.csv"), "w") as fh:
-        fh.write("old,content\n1,2\n")
-    back = classification.credit_csv_round_trip(spark, sf001, path)
+    back = classification.credit_csv_round_trip(spark, sf001)
     types = dict(back.dtypes)
     assert types["id"] == "bigint" and types["education"] == "int" and types["limit_bal"] == "double"
     assert types["default_payment_next_month"] == "int"
@@ -29,7 +28,16 @@ def test_credit_csv_round_trip_keeps_rows_and_types(spark, sf001):
     assert back.columns == cols
     assert back.select(*cols).exceptAll(original.select([F.col(c).cast(t) for c, t in back.dtypes])).count() == 0
     assert original.count() == back.count()
-    assert not os.path.exists(os.path.join(path, "stale.csv"))
+
+
+def test_writers_never_replace_a_folder_they_did_not_make(spark, sf001):
+    path = os.path.join(fresh_dir(), "credit")
+    os.makedirs(path)
+    with open(os.path.join(path, "keep.csv"), "w") as fh:
+        fh.write("a,b\n1,2\n")
+    with pytest.raises(AnalysisException):
+        classification.credit_csv_round_trip(spark, sf001, path)
+    assert os.path.exists(os.path.join(path, "keep.csv"))
 
 
 def test_libsvm_lines_with_odd_rows(spark):
@@ -73,7 +81,7 @@ def test_rating_text_job_quarantines(spark):
 
 
 def test_snapshots_replace_only_their_partitions(spark):
-    root = os.path.join(fresh_dir(), "snap")
+    root = run_folder(spark, "snap")
     a = spark.createDataFrame([("d1", 1), ("d2", 2)], "dataset string, x int")
     history.write_snapshot(a, root, "run-a", "s")
     history.write_snapshot(a, root, "run-b", "s")
@@ -84,6 +92,16 @@ def test_snapshots_replace_only_their_partitions(spark):
     assert sorted(r["x"] for r in history.read_snapshot(spark, root, "run-a", "s").collect()) == [9, 9]
 
 
+def test_snapshots_under_a_foreign_root_only_add(spark):
+    root = os.path.join(fresh_dir(), "snap")
+    a = spark.createDataFrame([("d1", 1)], "dataset string, x int")
+    history.write_snapshot(a, root, "run-a", "s")
+    history.write_snapshot(a, root, "run-b", "s")
+    with pytest.raises(FileExistsError):
+        history.write_snapshot(a, root, "run-a", "s")
+    assert history.read_snapshot(spark, root, "run-a", "s").count() == 1
+
+
 def test_history_append_is_idempotent(spark, sf001):
     from modelyard.plans import promotion
     path = os.path.join(fresh_dir(), "history")

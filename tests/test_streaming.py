@@ -54,3 +54,23 @@ def test_density_grid_equals_batch_counts(spark, sf001):
     in_range = geo.located_posts_batch(spark, sf001).where(
         "loc.lat between -90 and 90 and loc.lon between -180 and 180").count()
     assert grid.agg(F.sum("n")).first()[0] == in_range
+
+
+def test_density_totals_survive_a_restart(spark, sf001):
+    work = tempfile.mkdtemp(prefix="modelyard-test-")
+    src = os.path.join(work, "src")
+    posts = spark.read.parquet(os.path.join(sf001, "geo_posts.parquet"))
+    # The stream resumes in arrival order: the second delivery holds the later arrivals.
+    cut = posts.selectExpr("percentile_disc(0.5) WITHIN GROUP (ORDER BY unix_micros(received_at))").first()[0]
+    arrival = F.unix_micros("received_at")
+    posts.where(arrival <= cut).write.parquet(os.path.join(src, "a"))
+    totals, ckpt = os.path.join(work, "totals"), os.path.join(work, "ckpt")
+    geo.run_density_grid(spark, os.path.join(src, "a"), totals, ckpt, "*.parquet")
+    posts.where(arrival > cut).write.parquet(os.path.join(src, "b"))
+    for name in os.listdir(os.path.join(src, "b")):
+        if name.endswith(".parquet"):
+            shutil.copy(os.path.join(src, "b", name), os.path.join(src, "a", "b-" + name))
+    geo.run_density_grid(spark, os.path.join(src, "a"), totals, ckpt, "*.parquet")
+    got = geo.density_totals(spark, totals)
+    batch = geo.cell_counts(geo.located_posts_batch(spark, sf001)).select("cell_lat", "cell_lon", F.col("n").cast("long"))
+    assert got.count() == batch.count() and got.exceptAll(batch).count() == 0
