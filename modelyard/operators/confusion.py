@@ -146,8 +146,8 @@ def confusion_report(scored: DataFrame) -> DataFrame:
     m = m.join(info, RUN).withColumn("_lk", order_key("label")).withColumn("_pk", order_key("prediction"))
     lines = m.groupBy(RUN, "label", "_lk").agg(
         F.array_sort(F.collect_list(F.struct(F.col("_pk"), F.col("n").cast("string").alias("t")))).alias("_cells"))
-    lines = lines.select(RUN, "_lk", F.concat_ws(",", number_text("label"),
-                                                 F.array_join(F.transform("_cells", lambda c: c["t"]), ",")).alias("text"))
+    counts_text = F.array_join(F.transform("_cells", lambda c: c["t"]), ",")
+    lines = lines.select(RUN, "_lk", F.concat_ws(",", number_text("label"), counts_text).alias("text"))
     header = m.select(RUN, "prediction", "_pk").distinct().groupBy(RUN).agg(
         F.array_sort(F.collect_list(F.struct(F.col("_pk"), number_text("prediction").alias("t")))).alias("_cells"))
     header = header.select(RUN, F.concat(F.lit("label,"), F.array_join(

@@ -63,8 +63,8 @@ def roc_points(scored: DataFrame, score: str = "probability") -> DataFrame:
 def pr_points(scored: DataFrame, score: str = "probability") -> DataFrame:
     """run_id, point, threshold, recall, precision: (0, first precision), then one per threshold."""
     t = threshold_table(curve_rows(scored, score))
-    inner = t.select(RUN, F.col("point").cast("int"), "threshold",
-                     safe_ratio("tp", "p").alias("recall"), safe_ratio("tp", F.col("tp") + F.col("fp")).alias("precision"))
+    inner = t.select(RUN, F.col("point").cast("int"), "threshold", safe_ratio("tp", "p").alias("recall"),
+                     safe_ratio("tp", F.col("tp") + F.col("fp")).alias("precision"))
     first = inner.where(F.col("point") == 1).select(
         RUN, F.lit(0).alias("point"), F.lit(None).cast("double").alias("threshold"),
         F.lit(0.0).alias("recall"), "precision")

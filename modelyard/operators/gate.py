@@ -142,12 +142,20 @@ def promotion_replay(runs: DataFrame, settings: DataFrame) -> DataFrame:
     depends on all earlier ones: a sequential fold per branch. Branches are
     independent, so Spark shuffles runs by branch and folds every branch in
     its own pandas group; only the metric columns of one branch's runs are in
-    memory at once.
+    memory at once. Branches whose decisions do not depend on order (no
+    metric name, or a name unknown for the task) are settled in Spark.
     """
     r = runs_with_metric(runs, settings)
     no_name = F.col("metric").isNull() | (F.trim(F.col("metric")) == "")
+    known = F.coalesce(F.col("known"), F.lit(False))
     r = r.withColumn("value", F.when(no_name, F.lit(None).cast("double")).otherwise(F.col("value")))
-    slim = r.select("run_id", *BRANCH, "recorded_at", "metric", "known", "value", "first_min", "min_gain_pct")
+    # Without a metric name every run is accepted, and with a name unknown for the task none is
+    # decided; either way the reference never moves, so no fold is needed.
+    settled = r.where(no_name | ~known).select(
+        "run_id", *BRANCH, "value", F.lit(None).cast("double").alias("previous"),
+        F.when(no_name, F.lit(True)).otherwise(F.lit(None).cast("boolean")).alias("passed"))
+    slim = r.where(~no_name & known).select("run_id", *BRANCH, "recorded_at", "metric", "known", "value",
+                                            "first_min", "min_gain_pct")
 
     # Defined here so that it ships to the workers by value, with no import of this package.
     def replay_branch(pdf):
@@ -182,7 +190,7 @@ def promotion_replay(runs: DataFrame, settings: DataFrame) -> DataFrame:
         out["passed"] = pd.Series(passes, index=out.index, dtype="object")
         return out
 
-    return slim.groupBy(*BRANCH).applyInPandas(replay_branch, REPLAY_SCHEMA)
+    return settled.unionByName(slim.groupBy(*BRANCH).applyInPandas(replay_branch, REPLAY_SCHEMA))
 
 
 def accepted_runs(runs: DataFrame, settings: DataFrame) -> DataFrame:

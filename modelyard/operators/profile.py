@@ -173,7 +173,8 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float] = QUARTILE
     """Rows (p, value): exact quantiles of a column over all non-null values; none when empty."""
     q = exact_quantiles_by_group(df, [], value, probs)
     names = _quartile_cols(probs)
-    rows = [F.struct(F.lit(float(p)).alias("p"), F.col(name).cast("double").alias("value")) for p, name in names.items()]
+    rows = [F.struct(F.lit(float(p)).alias("p"), F.col(name).cast("double").alias("value"))
+            for p, name in names.items()]
     return q.select(F.explode(F.array(*rows)).alias("r")).select("r.p", "r.value")
 
 

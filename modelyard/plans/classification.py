@@ -275,7 +275,8 @@ def _run_document(runs: DataFrame, scored: DataFrame, branch) -> DataFrame:
                      F.avg((F.col("label").cast("double") == F.col("prediction")).cast("double")).alias("accuracy"))
     return doc.select(F.lit(next_id).cast("long").alias("run_id"), F.lit(branch[0]).alias("user_name"),
                       F.lit(branch[1]).alias("pipeline_id"), F.lit(branch[2]).alias("branch_id"),
-                      F.current_timestamp().alias("recorded_at"), F.lit("RandomForestClassification").alias("algorithm"),
+                      F.current_timestamp().alias("recorded_at"),
+                      F.lit("RandomForestClassification").alias("algorithm"),
                       F.lit("binomial").alias("task"), F.col("dataset_rows").cast("long"), F.lit(False).alias("tuned"),
                       F.lit(params).alias("params"), "accuracy")
 

@@ -315,7 +315,8 @@ SELECT run_id, CAST(COUNT(*) AS BIGINT) AS rows, AVG(CASE WHEN label = predictio
        1 - AVG(CASE WHEN label = prediction THEN 1.0 ELSE 0.0 END) AS error
 FROM d WHERE label IS NOT NULL AND prediction IS NOT NULL GROUP BY 1"""
 
-_SQL_TENTH = "CAST(FLOOR(10 * CAST(CONCAT('0x', SUBSTR(MD5(CONCAT('11:', CAST(row_id AS VARCHAR))), 1, 8)) AS BIGINT) / 4294967296.0) + 1 AS INTEGER)"
+_SQL_TENTH = ("CAST(FLOOR(10 * CAST(CONCAT('0x', SUBSTR(MD5(CONCAT('11:', CAST(row_id AS VARCHAR))), 1, 8)) AS BIGINT)"
+              " / 4294967296.0) + 1 AS INTEGER)")
 
 RANDOM_TENTHS_SQL = "WITH" + _SQL_DISTINCT + f"""
 SELECT run_id, row_id, {_SQL_TENTH} AS bucket FROM d"""

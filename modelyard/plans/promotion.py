@@ -6,7 +6,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from modelyard.operators import gate
 from modelyard.session import read_table, run_folder
@@ -103,3 +102,29 @@ kv AS (SELECT run_id, pos,
               CASE WHEN strpos(pair, '=') > 0 THEN trim(substr(pair, strpos(pair, '=') + 1)) ELSE '' END AS value
        FROM p WHERE trim(pair) <> '')
 SELECT run_id, name, arg_max(value, pos) AS value FROM kv GROUP BY run_id, name"""
+
+_SQL_RULE = """CASE WHEN {m} IS NULL OR trim({m}) = '' THEN TRUE
+            WHEN NOT COALESCE({k}, FALSE) THEN NULL
+            WHEN {v} IS NULL OR isnan({v}) THEN FALSE
+            WHEN {p} IS NULL THEN COALESCE({v} >= {fm}, FALSE)
+            WHEN isnan({p}) THEN FALSE
+            WHEN {p} = 0 THEN {v} > 0
+            ELSE 100 * ({v} - {p}) / {p} >= {g} END"""
+
+PROMOTION_REPLAY_SQL = "WITH RECURSIVE" + _SQL_RUNS + """,
+o AS (SELECT run_id, user_name, pipeline_id, branch_id, metric, known, first_min, min_gain_pct,
+             CASE WHEN metric IS NULL OR trim(metric) = '' THEN NULL ELSE mvalue END AS v,
+             ROW_NUMBER() OVER (PARTITION BY user_name, pipeline_id, branch_id ORDER BY recorded_at, run_id) AS rn
+      FROM r),
+walk AS (
+  SELECT o.*, CAST(NULL AS DOUBLE) AS previous, """ + _SQL_RULE.format(
+    m="metric", k="known", v="v", p="CAST(NULL AS DOUBLE)", fm="first_min", g="min_gain_pct") + """ AS passed
+  FROM o WHERE rn = 1
+  UNION ALL
+  SELECT o.*, ref.previous, """ + _SQL_RULE.format(
+    m="o.metric", k="o.known", v="o.v", p="ref.previous", fm="o.first_min", g="o.min_gain_pct") + """ AS passed
+  FROM (SELECT w.user_name, w.pipeline_id, w.branch_id, w.rn,
+               CASE WHEN w.passed THEN w.v ELSE w.previous END AS previous FROM walk w) ref
+  JOIN o ON o.user_name = ref.user_name AND o.pipeline_id = ref.pipeline_id AND o.branch_id = ref.branch_id
+        AND o.rn = ref.rn + 1)
+SELECT run_id, user_name, pipeline_id, branch_id, v AS value, previous, passed FROM walk"""

@@ -72,5 +72,6 @@ def test_density_totals_survive_a_restart(spark, sf001):
             shutil.copy(os.path.join(src, "b", name), os.path.join(src, "a", "b-" + name))
     geo.run_density_grid(spark, os.path.join(src, "a"), totals, ckpt, "*.parquet")
     got = geo.density_totals(spark, totals)
-    batch = geo.cell_counts(geo.located_posts_batch(spark, sf001)).select("cell_lat", "cell_lon", F.col("n").cast("long"))
+    batch = geo.cell_counts(geo.located_posts_batch(spark, sf001)).select(
+        "cell_lat", "cell_lon", F.col("n").cast("long"))
     assert got.count() == batch.count() and got.exceptAll(batch).count() == 0
