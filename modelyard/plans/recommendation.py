@@ -187,6 +187,8 @@ def recommendation_job(spark: SparkSession, raw: DataFrame, out_dir: str, by: st
             key, other = "item_id", "user_id"
             lists = recommend.recommend_users(model, n)
         files.write_csv(lists, run.lists)
+        # Counts and metrics read the written lists: the expensive scoring runs once and the
+        # lineage is cut at a stored table, so a lost executor does not recompute the model's scoring.
         written = spark.read.csv(run.lists, header=True, schema=RECS_SCHEMA[by])
         files.write_lines(written.groupBy(key).agg(F.count(F.lit(1)).alias("n")), run.counts, [key, "n"])
         _quality(model, written, valid, key, other).write.mode(write_mode(run.metrics)).parquet(run.metrics)
