@@ -235,7 +235,7 @@ def credit_forest_job(spark: SparkSession, credit: DataFrame, runs: DataFrame, s
 
 def credit_forest_training(spark: SparkSession, root: str, out_dir: str | None = None,
                            branch: tuple[str, str, str] | None = None) -> DataFrame:
-    """The credit-default job over the tables in ``root``."""
+    """Whole credit-default job: bucketized age, pipeline forest on 70%, scored 30%, gate, model and history."""
     return credit_forest_job(spark, read_table(spark, root, "credit_accounts"), read_table(spark, root, "run_metrics"),
                              read_table(spark, root, "gate_settings"), out_dir or run_folder(spark, "credit-forest"),
                              branch)
