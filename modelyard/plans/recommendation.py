@@ -273,46 +273,45 @@ def recommendations_per_dataset(spark: SparkSession, root: str, out_dir: str | N
     return out
 
 
-def als_cross_validation(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+def als_cross_validation(spark: SparkSession, root: str, model_path: str | None = None,
+                         parallelism: int = 4) -> DataFrame:
     """Pick rank, iterations and regularisation by 3-fold cross-validated RMSE.
 
-    Folds come from a hash of the (user, item) pair, so they are disjoint,
-    cover every valid row and do not depend on partitioning. Ids are indexed
-    once for all fits; a held-out pair the fold's model never saw is left out
-    of that fold's error. The best point is refitted on all rows and saved.
+    Folds come from a hash of the (user, item) pair (``foldCol``), so they are
+    disjoint, cover every valid row and do not depend on partitioning. Ids are
+    indexed once for all fits; a held-out pair the fold's model never saw is
+    left out of that fold's error. MLlib's cross-validator fits grid points
+    in parallel and refits the best point on all rows, which is saved.
     """
+    from pyspark.ml.evaluation import RegressionEvaluator
     from pyspark.ml.recommendation import ALS
+    from pyspark.ml.tuning import CrossValidator
     valid = _valid(spark, root)
-    users = recommend.dense_index(valid, "user_id", "user_ix")
-    items = recommend.dense_index(valid, "item_id", "item_ix")
+    users = recommend.dense_index(valid, "user_id", "user_ix").persist()
+    items = recommend.dense_index(valid, "item_id", "item_ix").persist()
     fold = F.floor(key_fraction("user_id", "item_id", seed=CV_SEED) * CV_FOLDS).cast("int")
     indexed = (valid.join(users, "user_id").join(items, "item_id")
-               .select("user_ix", "item_ix", F.col("rating").cast("float").alias("rating"), fold.alias("fold"))
-               .persist())
-    results = []
+               .select("user_ix", "item_ix", F.col("rating").cast("float").alias("rating"), fold.alias("fold")))
+    als = ALS(seed=recommend.DEFAULT_SEED, userCol="user_ix", itemCol="item_ix", ratingCol="rating",
+              coldStartStrategy="drop")
+    points, maps = [], []
+    for r in CV_GRID["rank"]:
+        for it in CV_GRID["max_iter"]:
+            for reg in CV_GRID["reg_param"]:
+                points.append((r, it, reg))
+                maps.append({als.rank: r, als.maxIter: it, als.regParam: reg})
+    evaluator = RegressionEvaluator(metricName="rmse", labelCol="rating", predictionCol="prediction")
+    cv = CrossValidator(estimator=als, estimatorParamMaps=maps, evaluator=evaluator, foldCol="fold",
+                        numFolds=CV_FOLDS, parallelism=parallelism, seed=int(CV_SEED))
+    indexed = indexed.persist()
     try:
-        for r in CV_GRID["rank"]:
-            for it in CV_GRID["max_iter"]:
-                for reg in CV_GRID["reg_param"]:
-                    errors = []
-                    for k in range(CV_FOLDS):
-                        als = ALS(rank=r, maxIter=it, regParam=reg, seed=recommend.DEFAULT_SEED,
-                                  userCol="user_ix", itemCol="item_ix", ratingCol="rating",
-                                  coldStartStrategy="drop")
-                        m = als.fit(indexed.where(F.col("fold") != k))
-                        pred = m.transform(indexed.where(F.col("fold") == k))
-                        e = pred.agg(F.sqrt(F.avg((F.col("prediction") - F.col("rating")) ** 2))).first()[0]
-                        errors.append(e)
-                    present = [e for e in errors if e is not None]
-                    results.append((r, it, reg, sum(present) / len(present) if present else None))
+        fitted = cv.fit(indexed)
     finally:
         indexed.unpersist()
-    scored = [x for x in results if x[3] is not None]
-    best = min(scored, key=lambda x: (x[3], x[0], x[1], x[2])) if scored else None
-    if best is not None:
-        model = recommend.fit_factor_model(valid, best[0], best[1], best[2])
-        model.save(model_path or run_folder(spark, "cv-best-model"))
-    rows = [(r, it, reg, e, best is not None and (r, it, reg) == best[:3]) for r, it, reg, e in results]
+    means = list(fitted.avgMetrics)
+    best = min(range(len(points)), key=lambda i: (means[i], *points[i]))
+    recommend.FactorModel(fitted.bestModel, users, items).save(model_path or run_folder(spark, "cv-best-model"))
+    rows = [(r, it, reg, float(m), i == best) for i, ((r, it, reg), m) in enumerate(zip(points, means))]
     return spark.createDataFrame(rows, "rank int, max_iter int, reg_param double, mean_rmse double, best boolean")
 
 

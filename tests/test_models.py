@@ -144,3 +144,18 @@ def test_credit_job_from_csv_gates_and_records(spark, sf001):
     assert os.path.exists(os.path.join(out2, "model"))
     hist = spark.read.parquet(os.path.join(out2, "history"))
     assert hist.count() == 1 and hist.first()["task"] == "binomial"
+
+
+def test_als_cross_validation_reports_every_point_and_one_best(spark, sf0001):
+    rows = recommendation.als_cross_validation(spark, sf0001).collect()
+    assert len(rows) == 8 and len({(r["rank"], r["max_iter"], r["reg_param"]) for r in rows}) == 8
+    best = [r for r in rows if r["best"]]
+    assert len(best) == 1 and best[0]["mean_rmse"] == min(r["mean_rmse"] for r in rows)
+
+
+def test_forest_grid_search_reports_every_point_and_one_best(spark, sf0001):
+    rows = classification.forest_grid_search(spark, sf0001).collect()
+    assert len(rows) == 32
+    best = [r for r in rows if r["best"]]
+    assert len(best) == 1 and best[0]["mean_auc"] == max(r["mean_auc"] for r in rows)
+    assert all(0.0 <= r["mean_auc"] <= 1.0 for r in rows)
