@@ -300,3 +300,23 @@ SELECT id, limit_bal, CAST(education AS INTEGER) AS education, CAST(marriage AS
        CAST(age AS INTEGER) AS age, bill_amt1, bill_amt2, bill_amt3, bill_amt4, bill_amt5, pay_amt1, pay_amt2,
        pay_amt4, CAST(default_payment_next_month AS INTEGER) AS default_payment_next_month
 FROM credit_accounts"""
+
+_SQL_NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+SVM_POINTS_SQL = """
+WITH k AS (SELECT point_id, string_split_regex(trim(line), ' +') AS tok FROM svm_lines
+           WHERE trim(line) <> '' AND NOT starts_with(trim(line), '#')),
+p AS (SELECT point_id, tok[1] AS label_text,
+             list_transform(tok[2:], lambda x: {'ok': regexp_full_match(x, '[+-]?[0-9]+:""" + _SQL_NUMBER + """'),
+                                                'i': TRY_CAST(split_part(x, ':', 1) AS INTEGER),
+                                                'v': TRY_CAST(split_part(x, ':', 2) AS DOUBLE)}) AS f
+      FROM k),
+good AS (SELECT * FROM p
+         WHERE regexp_full_match(label_text, '""" + _SQL_NUMBER + """')
+           AND COALESCE(list_bool_and(list_transform(f, lambda x: x.ok AND x.i IS NOT NULL AND x.v IS NOT NULL
+                                                                 AND x.i >= 1)), TRUE)
+           AND COALESCE(list_bool_and(list_transform(range(2, len(f) + 1), lambda j: f[j].i > f[j - 1].i)), TRUE))
+SELECT point_id, CAST(label_text AS DOUBLE) AS label,
+       CAST((SELECT COALESCE(MAX(f[len(f)].i), 0) FROM good WHERE len(f) > 0) AS INTEGER) AS size,
+       list_transform(f, lambda x: x.i - 1) AS indices, list_transform(f, lambda x: x.v) AS "values"
+FROM good"""
