@@ -263,7 +263,7 @@ SELECT run_id, CASE WHEN tp + fp = 0 THEN 0 ELSE tp / (tp + fp) END AS precision
        CASE WHEN tp + fn = 0 THEN 0 ELSE tp / (tp + fn) END AS recall,
        (tp + tn) / (tp + fp + fn + tn) AS accuracy FROM b"""
 
-_SQL_CELLS = "WITH" + _SQL_DISTINCT + """,
+_SQL_CELLS_TAIL = """,
 l AS (SELECT run_id, CAST(label AS DOUBLE) AS label, prediction FROM d
       WHERE label IS NOT NULL AND prediction IS NOT NULL),
 cls AS (SELECT run_id, label AS c FROM l UNION SELECT run_id, prediction FROM l),
@@ -279,6 +279,7 @@ m AS (SELECT run_id, label, tp, pc - tp AS fp, ac - tp AS fn, rows - pc - ac + t
              CASE WHEN pc = 0 THEN 0 ELSE tp / pc END AS pr, CASE WHEN ac = 0 THEN 0 ELSE tp / ac END AS re
       FROM pl),
 m2 AS (SELECT *, CASE WHEN pr + re = 0 THEN 0 ELSE 2 * pr * re / (pr + re) END AS f1 FROM m)"""
+_SQL_CELLS = "WITH" + _SQL_DISTINCT + _SQL_CELLS_TAIL
 
 CONFUSION_MATRIX_SQL = _SQL_CELLS + """
 SELECT a.run_id, a.c AS label, b.c AS prediction, CAST(COALESCE(cells.n, 0) AS BIGINT) AS n
@@ -405,3 +406,27 @@ SELECT g.run_id, g.class, CAST(MAX(er.rows) AS BIGINT) AS rows, CAST(SUM(respons
        CASE WHEN SUM(response) > 0 THEN list(gain ORDER BY bucket) END AS gains,
        CASE WHEN SUM(response) > 0 THEN MAX(CASE WHEN bucket = 1 THEN lift END) END AS top_lift
 FROM g JOIN er USING (run_id) GROUP BY g.run_id, g.class"""
+
+NAMED_METRIC_SQL = ("WITH" + _SQL_DISTINCT + _SQL_CURVE_ROWS + _SQL_CURVE_TAIL + _SQL_AREAS_TAIL + _SQL_CELLS_TAIL + """,
+mm AS (SELECT * FROM m2 WHERE run_id NOT IN (SELECT run_id FROM br))
+SELECT run_id, 'areaUnderROC' AS metric, a AS value FROM ra
+UNION ALL SELECT run_id, 'areaUnderPR', a FROM pa
+UNION ALL SELECT run_id, 'accuracy', SUM(tp) / MAX(rows) FROM mm GROUP BY 1
+UNION ALL SELECT run_id, 'f1', SUM(f1 * ac / rows) FROM mm GROUP BY 1
+UNION ALL SELECT run_id, 'weightedPrecision', SUM(pr * ac / rows) FROM mm GROUP BY 1
+UNION ALL SELECT run_id, 'weightedRecall', SUM(re * ac / rows) FROM mm GROUP BY 1""")
+
+CONFUSION_REPORT_SQL = _SQL_CELLS + """,
+k AS (SELECT run_id, COUNT(*) AS nk, MAX(CASE WHEN c = 1 THEN 1 ELSE 0 END) AS has1 FROM cls GROUP BY 1),
+o AS (SELECT cls.run_id, c, CASE WHEN nk = 2 AND has1 = 1 AND c = 1 THEN -1e300 ELSE c END AS ok,
+             CASE WHEN c = floor(c) THEN CAST(CAST(c AS BIGINT) AS VARCHAR) ELSE CAST(c AS VARCHAR) END AS txt
+      FROM cls JOIN k USING (run_id)),
+g AS (SELECT a.run_id, a.c AS lc, a.ok AS lok, a.txt AS ltxt, b.ok AS pok,
+             CAST(COALESCE(cells.n, 0) AS VARCHAR) AS cnt
+      FROM o a JOIN o b USING (run_id)
+      LEFT JOIN cells ON cells.run_id = a.run_id AND cells.label = a.c AND cells.prediction = b.c)
+SELECT run_id, 1 AS rowid, 'label,' || string_agg(txt, ',' ORDER BY ok) AS row_values FROM o GROUP BY run_id
+UNION ALL
+SELECT run_id, CAST(1 + ROW_NUMBER() OVER (PARTITION BY run_id ORDER BY lok) AS INTEGER),
+       ltxt || ',' || line FROM (SELECT run_id, lok, ltxt, string_agg(cnt, ',' ORDER BY pok) AS line
+                                 FROM g GROUP BY run_id, lok, ltxt)"""

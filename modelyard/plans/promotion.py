@@ -128,3 +128,9 @@ walk AS (
   JOIN o ON o.user_name = ref.user_name AND o.pipeline_id = ref.pipeline_id AND o.branch_id = ref.branch_id
         AND o.rn = ref.rn + 1)
 SELECT run_id, user_name, pipeline_id, branch_id, v AS value, previous, passed FROM walk"""
+
+RUN_HISTORY_APPEND_SQL = "WITH rep AS (" + PROMOTION_REPLAY_SQL + """),
+docs AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY run_id ORDER BY run_id) AS rn FROM run_metrics)
+         WHERE rn = 1)
+SELECT run_id, user_name, pipeline_id, branch_id, recorded_at, algorithm, task, dataset_rows, tuned, params, accuracy
+FROM docs WHERE run_id IN (SELECT run_id FROM rep WHERE passed)"""
