@@ -194,3 +194,8 @@ LARGEST_CREDIT_LIMITS_SQL = """
 SELECT id, limit_bal, education, age, default_payment_next_month AS label
 FROM (SELECT DISTINCT * FROM credit_accounts WHERE limit_bal IS NOT NULL)
 ORDER BY limit_bal DESC, id LIMIT 10"""
+
+CREDIT_ROW_MAPS_SQL = """
+SELECT id, MAP {'limit_bal': CAST(limit_bal AS VARCHAR), 'education': CAST(education AS VARCHAR),
+                'marriage': CAST(marriage AS VARCHAR), 'age': CAST(age AS VARCHAR)} AS attrs
+FROM credit_accounts"""

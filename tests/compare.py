@@ -31,10 +31,12 @@ def _norm(v):
         return round(v, 6) + 0.0
     if hasattr(v, "tolist"):
         v = v.tolist()
+    if hasattr(v, "asDict"):
+        v = v.asDict()
+    if isinstance(v, dict):
+        return tuple(sorted(((k, _norm(x)) for k, x in v.items()), key=repr))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(_norm(x) for x in v.values())
     if isinstance(v, bool):
         return v
     if isinstance(v, int):
