@@ -5,7 +5,8 @@ group can hold a third of a table (one run, one class, one education code),
 so these helpers cut every group into ranges of the sort order first:
 
 1. a bottom-k sample of the sort keys -- the k rows with the smallest hash of
-   their key, found by a bounded top-k (k rows per task, k on the driver) --
+   their key, found by a bounded top-k (k rows per task, k on the driver;
+   64 per range, at most 100,000) --
    gives ``n_ranges - 1`` boundary keys, and its k-th smallest hash estimates
    how many keys there are, so small inputs get one range and large ones up
    to the shuffle-partition count. Because the order includes a unique
@@ -36,6 +37,7 @@ from pyspark.sql import types as T
 
 _RANGE = "_range"
 SAMPLE_PER_RANGE = 64
+MAX_SAMPLE = 100_000
 ROWS_PER_RANGE = 1_000_000
 ROWS_PER_RANGE_CONF = "modelyard.ordered.rowsPerRange"
 
@@ -131,7 +133,7 @@ def range_column(df: DataFrame, keys: Sequence[Key], n_ranges: int | None = None
     if limit <= 1:
         return F.lit(0)
     names = [k.name for k in keys]
-    k_sample = limit * SAMPLE_PER_RANGE
+    k_sample = min(limit * SAMPLE_PER_RANGE, MAX_SAMPLE)
     sample = (df.select(*names, F.xxhash64(*[F.col(c) for c in names]).alias("_h")).orderBy("_h", *names)
               .limit(k_sample).collect())
     per_range = int(df.sparkSession.conf.get(ROWS_PER_RANGE_CONF, str(ROWS_PER_RANGE)))
