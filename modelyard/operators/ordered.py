@@ -81,20 +81,25 @@ def _key_fields(df: DataFrame, keys: Sequence[Key]):
             raise ValueError(f"descending order needs a numeric column: {k.name}")
         null_rank = F.when(c.isNull(), 0 if k.ascending else 1).otherwise(0 if not k.ascending else 1)
         if numeric:
-            value = c.cast("double")
-            value = value if k.ascending else -value
-            value = F.coalesce(value, F.lit(0.0))
+            # Spark orders NaN above every number: last when ascending, first when descending.
+            x = c.cast("double")
+            is_nan = F.coalesce(F.isnan(x), F.lit(False))
+            nan_rank = F.when(is_nan, 1 if k.ascending else 0).otherwise(0 if k.ascending else 1)
+            value = F.when(is_nan | x.isNull(), F.lit(0.0)).otherwise(x if k.ascending else -x)
         else:
+            nan_rank = F.lit(0)
             value = F.coalesce(c.cast("string"), F.lit(""))
-        fields += [null_rank.alias(f"n{i}"), value.alias(f"v{i}")]
+        fields += [null_rank.alias(f"n{i}"), nan_rank.alias(f"a{i}"), value.alias(f"v{i}")]
 
         def enc(v, numeric=numeric, ascending=k.ascending):
             if v is None:
-                return (0 if ascending else 1, 0.0 if numeric else "")
+                return (0 if ascending else 1, 0, 0.0 if numeric else "")
             if numeric:
                 x = float(v)
-                return (1 if ascending else 0, x if ascending else -x)
-            return (1 if ascending else 0, str(v))
+                if math.isnan(x):
+                    return (1 if ascending else 0, 1 if ascending else 0, 0.0)
+                return (1 if ascending else 0, 0 if ascending else 1, (x if ascending else -x) + 0.0)
+            return (1 if ascending else 0, 0, str(v))
         encoders.append((enc, numeric))
     return fields, encoders
 
@@ -102,8 +107,9 @@ def _key_fields(df: DataFrame, keys: Sequence[Key]):
 def _literal_key(values, encoders) -> Column:
     parts = []
     for i, (v, (enc, numeric)) in enumerate(zip(values, encoders)):
-        n, x = enc(v)
+        n, a, x = enc(v)
         parts.append(F.lit(n).alias(f"n{i}"))
+        parts.append(F.lit(a).alias(f"a{i}"))
         parts.append((F.lit(float(x)) if numeric else F.lit(str(x))).alias(f"v{i}"))
     return F.struct(*parts)
 

@@ -44,6 +44,11 @@ class FactorModel:
         self.users.write.mode(write_mode(path)).parquet(f"{path}/users")
         self.items.write.mode(write_mode(path)).parquet(f"{path}/items")
 
+    def release(self) -> None:
+        """Drop the cached id indexes; later use recomputes them from their (deterministic) lineage."""
+        self.users.unpersist()
+        self.items.unpersist()
+
     @classmethod
     def load(cls, spark, path: str) -> FactorModel:
         """Read a model written by ``save``."""

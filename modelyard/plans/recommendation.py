@@ -193,6 +193,7 @@ def recommendation_job(spark: SparkSession, raw: DataFrame, out_dir: str, by: st
         files.write_lines(written.groupBy(key).agg(F.count(F.lit(1)).alias("n")), run.counts, [key, "n"])
         _quality(model, written, valid, key, other).write.mode(write_mode(run.metrics)).parquet(run.metrics)
         model.save(run.model)
+        model.release()
     finally:
         valid.unpersist()
     return run
@@ -310,7 +311,9 @@ def als_cross_validation(spark: SparkSession, root: str, model_path: str | None
         indexed.unpersist()
     means = list(fitted.avgMetrics)
     best = min(range(len(points)), key=lambda i: (means[i], *points[i]))
-    recommend.FactorModel(fitted.bestModel, users, items).save(model_path or run_folder(spark, "cv-best-model"))
+    best_model = recommend.FactorModel(fitted.bestModel, users, items)
+    best_model.save(model_path or run_folder(spark, "cv-best-model"))
+    best_model.release()
     rows = [(r, it, reg, float(m), i == best) for i, ((r, it, reg), m) in enumerate(zip(points, means))]
     return spark.createDataFrame(rows, "rank int, max_iter int, reg_param double, mean_rmse double, best boolean")
 

@@ -47,3 +47,14 @@ def test_no_single_task_window_over_rows(spark):
     text = plan.toString()
     assert "_range" in text
     assert "PythonUDF" not in text and "ArrowEvalPython" not in text
+
+
+def test_positions_with_nan_and_null_keys(spark):
+    rows = [(i % 2, i, float("nan") if i % 7 == 0 else (None if i % 11 == 0 else float(i % 13))) for i in range(400)]
+    df = spark.createDataFrame(rows, "g int, id long, x double")
+    for order in ([asc("x"), asc("id")], [desc("x"), asc("id")]):
+        ours = position_in_group(df, ["g"], order, "pos", n_ranges=9)
+        w = Window.partitionBy("g").orderBy(*[k.sort() for k in order])
+        ref = df.select("id", F.row_number().over(w).alias("rn"))
+        joined = ours.join(ref, "id")
+        assert joined.count() == 400 and joined.where(F.col("pos") != F.col("rn")).count() == 0
