@@ -131,8 +131,7 @@ def promotion_decisions(runs: DataFrame, settings: DataFrame) -> DataFrame:
     return cand.select(*BRANCH, "run_id", "metric", "value", "previous", passed.alias("passed"))
 
 
-REPLAY_SCHEMA = ("run_id long, user_name string, pipeline_id string, branch_id string, "
-                 "value double, previous double, passed boolean")
+REPLAY_SCHEMA = "run_id long, previous double, passed boolean"
 
 
 def promotion_replay(runs: DataFrame, settings: DataFrame) -> DataFrame:
@@ -185,12 +184,15 @@ def promotion_replay(runs: DataFrame, settings: DataFrame) -> DataFrame:
             passes.append(ok)
             if ok is True:
                 reference = None if (value is None or pd.isna(value)) else float(value)
-        out = pdf[["run_id", "user_name", "pipeline_id", "branch_id", "value"]].copy()
+        out = pdf[["run_id"]].copy()
         out["previous"] = pd.Series(prevs, index=out.index, dtype="float64")
         out["passed"] = pd.Series(passes, index=out.index, dtype="object")
         return out
 
-    return settled.unionByName(slim.groupBy(*BRANCH).applyInPandas(replay_branch, REPLAY_SCHEMA))
+    # The fold returns only its decisions; values (NaN included) and branch columns stay in the JVM.
+    decided = slim.groupBy(*BRANCH).applyInPandas(replay_branch, REPLAY_SCHEMA)
+    folded = slim.select("run_id", *BRANCH, "value").join(decided, "run_id")
+    return settled.unionByName(folded.select("run_id", *BRANCH, "value", "previous", "passed"))
 
 
 def accepted_runs(runs: DataFrame, settings: DataFrame) -> DataFrame:
