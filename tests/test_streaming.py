@@ -75,3 +75,24 @@ def test_density_totals_survive_a_restart(spark, sf001):
     batch = geo.cell_counts(geo.located_posts_batch(spark, sf001)).select(
         "cell_lat", "cell_lon", F.col("n").cast("long"))
     assert got.count() == batch.count() and got.exceptAll(batch).count() == 0
+
+
+def test_redeliveries_in_later_batches_are_not_repeated(spark, sf001):
+    work = tempfile.mkdtemp(prefix="modelyard-test-")
+    src = os.path.join(work, "src")
+    posts = spark.read.parquet(os.path.join(sf001, "geo_posts.parquet"))
+    posts.coalesce(1).write.parquet(os.path.join(src, "p1"))
+    # A second delivery that repeats some posts exactly, as a redelivering source would.
+    posts.where("post_id % 3 = 0").coalesce(1).write.parquet(os.path.join(src, "p2"))
+    for sub in ("p1", "p2"):
+        for name in os.listdir(os.path.join(src, sub)):
+            if name.endswith(".parquet"):
+                shutil.copy(os.path.join(src, sub, name), os.path.join(src, f"{sub}-{name}"))
+    out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
+    stream = geo.read_post_stream(spark, src, "*.parquet", max_files_per_trigger=1)
+    q = (geo.located(stream).writeStream.format("parquet").option("path", out)
+         .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
+    q.awaitTermination()
+    result = spark.read.parquet(out)
+    assert result.groupBy("post_id").count().where("count > 1").count() == 0
+    assert result.count() == geo.located_posts_batch(spark, sf001).count()
