@@ -14,6 +14,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from modelyard.llm.tables import column
 from modelyard.session import read_table
@@ -54,7 +55,8 @@ def learn_dictionaries(labelled: DataFrame, id_col: str = "doc_id", text_col: st
     order = Window.partitionBy("lang").orderBy("hash", "id")
     chosen = (rows.select("lang", "hash", "id").withColumn("rank", F.row_number().over(order))
               .where(F.col("rank") <= SAMPLE_DOCUMENTS).select("lang", "hash", "id").distinct())
-    sample = (rows.join(chosen, ["lang", "hash", "id"], "left_semi")
+    # At most SAMPLE_DOCUMENTS ids per language, and languages are few: small enough to broadcast.
+    sample = (rows.join(F.broadcast(chosen), ["lang", "hash", "id"], "left_semi")
               .select("lang", "hash", F.substring("text", 1, SAMPLE_CHARACTERS).alias("text"))
               .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("hash", "text")))
               .where(F.col("rank") <= SAMPLE_DOCUMENTS).collect())
@@ -96,7 +98,7 @@ def identify(df: DataFrame, dictionaries: dict[str, bytes], text_col: str = "tex
     """
     added = {"lang_pred": pa.string(), "score": pa.float64(), "accepted": pa.bool_()}
     kept = df.select(*[column(c) for c in df.columns if c not in added])
-    at = kept.columns.index(text_col)
+    at, names = kept.columns.index(text_col), [*kept.columns, *added]
 
     def classify(batches):
         classifier = Classifier(dictionaries)
@@ -105,9 +107,10 @@ def identify(df: DataFrame, dictionaries: dict[str, bytes], text_col: str = "tex
             langs, scores = [x[0] for x in found], [x[1] for x in found]
             accepted = [lang != UNKNOWN and score >= MIN_MARGIN for lang, score in found]
             columns = [pa.array(v, t) for v, t in zip((langs, scores, accepted), added.values())]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*kept.columns, *added])
+            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], names)
 
-    schema = (kept.schema.add("lang_pred", "string").add("score", "double").add("accepted", "boolean"))
+    schema = T.StructType([*kept.schema.fields, T.StructField("lang_pred", T.StringType()),
+                           T.StructField("score", T.DoubleType()), T.StructField("accepted", T.BooleanType())])
     return kept.mapInArrow(classify, schema)
 
 
