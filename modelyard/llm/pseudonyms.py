@@ -13,13 +13,12 @@ pass by unchanged; in the others the network runs on the matches alone.
 from __future__ import annotations
 
 import secrets
-from collections.abc import Callable
 from string import ascii_lowercase, digits
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.llm.tables import column
+from modelyard.llm.tables import column, let
 from modelyard.session import read_table
 
 #: Session setting that holds the secret key.
@@ -46,11 +45,6 @@ ANY = "|".join(PATTERNS.values())
 FIRST_DAY, DAY_HALVES = "1900-01-01", (17, 4297)
 
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once."""
-    return F.element_at(F.transform(F.array(value), use), 1)
-
-
 def permuted_symbols(text: Column, alphabet: str, key: str) -> Column:
     """Permute the strings of this length over ``alphabet``, up to 64 symbols."""
     half = F.floor(F.length(text) / 2).cast("int")

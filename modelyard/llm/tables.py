@@ -1,7 +1,8 @@
-"""Small shared steps: lineage cuts, ASCII lower-casing and column naming."""
+"""Small shared steps: lineage cuts, ASCII lower-casing and column expressions."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -32,6 +33,11 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def packed(df: DataFrame, *left_out: str) -> Column:
     """The row's columns as one struct, so that no working column can clash with them."""
     kept = [column(c).alias(c) for c in df.columns if c not in left_out]
