@@ -57,7 +57,7 @@ def class_gain_lift(scored: DataFrame, response: str = "prediction") -> DataFram
     if response == "prediction":
         hit = hit & (F.col("prediction") == F.col("class").cast("double"))
     counts = ranked.groupBy(RUN, "class", "bucket").agg(F.sum(hit.cast("long")).alias("response"))
-    grid = _tile_grid(cp.select(RUN, "class").distinct())
+    grid = _tile_grid(counts.select(RUN, "class").distinct())  # every class has rows in some decile
     filled = grid.join(counts, [RUN, "class", "bucket"], "left").withColumn(
         "response", F.coalesce("response", F.lit(0)).cast("long"))
     return _gain_lift(filled, [RUN, "class"], "bucket").select(
@@ -98,12 +98,17 @@ def random_tenth_gain_lift(scored: DataFrame) -> DataFrame:
         RUN, "class", F.col("k").cast("int"), "bucket", "response", "gain", "lift")
 
 
+def tenth_class_counts(scored: DataFrame) -> DataFrame:
+    """run_id, bucket, prediction, n: the counts of the classes that each random tenth predicts."""
+    rows = distinct_rows(scored).where(F.col("prediction").isNotNull()).select(
+        RUN, F.col("prediction").cast("double").alias("prediction"), tenth_of(F.col(ROW)).cast("int").alias("bucket"))
+    return rows.groupBy(RUN, "bucket", "prediction").agg(F.count(F.lit(1)).alias("n"))
+
+
 def bucket_class_counts(scored: DataFrame) -> DataFrame:
     """run_id, bucket, prediction, n: predicted-class counts per random tenth, zero-filled."""
-    rows = distinct_rows(scored).where(F.col("prediction").isNotNull()).select(
-        RUN, F.col("prediction").cast("double").alias("prediction"), tenth_of(F.col(ROW)).alias("bucket"))
-    counts = rows.groupBy(RUN, "bucket", "prediction").agg(F.count(F.lit(1)).alias("n"))
-    grid = _tile_grid(rows.select(RUN, "prediction").distinct())
+    counts = tenth_class_counts(scored)
+    grid = _tile_grid(counts.select(RUN, "prediction").distinct())
     return grid.join(counts, [RUN, "bucket", "prediction"], "left").select(
         RUN, F.col("bucket").cast("int"), "prediction", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
 

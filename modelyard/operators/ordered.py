@@ -7,9 +7,8 @@ so these helpers cut every group into ranges of the sort order first:
 1. a bottom-k sample of the sort keys -- the k rows with the smallest hash of
    their key, found by a bounded top-k (k rows per task, k on the driver;
    64 per range, at most 100,000) --
-   gives ``n_ranges - 1`` boundary keys, and its k-th smallest hash estimates
-   how many keys there are, so small inputs get one range and large ones up
-   to the shuffle-partition count. Because the order includes a unique
+   gives ``n_ranges - 1`` boundary keys, one range for each shuffle partition.
+   Because the order includes a unique
    tie-breaker, a hot group or a hot tie inside it is cut as well;
 2. each row's range is found by a binary search (a fixed number of halving
    steps over a literal array of boundaries), so it is a pure function of
@@ -38,8 +37,6 @@ from pyspark.sql import types as T
 _RANGE = "_range"
 SAMPLE_PER_RANGE = 64
 MAX_SAMPLE = 100_000
-ROWS_PER_RANGE = 1_000_000
-ROWS_PER_RANGE_CONF = "modelyard.ordered.rowsPerRange"
 
 
 class Key:
@@ -114,38 +111,21 @@ def _literal_key(values, encoders) -> Column:
     return F.struct(*parts)
 
 
-def _estimated_keys(sample, k: int) -> float:
-    """Distinct keys in the input, from its k smallest 64-bit hashes (the KMV estimate).
-
-    A sample shorter than k is the whole input, so its length is exact.
-    """
-    if len(sample) < k:
-        return float(len(sample))
-    kth = sample[-1][-1] + 2 ** 63
-    return k * 2.0 ** 64 / max(kth, 1)
-
-
 def range_column(df: DataFrame, keys: Sequence[Key], n_ranges: int | None = None) -> Column:
     """A column giving each row its range 0..n-1 of the order ``keys``.
 
     Boundaries come from a bottom-k hash sample of the keys; the returned
     column compares each row's key with them by binary search. Unless
-    ``n_ranges`` fixes it, the number of ranges follows the data: about one
-    per ``ROWS_PER_RANGE`` keys (estimated from the same sample; the session
-    setting ``modelyard.ordered.rowsPerRange`` overrides it), at most the
-    session's shuffle partitions.
+    ``n_ranges`` fixes it, there are as many ranges as the session has shuffle
+    partitions; adaptive execution merges small ones.
     """
-    limit = _range_count(df, n_ranges)
-    if limit <= 1:
+    n = _range_count(df, n_ranges)
+    if n <= 1:
         return F.lit(0)
     names = [k.name for k in keys]
-    k_sample = min(limit * SAMPLE_PER_RANGE, MAX_SAMPLE)
+    k_sample = min(n * SAMPLE_PER_RANGE, MAX_SAMPLE)
     sample = (df.select(*names, F.xxhash64(*[F.col(c) for c in names]).alias("_h")).orderBy("_h", *names)
               .limit(k_sample).collect())
-    per_range = int(df.sparkSession.conf.get(ROWS_PER_RANGE_CONF, str(ROWS_PER_RANGE)))
-    n = limit if n_ranges else min(limit, max(1, math.ceil(_estimated_keys(sample, k_sample) / per_range)))
-    if n <= 1:
-        return F.lit(0)
     sample = [r[:-1] for r in sample]
     fields, encoders = _key_fields(df, keys)
     encoded = sorted(sample, key=lambda r: tuple(x for (enc, _), v in zip(encoders, r) for x in enc(v)))

@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions import key_fraction
-from modelyard.operators import curves, features, gate
+from modelyard.operators import confusion, curves, features, gate
 from modelyard.plans.profiling import AGE_SPLITS, CREDIT_FEATURES, LABEL
-from modelyard.session import owns, read_table, run_folder, write_mode
+from modelyard.session import output_folder, owns, read_if_written, read_table, run_folder, write_mode
 from modelyard.sources import files, history, libsvm
 
 SEED = 42
@@ -69,28 +69,50 @@ def _svm(spark: SparkSession, root: str):
     return libsvm.parse_points(read_table(spark, root, "svm_lines"))
 
 
-def svm_points(spark: SparkSession, root: str) -> DataFrame:
-    """Well-formed LIBSVM lines as label and 0-based sparse indices and values."""
-    points, _ = _svm(spark, root)
+def svm_points(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Well-formed LIBSVM lines as label and 0-based sparse indices and values.
+
+    Malformed lines are written with their id, text and reason to ``quarantine``
+    in the run's output folder.
+    """
+    points, rejected = _svm(spark, root)
+    rejected.write.parquet(f"{output_folder(spark, 'svm-points', out_dir)}/quarantine")
     return points
 
 
-def svm_forest_test_error(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
-    """Forest on 70% of the points; test error on the rest, scored by the reloaded model."""
+def _svm_forest(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """The held-out points, scored by a forest that was fitted on the others, saved at ``path`` and loaded again."""
     points, _ = _svm(spark, root)
-    data = libsvm.to_vectors(points)
-    train, test = _split(data, "point_id", 0.7)
-    model = fit_cached(forest(), data, train)
-    path = model_path or run_folder(spark, "svm-forest")
-    _save_model(model, path)
-    reloaded = RandomForestClassificationModel.load(path)
-    scored = reloaded.transform(test)
+    train, test = _split(libsvm.to_vectors(points), "point_id", 0.7)
+    _save_model(forest().fit(train), path)
+    return RandomForestClassificationModel.load(path).transform(test)
+
+
+def svm_forest_test_error(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
+    """Forest on 70% of the points; test error on the rest, scored by the reloaded model."""
+    scored = _svm_forest(spark, root, output_folder(spark, "svm-forest", model_dir))
     return scored.agg(F.count(F.lit(1)).alias("test_rows"),
                       F.sum((F.col("prediction") != F.col("label")).cast("long")).alias("errors")).select(
         "test_rows", F.coalesce("errors", F.lit(0)).cast("long").alias("errors"),
         F.when(F.col("test_rows") > 0, F.col("errors") / F.col("test_rows")).alias("test_error"))
 
 
+def svm_forest_report(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Accuracy, averages and weighted F1 of a forest on the points it was not fitted on.
+
+    The confusion matrix and the metrics per label go to the run's output folder.
+    """
+    out = output_folder(spark, "svm-forest-report", out_dir)
+    scored = _svm_forest(spark, root, f"{out}/model").select(
+        F.lit("svm").alias("run_id"), F.col("point_id").alias("row_id"), F.col("label").cast("int").alias("label"),
+        "prediction", vector_to_array("probability").alias("probability"))
+    scored.write.parquet(f"{out}/scored")
+    scored = spark.read.parquet(f"{out}/scored")
+    confusion.confusion_matrix(scored).write.parquet(f"{out}/confusion")
+    confusion.per_label_metrics(scored).write.parquet(f"{out}/labels")
+    return confusion.multiclass_report(scored).drop("run_id")
+
+
 def _logistic(spark: SparkSession, root: str) -> DataFrame:
     points, _ = _svm(spark, root)
     data = libsvm.to_vectors(points)
@@ -137,6 +159,16 @@ def credit_forest_scores(spark: SparkSession, root: str) -> DataFrame:
                                         vector_to_array("probability").alias("probability"))
 
 
+def forest_confusion_report(spark: SparkSession, root: str) -> DataFrame:
+    """The forest's hits and misses on held-out accounts as three text lines, class 1 first."""
+    scored = credit_forest_scores(spark, root)
+    count = lambda label, predicted: F.count_if((F.col("label") == label) & (F.col("prediction") == predicted)).cast("string")
+    counts = scored.agg(*[count(a, b).alias(f"n{a}{b}") for a in (1, 0) for b in (1, 0)])
+    lines = [F.lit("label,1,0"), F.concat_ws(",", F.lit("1"), "n11", "n10"), F.concat_ws(",", F.lit("0"), "n01", "n00")]
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(i + 1).alias("rowid"), line.alias("row_values")) for i, line in enumerate(lines)])))
+
+
 def _binary_metrics(scored: DataFrame) -> DataFrame:
     """accuracy and both areas of a scored test set, as (metric, value) rows."""
     rows = scored.select(F.lit("run").alias("run_id"), vector_to_array("probability")[1].alias("score"),
@@ -152,7 +184,7 @@ def _binary_metrics(scored: DataFrame) -> DataFrame:
 
 def forest_per_dataset(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """One forest per dataset (credit accounts, LIBSVM points), each with its own model and results."""
-    out_dir = out_dir or run_folder(spark, "forest-per-dataset")
+    out_dir = output_folder(spark, "forest-per-dataset", out_dir)
     credit = credit_rows(read_table(spark, root, "credit_accounts"))
     points, _ = _svm(spark, root)
     datasets = {"credit": (credit, "id"), "svm": (libsvm.to_vectors(points), "point_id")}
@@ -204,18 +236,20 @@ def read_credit_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def credit_forest_job(spark: SparkSession, credit: DataFrame, runs: DataFrame, settings: DataFrame,
-                      out_dir: str, branch: tuple[str, str, str] | None = None) -> DataFrame:
+                      out_dir: str, branch: tuple[str, str, str] | None = None, run_id: int | None = None) -> DataFrame:
     """The whole credit-default job on a table of accounts.
 
     Bucketizes age, assembles features, fits the pipeline forest on the 70%
-    hash split, scores the other 30%, snapshots the feature and scored tables
-    per run and stage, and sends the run's test areaUnderROC through the
-    promotion gate of ``branch`` (by default the first binomial branch of the
-    history): the branch's current setting, compared with the area of its
-    latest recorded run. An accepted run saves its model and is appended to
-    the run history. Returns id, label, prediction and score of the test rows.
+    hash split and scores the other 30%. The feature and scored tables are
+    snapshots in a new folder below ``out_dir``. The run's areaUnderROC on the
+    test rows goes through the promotion gate of ``branch`` (by default the
+    first binomial branch of ``runs``), where it is compared with the branch's
+    latest run in ``runs`` or in the job's own history, ``out_dir``/history. An
+    accepted run saves its model and is added to that history; a retry under
+    the same ``run_id`` adds nothing. Returns id, label, prediction and score.
     """
-    snapshots = f"{out_dir}/snapshots"
+    folder, past = output_folder(spark, "credit-forest", out_dir), f"{out_dir}/history"
+    snapshots = f"{folder}/snapshots"
     data = credit_rows(credit, with_age_bucket=True)
     history.write_snapshot(data.select("id", "label", vector_to_array("features").alias("features"))
                            .withColumn("dataset", F.lit("credit")), snapshots, "credit-forest", "features")
@@ -227,18 +261,24 @@ def credit_forest_job(spark: SparkSession, credit: DataFrame, runs: DataFrame, s
     result = history.read_snapshot(spark, snapshots, "credit-forest", "scored").select(
         "id", F.col("label").cast("int").alias("label"), "prediction", "score")
     branch = branch or _first_binomial_branch(runs)
-    if _gate_accepts(runs, settings, result, branch):
-        _save_model(model, f"{out_dir}/model")
-        history.append_runs(spark, _run_document(runs, result, branch), f"{out_dir}/history")
+    columns = [*gate.BRANCH, "run_id", "recorded_at", "area_under_roc"]
+    known = runs.select(columns).unionByName(read_if_written(spark, history.HISTORY_SCHEMA, past).select(columns))
+    if run_id is None:
+        run_id = int(known.agg(F.max("run_id")).first()[0] or 0) + 1
+    earlier = known.where(_branch_filter(branch) & (F.col("run_id") != run_id))
+    area = _test_area(result)
+    if _gate_accepts(area, earlier, settings.where(_branch_filter(branch))):
+        _save_model(model, f"{folder}/model")
+        history.append_runs(spark, _run_document(run_id, result, area, branch), past)
     return result
 
 
-def credit_forest_training(spark: SparkSession, root: str, out_dir: str | None = None,
-                           branch: tuple[str, str, str] | None = None) -> DataFrame:
-    """Whole credit-default job: bucketized age, pipeline forest on 70%, scored 30%, gate, model and history."""
-    return credit_forest_job(spark, read_table(spark, root, "credit_accounts"), read_table(spark, root, "run_metrics"),
+def credit_forest_training(spark: SparkSession, csv_path: str, root: str, out_dir: str | None = None,
+                           branch: tuple[str, str, str] | None = None, run_id: int | None = None) -> DataFrame:
+    """The credit-default job on accounts from header CSV files, gated by the tables in ``root``."""
+    return credit_forest_job(spark, read_credit_csv(spark, csv_path), read_table(spark, root, "run_metrics"),
                              read_table(spark, root, "gate_settings"), out_dir or run_folder(spark, "credit-forest"),
-                             branch)
+                             branch, run_id)
 
 
 def _first_binomial_branch(runs: DataFrame) -> tuple[str, str, str]:
@@ -251,47 +291,41 @@ def _branch_filter(branch):
             & (F.col("branch_id") == branch[2]))
 
 
-def _gate_accepts(runs: DataFrame, settings: DataFrame, scored: DataFrame, branch) -> bool:
-    """The gate rule applied to the new run's test areaUnderROC."""
-    setting = gate.current_settings(settings.where(_branch_filter(branch))).first()
-    mine = gate.distinct_runs(runs.where(_branch_filter(branch)))
-    latest = mine.orderBy(F.col("recorded_at").desc(), F.col("run_id").desc()).select("area_under_roc").first()
-    previous = latest[0] if latest else None
+def _test_area(scored: DataFrame) -> float | None:
     rows = scored.select(F.lit("run").alias("run_id"), "score", (F.col("label") == 1).alias("positive"))
-    name = F.lit("areaunderrocdata") if setting is not None else F.lit(None).cast("string")
-    first_min = setting["first_min"] if setting is not None else None
-    min_gain = setting["min_gain_pct"] if setting is not None else 0.0
-    outcome = curves.areas_from_scores(rows).select(gate.decide(
-        F.col("area_under_roc"), F.lit(previous).cast("double"), F.lit(first_min).cast("double"),
-        F.lit(min_gain).cast("double"), name, F.lit(True)).alias("passed")).first()
-    return bool(outcome and outcome["passed"])
-
-
-def _run_document(runs: DataFrame, scored: DataFrame, branch) -> DataFrame:
-    """The history record of the new run: next run id, branch, size, parameters and test accuracy."""
-    next_id = int(runs.agg(F.max("run_id")).first()[0] or 0) + 1
+    area = curves.areas_from_scores(rows).select("area_under_roc").first()
+    return area[0] if area else None
+
+
+def _gate_accepts(area: float | None, earlier: DataFrame, settings: DataFrame) -> bool:
+    """The gate rule for a run's area; a branch without a metric name accepts every run."""
+    setting = gate.current_settings(settings).first()
+    name = setting["metric_name"] if setting else None
+    latest = earlier.orderBy(F.col("recorded_at").desc(), F.col("run_id").desc()).select("area_under_roc").first()
+    value, previous, first_min, min_gain = (F.lit(x).cast("double") for x in (
+        area, latest[0] if latest else None, setting["first_min"] if setting else None,
+        setting["min_gain_pct"] if setting else None))
+    passed = gate.decide(value, previous, first_min, min_gain, F.lit(name).cast("string"), F.lit(True))
+    return bool(settings.sparkSession.range(1).select(passed).first()[0])
+
+
+def _run_document(run_id: int, scored: DataFrame, area: float | None, branch) -> DataFrame:
+    """The history record of a run: id, branch, size, parameters and test metrics."""
     params = ";".join(f"{k}={v}" for k, v in PIPELINE_FOREST.items())
     doc = scored.agg(F.count(F.lit(1)).alias("dataset_rows"),
                      F.avg((F.col("label").cast("double") == F.col("prediction")).cast("double")).alias("accuracy"))
-    return doc.select(F.lit(next_id).cast("long").alias("run_id"), F.lit(branch[0]).alias("user_name"),
+    return doc.select(F.lit(run_id).cast("long").alias("run_id"), F.lit(branch[0]).alias("user_name"),
                       F.lit(branch[1]).alias("pipeline_id"), F.lit(branch[2]).alias("branch_id"),
                       F.current_timestamp().alias("recorded_at"),
                       F.lit("RandomForestClassification").alias("algorithm"),
                       F.lit("binomial").alias("task"), F.col("dataset_rows").cast("long"), F.lit(False).alias("tuned"),
-                      F.lit(params).alias("params"), "accuracy")
+                      F.lit(params).alias("params"), "accuracy", F.lit(area).cast("double").alias("area_under_roc"))
 
 
-def credit_csv_round_trip(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    """Write the credit table as header CSV and read it back with inferred types.
-
-    Without ``path`` the job writes into a folder of its own, twice: the
-    second write replaces the first output, as a rerun replaces its results.
-    """
-    credit = read_table(spark, root, "credit_accounts")
-    if path is None:
-        path = run_folder(spark, "credit-csv")
-        files.write_csv(credit.limit(1), path)
-    files.write_csv(credit, path)
+def credit_csv_round_trip(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the credit table as header CSV into a new output folder and read it back with inferred types."""
+    path = output_folder(spark, "credit-csv", out_dir)
+    files.write_csv(read_table(spark, root, "credit_accounts"), path)
     return files.read_inferred_csv(spark, path)
 
 

@@ -143,6 +143,11 @@ def bucket_class_counts(spark: SparkSession, root: str) -> DataFrame:
     return lift.bucket_class_counts(_scored(spark, root))
 
 
+def bucket_response_union(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted-class counts of the ten random tenths of each run, stacked in one table."""
+    return lift.tenth_class_counts(_scored(spark, root)).select("run_id", "bucket", "prediction", "n")
+
+
 def response_table(spark: SparkSession, root: str) -> DataFrame:
     """Response table per run and predicted class."""
     return lift.response_table(_scored(spark, root))

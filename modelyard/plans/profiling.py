@@ -6,6 +6,8 @@ constants state the results in plain SQL over views named after the tables.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,13 +103,15 @@ DEFAULT_RATE_QUERY = """
 SELECT education, COUNT(*) AS accounts,
        SUM(CASE WHEN default_payment_next_month = 1 THEN 1 ELSE 0 END) AS defaults,
        SUM(CASE WHEN default_payment_next_month = 1 THEN 1 ELSE 0 END) / COUNT(*) AS default_rate
-FROM (SELECT DISTINCT * FROM credit_accounts) AS accounts
+FROM (SELECT id, first(education) AS education, first(default_payment_next_month) AS default_payment_next_month
+      FROM credit_accounts GROUP BY id) AS accounts
 WHERE default_payment_next_month IS NOT NULL
 GROUP BY education"""
 
 
-def default_rate_sql(spark: SparkSession, root: str, view: str = "credit_accounts") -> DataFrame:
+def default_rate_sql(spark: SparkSession, root: str, view: str | None = None) -> DataFrame:
     """Default rate per education code, as SQL over a registered view of the table."""
+    view = view or f"credit_accounts_{uuid.uuid4().hex}"
     _credit(spark, root).createOrReplaceTempView(view)
     q = spark.sql(DEFAULT_RATE_QUERY.replace("credit_accounts", view))
     return q.select(F.col("education").cast("long"), F.col("accounts").cast("long"),

@@ -45,7 +45,7 @@ def run_history_append(spark: SparkSession, root: str, history_path: str | None
     """
     runs, settings = _inputs(spark, root)
     path = history_path or run_folder(spark, "run-history")
-    history.append_runs(spark, gate.accepted_runs(runs, settings).select(*history.HISTORY_COLUMNS), path)
+    history.append_runs(spark, gate.accepted_runs(runs, settings), path)
     return history.read_history(spark, path)
 
 

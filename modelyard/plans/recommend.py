@@ -91,9 +91,9 @@ def fit_factor_model(ratings: DataFrame, rank: int = DEFAULT_RANK, max_iter: int
     return FactorModel(model, users, items)
 
 
-def _long_form(recs: DataFrame, key_ix: str, other_ix: str) -> DataFrame:
-    exploded = recs.select(key_ix, F.posexplode("recommendations").alias("_pos", "_rec"))
-    return exploded.select(key_ix, F.col(f"_rec.{other_ix}").alias(other_ix),
+def _long_form(recs: DataFrame, key: str, other_ix: str) -> DataFrame:
+    exploded = recs.select(key, F.posexplode("recommendations").alias("_pos", "_rec"))
+    return exploded.select(key, F.col(f"_rec.{other_ix}").alias(other_ix),
                            (F.col("_pos") + 1).cast("int").alias("rank"),
                            F.col("_rec.rating").cast("double").alias("prediction"))
 
@@ -104,15 +104,15 @@ def recommend_items(model: FactorModel, n: int = 25, bounds=SCORE_BOUNDS) -> Dat
     Already-rated items may appear. ``score`` is the prediction clamped to
     ``bounds`` after ranking, so it never increases with rank.
     """
-    recs = _long_form(model.als.recommendForAllUsers(n), "user_ix", "item_ix")
-    out = recs.join(model.users, "user_ix").join(model.items, "item_ix")
+    out = _long_form(model.als.recommendForAllUsers(n).join(model.users, "user_ix"), "user_id", "item_ix").join(
+        model.items, "item_ix")
     return out.select("user_id", "item_id", "rank", clamp("prediction", *bounds).alias("score"))
 
 
 def recommend_users(model: FactorModel, n: int = 1000, bounds=SCORE_BOUNDS) -> DataFrame:
     """Top ``n`` users per item by predicted rating: item_id, user_id, rank, score."""
-    recs = _long_form(model.als.recommendForAllItems(n), "item_ix", "user_ix")
-    out = recs.join(model.items, "item_ix").join(model.users, "user_ix")
+    out = _long_form(model.als.recommendForAllItems(n).join(model.items, "item_ix"), "item_id", "user_ix").join(
+        model.users, "user_ix")
     return out.select("item_id", "user_id", "rank", clamp("prediction", *bounds).alias("score"))
 
 

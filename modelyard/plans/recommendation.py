@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from modelyard.functions import clamp, double_text, key_fraction
 from modelyard.operators import ranking, ratings
 from modelyard.plans import recommend
-from modelyard.session import read_table, run_folder, write_mode
+from modelyard.session import output_folder, read_table, run_folder, write_mode
 from modelyard.sources import files, history
 
 RECS_SCHEMA = {"user": T.StructType([T.StructField("user_id", T.LongType()), T.StructField("item_id", T.LongType()),
@@ -42,8 +42,14 @@ def _valid(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_raw_ratings(spark: SparkSession, path: str) -> DataFrame:
-    """Raw ratings from header CSV files, every field kept as text."""
-    return files.read_string_csv(spark, path, RAW_COLUMNS)
+    """Raw ratings from header CSV files, every field kept as text.
+
+    Columns are found by name, in any order and spelled like ``user_id`` or
+    ``UserId``; quoted fields may hold commas, quotes and line breaks.
+    """
+    rows = spark.read.csv(path, header=True, multiLine=True, escape='"')
+    found = {c.replace("_", "").lower(): F.col(c).cast("string") for c in rows.columns}
+    return rows.select(*[found.get(c.replace("_", ""), F.lit(None).cast("string")).alias(c) for c in RAW_COLUMNS])
 
 
 # ---------------------------------------------------------------- model-free queries
@@ -115,7 +121,7 @@ def render_lines(lists: DataFrame, key: str = "user_id", other: str = "item_id",
 
 def recommendation_lines(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Popularity lists rendered as one text line per user, written as CSV and count lines."""
-    out_dir = out_dir or run_folder(spark, "recommendation-lines")
+    out_dir = output_folder(spark, "recommendation-lines", out_dir)
     lines = render_lines(ratings.popularity_lists(_valid(spark, root)))
     files.write_csv(lines.select("user_id", "line"), f"{out_dir}/lines")
     files.write_lines(lines, f"{out_dir}/counts", ["user_id", "n"])
@@ -201,25 +207,31 @@ def recommendation_job(spark: SparkSession, raw: DataFrame, out_dir: str, by: st
 
 def user_top_items(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Each user's 25 best items from a model fitted on every valid rating."""
-    run = recommendation_job(spark, _raw(spark, root), out_dir or run_folder(spark, "user-top-items"), "user", 25)
+    run = recommendation_job(spark, _raw(spark, root), output_folder(spark, "user-top-items", out_dir), "user", 25)
+    return spark.read.csv(run.lists, header=True, schema=RECS_SCHEMA["user"])
+
+
+def user_top_items_from_csv(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Each user's 25 best items, from header CSV files of raw ratings to the written lists."""
+    run = recommendation_job(spark, read_raw_ratings(spark, path), output_folder(spark, "user-top-items", out_dir), "user", 25)
     return spark.read.csv(run.lists, header=True, schema=RECS_SCHEMA["user"])
 
 
 def item_top_users(spark: SparkSession, root: str, out_dir: str | None = None, n: int = 1000) -> DataFrame:
     """Each item's 1000 most likely users, keyed by item."""
-    run = recommendation_job(spark, _raw(spark, root), out_dir or run_folder(spark, "item-top-users"), "item", n)
+    run = recommendation_job(spark, _raw(spark, root), output_folder(spark, "item-top-users", out_dir), "item", n)
     return spark.read.csv(run.lists, header=True, schema=RECS_SCHEMA["item"])
 
 
 def user_top_items_metrics(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """In-sample quality of the per-user job."""
-    run = recommendation_job(spark, _raw(spark, root), out_dir or run_folder(spark, "user-top-items"), "user", 25)
+    run = recommendation_job(spark, _raw(spark, root), output_folder(spark, "user-top-items", out_dir), "user", 25)
     return spark.read.parquet(run.metrics)
 
 
 def item_top_users_metrics(spark: SparkSession, root: str, out_dir: str | None = None, n: int = 1000) -> DataFrame:
     """In-sample quality of the per-item job."""
-    run = recommendation_job(spark, _raw(spark, root), out_dir or run_folder(spark, "item-top-users"), "item", n)
+    run = recommendation_job(spark, _raw(spark, root), output_folder(spark, "item-top-users", out_dir), "item", n)
     return spark.read.parquet(run.metrics)
 
 
@@ -238,12 +250,10 @@ def user_top_items_holdout_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def model_save_reload(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Predictions of the fitted model and of its saved-and-reloaded copy, per valid pair."""
-    path = path or run_folder(spark, "factor-model")
+    path = output_folder(spark, "factor-model", path)
     valid = _valid(spark, root)
     model = recommend.fit_factor_model(valid)
     model.save(path)
-    # Saving again replaces the model just written (inside this run's own folder).
-    model.save(path)
     reloaded = recommend.FactorModel.load(spark, path)
     pairs = valid.select("user_id", "item_id").distinct()
     a = recommend.predict_ratings(model, pairs)
@@ -258,7 +268,7 @@ def recommendations_per_dataset(spark: SparkSession, root: str, out_dir: str | N
     Dataset names are a short list fetched once; each dataset is a filter of
     the same scan, gets its own model and writes under its own folder.
     """
-    out_dir = out_dir or run_folder(spark, "per-dataset")
+    out_dir = output_folder(spark, "per-dataset", out_dir)
     raw = _raw(spark, root)
     names = sorted(r["dataset"] for r in raw.select("dataset").distinct().collect() if r["dataset"] is not None)
     parts = []
@@ -312,7 +322,7 @@ def als_cross_validation(spark: SparkSession, root: str, model_path: str | None
     means = list(fitted.avgMetrics)
     best = min(range(len(points)), key=lambda i: (means[i], *points[i]))
     best_model = recommend.FactorModel(fitted.bestModel, users, items)
-    best_model.save(model_path or run_folder(spark, "cv-best-model"))
+    best_model.save(output_folder(spark, "cv-best-model", model_path))
     best_model.release()
     rows = [(r, it, reg, float(m), i == best) for i, ((r, it, reg), m) in enumerate(zip(points, means))]
     return spark.createDataFrame(rows, "rank int, max_iter int, reg_param double, mean_rmse double, best boolean")

@@ -12,8 +12,10 @@ tests and laptops work out of the box; on a cluster the setting is required.
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
@@ -73,6 +75,29 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return path
 
 
+def output_folder(spark: SparkSession, name: str, under: str | None = None) -> str:
+    """A new folder for one run's outputs, below ``under`` or else below the work root.
+
+    Jobs can so run again and again with the same ``under``: each run adds a
+    folder, names sort by time, and the last one holds the current output.
+    """
+    if under is None:
+        return run_folder(spark, name)
+    path = f"{under.rstrip('/')}/run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    _OWNED.add(path)
+    return path
+
+
+def read_if_written(spark: SparkSession, schema, path: str):
+    """The Parquet table at ``path``, or an empty one where nothing has been written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def owns(path: str) -> bool:
     """True when ``path`` lies inside a folder ``run_folder`` made in this process."""
     path = path.rstrip("/")

@@ -13,16 +13,18 @@ an error, and new ones are appended.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from modelyard.session import owns
+from modelyard.session import owns, read_if_written
 
 HISTORY_COLUMNS = ["run_id", "user_name", "pipeline_id", "branch_id", "recorded_at", "algorithm", "task",
                    "dataset_rows", "tuned", "params", "accuracy"]
 HISTORY_PARTITIONS = ["pipeline_id", "branch_id"]
 # Declared so that partition values (pipeline ids are digits as text) are not re-typed on read.
 HISTORY_SCHEMA = ("run_id long, user_name string, recorded_at timestamp, algorithm string, task string, "
-                  "dataset_rows long, tuned boolean, params string, accuracy double, "
+                  "dataset_rows long, tuned boolean, params string, accuracy double, area_under_roc double, "
                   "pipeline_id string, branch_id string")
 
 
@@ -31,20 +33,11 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(HISTORY_SCHEMA).parquet(path).select(*HISTORY_COLUMNS)
 
 
-def _existing_ids(spark: SparkSession, path: str):
-    try:
-        return spark.read.schema(HISTORY_SCHEMA).parquet(path).select("run_id")
-    except AnalysisException:
-        return None
-
-
 def append_runs(spark: SparkSession, runs: DataFrame, path: str) -> int:
     """Append runs whose id is not yet in the history; returns how many were new."""
-    fresh = runs.dropDuplicates(["run_id"])
-    existing = _existing_ids(spark, path)
-    if existing is not None:
-        fresh = fresh.join(existing, "run_id", "left_anti")
-    fresh = fresh.select(*HISTORY_COLUMNS).persist()
+    existing = read_if_written(spark, HISTORY_SCHEMA, path).select("run_id")
+    fresh = runs.dropDuplicates(["run_id"]).join(existing, "run_id", "left_anti")
+    fresh = fresh.select(*HISTORY_COLUMNS, "area_under_roc").persist()
     try:
         n = fresh.count()
         if n:
@@ -58,7 +51,6 @@ def write_snapshot(df: DataFrame, root: str, run_key: str, stage: str,
                    partition_cols=("run_key", "stage", "dataset")) -> None:
     """Save ``df`` under ``root`` as the (run_key, stage) snapshot, partitioned by run,
     stage and dataset; under a root of this run, only the partitions written are replaced."""
-    from pyspark.sql import functions as F
     tagged = df.withColumn("run_key", F.lit(run_key)).withColumn("stage", F.lit(stage))
     if owns(root):
         (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -73,11 +65,14 @@ def write_snapshot(df: DataFrame, root: str, run_key: str, stage: str,
     tagged.write.mode("append").partitionBy(*partition_cols).parquet(root)
 
 
-def read_snapshot(spark: SparkSession, root: str, run_key: str, stage: str) -> DataFrame:
-    """Rows of one run and stage; the partition filter prunes every other folder.
+def _folder_name(value: str) -> str:
+    """A partition value as Spark writes it in a folder's name."""
+    return "".join(f"%{ord(c):02X}" if c < " " or c in "\"#%'*/:=?\\\x7f{[]^" else c for c in value)
+
 
-    Stages may differ in columns, so file schemas are merged.
-    """
-    from pyspark.sql import functions as F
-    rows = spark.read.option("mergeSchema", "true").parquet(root)
-    return rows.where((F.col("run_key") == run_key) & (F.col("stage") == stage))
+def read_snapshot(spark: SparkSession, root: str, run_key: str, stage: str) -> DataFrame:
+    """Rows of one run and stage, read from their own folder, with all partition values as text."""
+    path = f"{root.rstrip('/')}/run_key={_folder_name(run_key)}/stage={_folder_name(stage)}"
+    found = spark.read.parquet(path).schema
+    as_text = T.StructType([T.StructField("dataset", T.StringType()) if f.name == "dataset" else f for f in found])
+    return spark.read.schema(as_text).parquet(path).withColumns({"run_key": F.lit(run_key), "stage": F.lit(stage)})

@@ -1,29 +1,26 @@
 """Located posts from a stream of social posts, and their density per grid cell.
 
-The posts arrive in ``received_at`` order; a redelivered post repeats with
-identical values. The streaming job reads the posts with a declared schema
-(no inference), keeps those with a location whose latitude and longitude are
-present, drops redeliveries with a watermark on the arrival time (so the
-de-duplication state stays bounded), and appends to a Parquet table. The file
-sink and the checkpoint make the output exactly-once: a restart after a stop
-neither loses nor repeats posts.
-
-The heat map counts posts per one-degree cell with a streaming aggregation:
-the running totals live in the checkpointed state store, so they survive
-restarts. Every micro-batch writes the complete table of totals into a new
-folder named by its batch id and a fresh attempt token; nothing is replaced,
-and readers take one attempt of the latest batch.
+The streaming job reads the posts with a declared schema, keeps those that
+carry a latitude and a longitude, and appends each post once to a Parquet
+table, however late it arrives. A redelivered post repeats with identical
+values, so it can only lie in the table's folder of its own arrival day: a
+micro-batch is compared with the folders of its days and with nothing else.
+
+Every micro-batch can be repeated. Posts that an interrupted attempt has
+written are found in the table and not added again, and the batch's counts per
+cell are then taken from the table. A repeated count is a new attempt beside
+the old one, and readers take the latest. Nothing is replaced.
 """
 
 from __future__ import annotations
 
-import uuid
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from modelyard.session import run_folder, table_path
+from modelyard.session import read_if_written, run_folder, table_path
 
 POST_SCHEMA = T.StructType([
     T.StructField("post_id", T.LongType()),
@@ -33,35 +30,26 @@ POST_SCHEMA = T.StructType([
     T.StructField("post_text", T.StringType()),
     T.StructField("loc", T.StructType([T.StructField("lat", T.DoubleType()), T.StructField("lon", T.DoubleType())])),
 ])
-REDELIVERY_DELAY = "1 hour"
+LOCATED_SCHEMA = ("post_id long, ts timestamp, user_name string, post_text string, loc struct<lat:double,lon:double>, "
+                  "received_on date, batch long")
+COUNTS_SCHEMA = "cell_lat long, cell_lon long, n long, batch long, attempt string"
+POST_COLUMNS = ["post_id", "ts", "user_name", "post_text", "loc"]
 
 
-def read_post_stream(spark: SparkSession, folder: str, file_glob: str = "geo_posts.parquet",
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Posts in a folder of Parquet files as a stream, with the declared schema."""
-    reader = spark.readStream.schema(POST_SCHEMA).option("pathGlobFilter", file_glob)
+def read_post_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The posts at ``path`` as a stream: one Parquet file, or a folder of them to which more may come."""
+    reader = spark.readStream.schema(POST_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
-
-
-def _has_location() -> F.Column:
-    return F.col("loc").isNotNull() & F.col("loc.lat").isNotNull() & F.col("loc.lon").isNotNull()
-
-
-def _shape(df: DataFrame) -> DataFrame:
-    return df.select("post_id", F.col("posted_at").alias("ts"), "user_name", "post_text",
-                     F.struct(F.col("loc.lat").alias("lat"), F.col("loc.lon").alias("lon")).alias("loc"))
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")  # a stream takes a single file only as a pattern
 
 
 def located(posts: DataFrame) -> DataFrame:
-    """Posts with a location, each post once; works on a stream or a table."""
-    kept = posts.where(_has_location())
-    if posts.isStreaming:
-        kept = kept.withWatermark("received_at", REDELIVERY_DELAY).dropDuplicates(["post_id", "received_at"])
-    else:
-        kept = kept.dropDuplicates(["post_id"])
-    return _shape(kept)
+    """Posts with a location, each post once."""
+    kept = posts.where(F.col("loc.lat").isNotNull() & F.col("loc.lon").isNotNull()).dropDuplicates(["post_id"])
+    return kept.select("post_id", F.col("posted_at").alias("ts"), "user_name", "post_text",
+                       F.struct(F.col("loc.lat").alias("lat"), F.col("loc.lon").alias("lon")).alias("loc"),
+                       F.to_date("received_at").alias("received_on"))
 
 
 def cell_counts(located_posts: DataFrame, cell_degrees: float = 1.0) -> DataFrame:
@@ -74,63 +62,61 @@ def cell_counts(located_posts: DataFrame, cell_degrees: float = 1.0) -> DataFram
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def run_located_posts(spark: SparkSession, folder: str, output: str, checkpoint: str,
-                      file_glob: str = "geo_posts.parquet") -> None:
-    """Process every post available now into the output table, resuming from the checkpoint."""
-    q = (located(read_post_stream(spark, folder, file_glob)).writeStream.format("parquet")
-         .option("path", output).option("checkpointLocation", checkpoint).outputMode("append")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-
-
-def run_density_grid(spark: SparkSession, folder: str, totals: str, checkpoint: str,
-                     file_glob: str = "geo_posts.parquet", cell_degrees: float = 1.0) -> None:
-    """Keep per-cell totals of located posts in stream state; write them out after every micro-batch."""
+def run_located_posts(spark: SparkSession, path: str, output: str, checkpoint: str, counts: str | None = None,
+                      cell_degrees: float = 1.0, max_files_per_trigger: int | None = None) -> None:
+    """Process every post available now, resuming from the checkpoint.
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("errorifexists").parquet(f"{totals}/batch={batch_id}/attempt=a{uuid.uuid4().hex}")
+    New posts go to the table ``output``; their counts per cell go to
+    ``counts``, if given.
+    """
+    def add(posts: DataFrame, batch: int) -> None:
+        posts = located(posts).persist()
+        try:
+            days = [r[0] for r in posts.select("received_on").distinct().collect()]  # as many as a batch spans
+            known = read_if_written(spark, LOCATED_SCHEMA, output).where(F.col("received_on").isin(days)).select("post_id")
+            new = posts.join(known, "post_id", "left_anti").withColumn("batch", F.lit(batch).cast("long"))
+            new.write.mode("append").partitionBy("received_on", "batch").parquet(output)
+        finally:
+            posts.unpersist()
+        if counts:
+            added = read_if_written(spark, LOCATED_SCHEMA, output).where(F.col("batch") == batch)
+            cell_counts(added, cell_degrees).write.parquet(f"{counts}/batch={batch}/attempt=a{time.time_ns():020d}")
 
-    counts = cell_counts(located(read_post_stream(spark, folder, file_glob)), cell_degrees)
-    q = (counts.writeStream.outputMode("complete").foreachBatch(write_batch)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
+    stream = read_post_stream(spark, path, max_files_per_trigger)
+    (stream.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+     .awaitTermination())
 
 
-TOTALS_SCHEMA = "cell_lat long, cell_lon long, n long, batch long, attempt string"
+def written_posts(spark: SparkSession, output: str) -> DataFrame:
+    """The located posts that the stream has written so far."""
+    return read_if_written(spark, LOCATED_SCHEMA, output).select(*POST_COLUMNS)
 
 
-def density_totals(spark: SparkSession, totals: str) -> DataFrame:
-    """The totals per cell written by the latest micro-batch (no rows before the first batch)."""
-    from pyspark.errors import AnalysisException
-    try:
-        written = spark.read.schema(TOTALS_SCHEMA).parquet(totals)
-        latest = written.agg(F.max("batch")).first()[0]
-    except AnalysisException:
-        latest = None
-    if latest is None:
-        return spark.createDataFrame([], "cell_lat long, cell_lon long, n long")
-    one = written.where(F.col("batch") == latest).agg(F.min("attempt")).first()[0]
-    chosen = written.where((F.col("batch") == latest) & (F.col("attempt") == one))
-    return chosen.select("cell_lat", "cell_lon", F.col("n").cast("long").alias("n"))
+def density_totals(spark: SparkSession, counts: str) -> DataFrame:
+    """Posts per cell over all micro-batches so far."""
+    written = read_if_written(spark, COUNTS_SCHEMA, counts)
+    latest = written.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+    return (written.join(latest, ["batch", "attempt"], "left_semi").groupBy("cell_lat", "cell_lon")
+            .agg(F.sum("n").alias("n")))
 
 
 def located_posts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Located posts of the table, produced by the streaming job and read from its output."""
     work = work or run_folder(spark, "located-posts")
-    run_located_posts(spark, root, f"{work}/output", f"{work}/checkpoint")
-    return spark.read.schema(_shape(spark.createDataFrame([], POST_SCHEMA)).schema).parquet(f"{work}/output")
+    run_located_posts(spark, table_path(root, "geo_posts"), f"{work}/output", f"{work}/checkpoint")
+    return written_posts(spark, f"{work}/output")
 
 
 def post_density_grid(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """Posts per one-degree cell, from the totals the streaming job wrote last."""
+    """Posts per one-degree cell, from the counts that the streaming job wrote."""
     work = work or run_folder(spark, "post-density")
-    run_density_grid(spark, root, f"{work}/totals", f"{work}/checkpoint")
-    return density_totals(spark, f"{work}/totals")
+    run_located_posts(spark, table_path(root, "geo_posts"), f"{work}/output", f"{work}/checkpoint", f"{work}/counts")
+    return density_totals(spark, f"{work}/counts")
 
 
 def located_posts_batch(spark: SparkSession, root: str) -> DataFrame:
     """The same filter run on the table in batch, for comparison with the stream."""
-    return located(spark.read.schema(POST_SCHEMA).parquet(table_path(root, "geo_posts")))
+    return located(spark.read.schema(POST_SCHEMA).parquet(table_path(root, "geo_posts"))).select(*POST_COLUMNS)
 
 
 _SQL_LOCATED = """

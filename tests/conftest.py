@@ -20,7 +20,7 @@ sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 def spark():
     from modelyard.session import build_session
     s = build_session(master="local[4]", app_name="modelyard-tests", shuffle_partitions=8,
-                      conf={"modelyard.ordered.rowsPerRange": "300", "spark.ui.showConsoleProgress": "false",
+                      conf={"spark.ui.showConsoleProgress": "false",
                             "spark.driver.memory": "6g"})
     s.sparkContext.setLogLevel("ERROR")
     if not s.sparkContext.getCheckpointDir():

@@ -7,8 +7,10 @@ import tempfile
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
+from modelyard.sources import history, libsvm
 from modelyard.operators import ratings as R
 from modelyard.plans import classification, recommend, recommendation
 
@@ -88,6 +90,7 @@ def test_user_job_lists_and_outputs(spark, sf0001):
     assert per_user.count() == valid.select("user_id").distinct().count()
     assert per_user.where((F.col("n") != min(25, n_items)) | (F.col("d") != F.col("n")) |
                           (F.col("m") != F.col("n"))).count() == 0
+    out = os.path.join(out, *os.listdir(out))
     metrics = spark.read.parquet(os.path.join(out, "metrics"))
     assert {r["metric"] for r in metrics.collect()} == {"precision", "ndcg", "map", "rmse", "r2"}
     assert spark.read.parquet(os.path.join(out, "quarantine")).count() > 0
@@ -124,26 +127,50 @@ def test_keyed_split_is_stable_under_repartitioning(spark, sf001):
     assert 0.6 < share < 0.8
 
 
-def test_credit_job_from_csv_gates_and_records(spark, sf001):
-    work = tempfile.mkdtemp(prefix="modelyard-test-")
-    csv = os.path.join(work, "credit-csv")
-    classification.credit_csv_round_trip(spark, sf001, csv)
+def test_credit_job_from_csv_gates_and_records(spark, sf001, tmp_path):
+    """Accepted without a metric name, on retry, and twice; rejected by an unreachable minimum."""
+    csv, branch = str(tmp_path / "csv"), ("ann", "007", "b1")
+    spark.read.parquet(os.path.join(sf001, "credit_accounts.parquet")).write.csv(csv, header=True)
     credit = classification.read_credit_csv(spark, csv)
     runs = spark.read.parquet(os.path.join(sf001, "run_metrics.parquet"))
-    settings = spark.read.parquet(os.path.join(sf001, "gate_settings.parquet"))
-    out = classification.credit_forest_job(spark, credit, runs, settings, os.path.join(work, "job"))
-    rows = out.collect()
-    assert rows and all(0.0 <= r["score"] <= 1.0 and r["prediction"] in (0.0, 1.0) for r in rows)
-    snaps = spark.read.option("mergeSchema", "true").parquet(os.path.join(work, "job", "snapshots"))
-    assert {r["stage"] for r in snaps.select("stage").distinct().collect()} == {"features", "scored"}
-    accepted = os.path.exists(os.path.join(work, "job", "model"))
-    assert accepted == os.path.exists(os.path.join(work, "job", "history"))
-    # No setting at all for a branch means no metric is configured: the run is accepted.
-    out2 = os.path.join(work, "job2")
-    classification.credit_forest_job(spark, credit, runs, settings, out2, branch=("nobody", "0", "b9"))
-    assert os.path.exists(os.path.join(out2, "model"))
-    hist = spark.read.parquet(os.path.join(out2, "history"))
-    assert hist.count() == 1 and hist.first()["task"] == "binomial"
+    last = runs.agg(F.max("run_id")).first()[0]
+
+    def run(metric, first_min, out="job", run_id=None):
+        settings = spark.createDataFrame([(*branch, metric, first_min, -100.0, None)], "user_name string, pipeline_id string, "
+                                         "branch_id string, metric_name string, first_min double, min_gain_pct double, "
+                                         "updated_at timestamp").withColumn("updated_at", F.current_timestamp())
+        rows = classification.credit_forest_job(spark, credit, runs, settings, str(tmp_path / out), branch, run_id).collect()
+        assert rows and all(0.0 <= r["score"] <= 1.0 and r["prediction"] in (0.0, 1.0) for r in rows)
+        past = tmp_path / out / "history"
+        return sorted(r.run_id for r in spark.read.parquet(str(past)).collect()) if past.exists() else []
+
+    assert run("AreaUnderROCData", 2.0, "strict") == []
+    assert not list((tmp_path / "strict").glob("*/model"))
+    assert run(None, 2.0) == [last + 1]
+    assert run(None, 2.0, run_id=last + 1) == [last + 1]
+    assert run("AreaUnderROCData", 2.0) == [last + 1, last + 2]  # no first run any more: compared with the one before
+    record = spark.read.schema(history.HISTORY_SCHEMA).parquet(str(tmp_path / "job" / "history")).first()
+    assert record.pipeline_id == "007" and 0 < record.area_under_roc <= 1
+
+
+def test_logistic_fit_on_a_million_features(spark):
+    rows = [(i, float(i % 2), 1_000_000, [i % 2, 999_999], [1.0, 0.5]) for i in range(40)]
+    data = libsvm.to_vectors(spark.createDataFrame(rows, "point_id long, label double, size int, indices array<int>, "
+                                                         "values array<double>"))
+    model = LogisticRegression(maxIter=3).fit(data)
+    assert model.numFeatures == 1_000_000
+    assert model.transform(data).where("prediction <> label").count() == 0
+
+
+def test_forest_reports_follow_from_held_out_rows(spark, sf001):
+    scores = classification.credit_forest_scores(spark, sf001).collect()
+    n = lambda label, predicted: sum(r.label == label and r.prediction == predicted for r in scores)
+    assert [tuple(r) for r in classification.forest_confusion_report(spark, sf001).orderBy("rowid").collect()] == [
+        (1, "label,1,0"), (2, f"1,{n(1, 1)},{n(1, 0)}"), (3, f"0,{n(0, 1)},{n(0, 0)}")]
+    report = classification.svm_forest_report(spark, sf001).first()
+    error = classification.svm_forest_test_error(spark, sf001).first()
+    assert report.rows == error.test_rows and abs(report.accuracy + error.test_error - 1) < 1e-9
+    assert abs(report.micro_f - report.accuracy) < 1e-9
 
 
 def test_als_cross_validation_reports_every_point_and_one_best(spark, sf0001):

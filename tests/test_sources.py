@@ -30,14 +30,17 @@ def test_credit_csv_round_trip_keeps_rows_and_types(spark, sf001):
     assert original.count() == back.count()
 
 
-def test_writers_never_replace_a_folder_they_did_not_make(spark, sf001):
+def test_outputs_stand_beside_what_a_folder_holds(spark, sf001):
     path = os.path.join(fresh_dir(), "credit")
     os.makedirs(path)
     with open(os.path.join(path, "keep.csv"), "w") as fh:
         fh.write("a,b\n1,2\n")
+    accounts = spark.read.parquet(os.path.join(sf001, "credit_accounts.parquet"))
     with pytest.raises(AnalysisException):
-        classification.credit_csv_round_trip(spark, sf001, path)
-    assert os.path.exists(os.path.join(path, "keep.csv"))
+        files.write_csv(accounts, path)
+    first, second = (classification.credit_csv_round_trip(spark, sf001, path) for _ in range(2))
+    assert first.count() == second.count() == accounts.count()
+    assert len(os.listdir(path)) == 3 and os.path.exists(os.path.join(path, "keep.csv"))
 
 
 def test_libsvm_lines_with_odd_rows(spark):
@@ -102,6 +105,15 @@ def test_snapshots_under_a_foreign_root_only_add(spark):
     assert history.read_snapshot(spark, root, "run-a", "s").count() == 1
 
 
+def test_snapshot_keys_stay_text(spark):
+    root = run_folder(spark, "snap")
+    rows = spark.createDataFrame([("01", 1)], "dataset string, x int")
+    for key in ("007", "2027-01-09", "a:b=c/d%"):
+        history.write_snapshot(rows, root, key, "s")
+        assert [(r.run_key, r.stage, r.dataset, r.x) for r in history.read_snapshot(spark, root, key, "s").collect()] == [
+            (key, "s", "01", 1)]
+
+
 def test_history_append_is_idempotent(spark, sf001):
     from modelyard.plans import promotion
     path = os.path.join(fresh_dir(), "history")

@@ -1,98 +1,52 @@
-"""The streaming jobs equal their batch form and survive a restart."""
+"""The streaming jobs equal their batch form, whatever the order of delivery."""
 
 from __future__ import annotations
 
-import os
-import shutil
-import tempfile
-
+import pytest
 from pyspark.sql import functions as F
 
 from modelyard.streaming import geo
 
 
-def test_stream_equals_batch(spark, sf001):
-    work = tempfile.mkdtemp(prefix="modelyard-test-")
-    streamed = geo.located_posts(spark, sf001, work)
-    batch = geo.located_posts_batch(spark, sf001)
-    assert streamed.count() == batch.count() == batch.select("post_id").distinct().count()
-    assert streamed.exceptAll(batch).count() == 0
+def same(got, want):
+    return got.count() == want.count() and got.exceptAll(want).count() == 0
 
 
-def test_restart_neither_loses_nor_repeats(spark, sf001):
-    work = tempfile.mkdtemp(prefix="modelyard-test-")
-    src = os.path.join(work, "src")
-    os.makedirs(src)
-    posts = spark.read.parquet(os.path.join(sf001, "geo_posts.parquet"))
-    # The stream resumes in arrival order: the second delivery holds the later arrivals.
-    cut = posts.selectExpr("percentile_disc(0.5) WITHIN GROUP (ORDER BY unix_micros(received_at))").first()[0]
-    arrival = F.unix_micros("received_at")
-    first, second = posts.where(arrival <= cut), posts.where(arrival > cut)
-    first.write.parquet(os.path.join(src, "part-a"))
-    out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
-    glob = "*.parquet"
-    geo.run_located_posts(spark, os.path.join(src, "part-a"), out, ckpt, glob)
-    n1 = spark.read.parquet(out).count()
-    second.write.parquet(os.path.join(src, "part-b"))
-    for name in os.listdir(os.path.join(src, "part-b")):
-        if name.endswith(".parquet"):
-            shutil.copy(os.path.join(src, "part-b", name), os.path.join(src, "part-a", "b-" + name))
-    geo.run_located_posts(spark, os.path.join(src, "part-a"), out, ckpt, glob)
-    geo.run_located_posts(spark, os.path.join(src, "part-a"), out, ckpt, glob)
-    result = spark.read.parquet(out)
-    batch = geo.located(posts)
-    assert n1 < result.count() == batch.count()
-    assert result.groupBy("post_id").count().where("count > 1").count() == 0
+def test_stream_equals_batch(spark, sf001, tmp_path):
+    batch = geo.located_posts_batch(spark, sf001)
+    assert same(geo.located_posts(spark, sf001, str(tmp_path / "a")), batch)
+    grid = geo.post_density_grid(spark, sf001, str(tmp_path / "b"))
+    assert same(grid, geo.cell_counts(batch))
 
 
-def test_density_grid_equals_batch_counts(spark, sf001):
-    work = tempfile.mkdtemp(prefix="modelyard-test-")
-    grid = geo.post_density_grid(spark, sf001, work)
-    batch = geo.cell_counts(geo.located_posts_batch(spark, sf001))
-    assert grid.exceptAll(batch.select("cell_lat", "cell_lon", F.col("n").cast("long"))).count() == 0
-    assert grid.count() == batch.count()
-    in_range = geo.located_posts_batch(spark, sf001).where(
-        "loc.lat between -90 and 90 and loc.lon between -180 and 180").count()
-    assert grid.agg(F.sum("n")).first()[0] == in_range
+@pytest.mark.parametrize("later_first", [False, True])
+def test_late_and_repeated_posts_across_restarts(spark, sf001, tmp_path, later_first):
+    """A folder gets the two halves by arrival, in either order, then all posts again."""
+    posts = spark.read.parquet(f"{sf001}/geo_posts.parquet")
+    cut = posts.selectExpr("percentile_disc(0.5) WITHIN GROUP (ORDER BY unix_micros(received_at))").first()[0]
+    early = F.unix_micros("received_at") <= cut
+    source, out, counts, checkpoint = (str(tmp_path / x) for x in ("posts.parquet", "out", "counts", "checkpoint"))
+    sizes = []
+    for part in (~early if later_first else early, early if later_first else ~early, F.lit(True)):
+        posts.where(part).repartition(2).write.mode("append").parquet(source)
+        geo.run_located_posts(spark, source, out, checkpoint, counts, max_files_per_trigger=1)
+        sizes.append(geo.written_posts(spark, out).count())
+    batch = geo.located_posts_batch(spark, sf001)
+    assert 0 < sizes[0] < sizes[1] == sizes[2]
+    assert same(geo.written_posts(spark, out), batch)
+    assert same(geo.density_totals(spark, counts), geo.cell_counts(batch))
 
 
-def test_density_totals_survive_a_restart(spark, sf001):
-    work = tempfile.mkdtemp(prefix="modelyard-test-")
-    src = os.path.join(work, "src")
-    posts = spark.read.parquet(os.path.join(sf001, "geo_posts.parquet"))
-    # The stream resumes in arrival order: the second delivery holds the later arrivals.
-    cut = posts.selectExpr("percentile_disc(0.5) WITHIN GROUP (ORDER BY unix_micros(received_at))").first()[0]
-    arrival = F.unix_micros("received_at")
-    posts.where(arrival <= cut).write.parquet(os.path.join(src, "a"))
-    totals, ckpt = os.path.join(work, "totals"), os.path.join(work, "ckpt")
-    geo.run_density_grid(spark, os.path.join(src, "a"), totals, ckpt, "*.parquet")
-    posts.where(arrival > cut).write.parquet(os.path.join(src, "b"))
-    for name in os.listdir(os.path.join(src, "b")):
-        if name.endswith(".parquet"):
-            shutil.copy(os.path.join(src, "b", name), os.path.join(src, "a", "b-" + name))
-    geo.run_density_grid(spark, os.path.join(src, "a"), totals, ckpt, "*.parquet")
-    got = geo.density_totals(spark, totals)
-    batch = geo.cell_counts(geo.located_posts_batch(spark, sf001)).select(
-        "cell_lat", "cell_lon", F.col("n").cast("long"))
-    assert got.count() == batch.count() and got.exceptAll(batch).count() == 0
+def test_a_repeated_batch_adds_nothing(spark, sf001, tmp_path):
+    """Losing the checkpoint makes the stream repeat its batches under the same numbers."""
+    source, out, counts = f"{sf001}/geo_posts.parquet", str(tmp_path / "out"), str(tmp_path / "counts")
+    for attempt in "ab":
+        geo.run_located_posts(spark, source, out, str(tmp_path / attempt), counts)
+    batch = geo.located_posts_batch(spark, sf001)
+    assert same(geo.written_posts(spark, out), batch)
+    assert same(geo.density_totals(spark, counts), geo.cell_counts(batch))
 
 
-def test_redeliveries_in_later_batches_are_not_repeated(spark, sf001):
-    work = tempfile.mkdtemp(prefix="modelyard-test-")
-    src = os.path.join(work, "src")
-    posts = spark.read.parquet(os.path.join(sf001, "geo_posts.parquet"))
-    posts.coalesce(1).write.parquet(os.path.join(src, "p1"))
-    # A second delivery that repeats some posts exactly, as a redelivering source would.
-    posts.where("post_id % 3 = 0").coalesce(1).write.parquet(os.path.join(src, "p2"))
-    for sub in ("p1", "p2"):
-        for name in os.listdir(os.path.join(src, sub)):
-            if name.endswith(".parquet"):
-                shutil.copy(os.path.join(src, sub, name), os.path.join(src, f"{sub}-{name}"))
-    out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
-    stream = geo.read_post_stream(spark, src, "*.parquet", max_files_per_trigger=1)
-    q = (geo.located(stream).writeStream.format("parquet").option("path", out)
-         .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
-    q.awaitTermination()
-    result = spark.read.parquet(out)
-    assert result.groupBy("post_id").count().where("count > 1").count() == 0
-    assert result.count() == geo.located_posts_batch(spark, sf001).count()
+def test_nothing_written_yet(spark, tmp_path):
+    assert geo.written_posts(spark, str(tmp_path / "no")).count() == 0
+    assert geo.density_totals(spark, str(tmp_path / "no")).count() == 0
