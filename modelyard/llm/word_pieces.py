@@ -13,9 +13,11 @@ first time are checked against the sentencepiece library.
 from __future__ import annotations
 
 import hashlib
-import heapq
 import os
 import re
+from heapq import heapify, heappop, heappush
+from math import inf
+from operator import add
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +27,8 @@ from modelyard.session import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
+#: Stands where a word ends; no piece holds two zero characters.
+BEYOND = "\0\0"
 #: A word with the spaces before it.
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Words whose pieces a worker remembers, and how long they may be.
@@ -38,50 +42,74 @@ class Vocabulary:
     def __init__(self, path: str):
         from sentencepiece import SentencePieceProcessor
         self.library = library = SentencePieceProcessor(model_file=path)
-        self.pieces, self.scores, self.bytes = {}, {}, {}
+        self.pieces, self.ranks, self.bytes = {}, {}, {}
         for i in range(library.get_piece_size()):
             piece = library.id_to_piece(i)
             if library.is_byte(i):
                 self.bytes[int(piece[3:5], 16)] = i
             elif not (library.is_control(i) or library.is_unknown(i) or library.is_unused(i)):
                 self.pieces[piece] = i
-                self.scores[piece] = library.get_score(i)
+                self.ranks[piece] = -library.get_score(i)
         self.end = library.eos_id()
         self.names = {i: piece for piece, i in self.pieces.items()}
-        self.byte_values = {i: value for value, i in self.bytes.items()}
+        self.byte_values = {i: bytes([value]) for value, i in self.bytes.items()}
+        #: Neighbours that some piece has side by side; nothing merges between others.
+        self.neighbours = {piece[i:i + 2] for piece in self.pieces for i in range(len(piece) - 1)}
         if any(SPACE in piece.lstrip(SPACE) for piece in self.pieces):
             raise ValueError("pieces run over the start of a word")
 
     def encode_word(self, word: str) -> list[int]:
-        """Merge the best-scored adjacent pair until none forms a piece."""
-        symbols, scores = list(word), self.scores
-        after, before = list(range(1, len(word) + 1)), list(range(-1, len(word) - 1))
-        agenda = [(-scores[pair], i, pair) for i in range(len(word) - 1) if (pair := word[i:i + 2]) in scores]
-        heapq.heapify(agenda)
+        """The ids of the symbols that are left once no adjacent pair forms a piece."""
+        symbols = self.merge(word) if len(word) <= CACHED_LENGTH else self.merge_long(word)
+        try:
+            return [self.pieces[symbol] for symbol in symbols]
+        except KeyError:
+            return [i for symbol in symbols for i in (
+                [self.pieces[symbol]] if symbol in self.pieces else [self.bytes[b] for b in symbol.encode()])]
+
+    def merge(self, word: str) -> list[str]:
+        """Merge the best-scored pair again and again; the agenda lists the pairs' ranks in their order in the word."""
+        rank_of, symbols = self.ranks.get, list(word)
+        agenda = [rank_of(pair, inf) for pair in map(add, word, word[1:])]
+        while agenda and (best := min(agenda)) < inf:
+            at = agenda.index(best)
+            symbols[at] = merged = symbols[at] + symbols.pop(at + 1)
+            del agenda[at]
+            if at < len(agenda):
+                agenda[at] = rank_of(merged + symbols[at + 1], inf)
+            if at:
+                agenda[at - 1] = rank_of(symbols[at - 1] + merged, inf)
+        return symbols
+
+    def merge_long(self, word: str) -> list[str]:
+        """The same with a heap as agenda, whose cost does not grow with the square of the word's length."""
+        rank_of, size = self.ranks.get, len(word)
+        symbols = [*word, BEYOND]  # also the last symbol's successor and, at -1, the first one's predecessor
+        after, before = list(range(1, size + 2)), list(range(-1, size))
+        agenda = [(rank, i, pair) for i, pair in enumerate(map(add, word, word[1:])) if (rank := rank_of(pair)) is not None]
+        heapify(agenda)
         while agenda:
-            _, left, pair = heapq.heappop(agenda)
+            _, left, pair = heappop(agenda)
             right = after[left]
             # A symbol that has merged since then makes the pair outdated.
-            if right >= len(symbols) or not symbols[left] or symbols[left] + symbols[right] != pair:
+            if not symbols[left] or symbols[left] + symbols[right] != pair:
                 continue
             symbols[left], symbols[right] = pair, ""
             after[left] = next_ = after[right]
-            if next_ < len(symbols):
-                before[next_] = left
-                if (new := pair + symbols[next_]) in scores:
-                    heapq.heappush(agenda, (-scores[new], left, new))
-            if (last := before[left]) >= 0 and (new := symbols[last] + pair) in scores:
-                heapq.heappush(agenda, (-scores[new], last, new))
-        ids: list[int] = []
-        for symbol in filter(None, symbols):
-            known = self.pieces.get(symbol)
-            ids += [known] if known is not None else [self.bytes[b] for b in symbol.encode()]
-        return ids
+            before[next_] = left
+            if (rank := rank_of(new := pair + symbols[next_])) is not None:
+                heappush(agenda, (rank, left, new))
+            if (rank := rank_of(new := symbols[last := before[left]] + pair)) is not None:
+                heappush(agenda, (rank, last, new))
+        return [symbol for symbol in symbols[:-1] if symbol]
 
     def decode_word(self, ids: list[int]) -> str:
         """The text of a word's ids, its leading space included."""
-        raw = b"".join(bytes([self.byte_values[i]]) if i in self.byte_values else self.names[i].encode() for i in ids)
-        return raw.decode("utf-8", "replace").replace(SPACE, " ")
+        try:
+            text = "".join([self.names[i] for i in ids])
+        except KeyError:
+            text = b"".join(self.byte_values.get(i) or self.names[i].encode() for i in ids).decode("utf-8", "replace")
+        return text.replace(SPACE, " ")
 
 
 class WordPieces(dict):
@@ -93,9 +121,14 @@ class WordPieces(dict):
         self.new: list[tuple[str, list[int]]] = []
 
     def __missing__(self, word: str) -> tuple[int, str, str]:
-        ids = self.vocabulary.encode_word(word)
-        self.new.append((word, ids))
-        found = len(ids), " ".join(map(str, ids)), self.vocabulary.decode_word(ids)
+        if 1 < len(word) <= CACHED_LENGTH and word[-2:] not in self.vocabulary.neighbours:
+            # Most often a comma or full stop: the word before it is known, or will be met again.
+            (count, ids, text), (last_count, last_ids, last_text) = self[word[:-1]], self[word[-1]]
+            found = count + last_count, f"{ids} {last_ids}", text + last_text
+        else:
+            new = self.vocabulary.encode_word(word)
+            self.new.append((word, new))
+            found = len(new), " ".join(map(str, new)), self.vocabulary.decode_word(new)
         if len(word) <= CACHED_LENGTH:
             if len(self) >= CACHED_WORDS:
                 self.clear()

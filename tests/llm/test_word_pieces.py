@@ -38,3 +38,10 @@ def test_odd_texts(spark, library):
         ids = library.encode(texts[r.doc_id] or "", add_eos=True)
         assert (r.n_tokens, r.ids, r.decoded) == (len(ids), " ".join(map(str, ids)), library.decode(ids)), texts[r.doc_id]
     assert word_pieces.encode(df.limit(0), PATH).count() == 0
+
+
+def test_both_agendas_agree():
+    vocabulary, rng = word_pieces.Vocabulary(PATH), random.Random(6)
+    for _ in range(2000):
+        word = "".join(rng.choice("aaeehinorst▁é,0") for _ in range(rng.randint(1, 60)))
+        assert vocabulary.merge(word) == vocabulary.merge_long(word)
