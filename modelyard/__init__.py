@@ -16,4 +16,11 @@ Subpackages:
 * ``streaming`` -- Structured Streaming jobs over located posts.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions of this package travel to the workers inside their tasks, so workers need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -65,9 +65,12 @@ def feature_array(df: DataFrame, features: Sequence[str], label: str, keep: Sequ
 
 
 def assemble(df: DataFrame, features: Sequence[str], label: str, keep: Sequence[str] = (),
-             fill: float = 0.0) -> DataFrame:
-    """``keep`` columns, ``label`` double and an ML ``features`` vector; nulls become ``fill``."""
-    rows = cast_double(df.where(F.col(label).isNotNull()), features, fill)
+             fill: float = 0.0, unlabelled: bool = False) -> DataFrame:
+    """``keep`` columns, ``label`` double and an ML ``features`` vector; nulls become ``fill``.
+
+    Rows without a label are left out unless ``unlabelled`` is set.
+    """
+    rows = cast_double(df if unlabelled else df.where(F.col(label).isNotNull()), features, fill)
     rows = rows.withColumn("label", F.col(label).cast("double"))
     va = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
     return va.transform(rows).select(*keep, "label", "features")

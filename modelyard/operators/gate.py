@@ -18,7 +18,10 @@ The rule for a run with metric value v and previous value prev:
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Iterator
+from math import isnan
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -131,68 +134,62 @@ def promotion_decisions(runs: DataFrame, settings: DataFrame) -> DataFrame:
     return cand.select(*BRANCH, "run_id", "metric", "value", "previous", passed.alias("passed"))
 
 
-REPLAY_SCHEMA = "run_id long, previous double, passed boolean"
+REPLAY_SCHEMA = ("run_id long, user_name string, pipeline_id string, branch_id string, value double, previous double, "
+                 "passed boolean")
 
 
 def promotion_replay(runs: DataFrame, settings: DataFrame) -> DataFrame:
     """Replay each branch's history through the gate, in order.
 
     The reference value moves only when a run is accepted, so each decision
-    depends on all earlier ones: a sequential fold per branch. Branches are
-    independent, so Spark shuffles runs by branch and folds every branch in
-    its own pandas group; only the metric columns of one branch's runs are in
-    memory at once. Branches whose decisions do not depend on order (no
-    metric name, or a name unknown for the task) are settled in Spark.
+    depends on all earlier ones: a sequential fold per branch. Spark brings a
+    branch's runs together and sorts them; the fold then reads them batch by
+    batch and remembers one value, so a branch may be of any length. Branches
+    whose decisions do not depend on order (no metric name, or a name unknown
+    for the task) are settled in Spark.
     """
     r = runs_with_metric(runs, settings)
     no_name = F.col("metric").isNull() | (F.trim(F.col("metric")) == "")
     known = F.coalesce(F.col("known"), F.lit(False))
-    r = r.withColumn("value", F.when(no_name, F.lit(None).cast("double")).otherwise(F.col("value")))
+    value = F.when(no_name, F.lit(None).cast("double")).otherwise(F.col("value"))
     # Without a metric name every run is accepted, and with a name unknown for the task none is
     # decided; either way the reference never moves, so no fold is needed.
     settled = r.where(no_name | ~known).select(
-        "run_id", *BRANCH, "value", F.lit(None).cast("double").alias("previous"),
+        "run_id", *BRANCH, value.alias("value"), F.lit(None).cast("double").alias("previous"),
         F.when(no_name, F.lit(True)).otherwise(F.lit(None).cast("boolean")).alias("passed"))
-    slim = r.where(~no_name & known).select("run_id", *BRANCH, "recorded_at", "metric", "known", "value",
-                                            "first_min", "min_gain_pct")
-
-    # Defined here so that it ships to the workers by value, with no import of this package.
-    def replay_branch(pdf):
-        """Walk one branch's runs in order; each is compared with the latest accepted run."""
-        pdf = pdf.sort_values(["recorded_at", "run_id"], kind="mergesort")
-        reference = None
-        prevs, passes = [], []
-        for row in pdf.itertuples(index=False):
-            name = row.metric
-            value = row.value
-            prev = reference
-            if name is None or (isinstance(name, str) and not name.strip()):
-                ok = True
-            elif not row.known:
-                ok = None
-            elif value is None or pd.isna(value):
-                ok = False
-            elif prev is None:
-                ok = bool(pd.notna(row.first_min) and value >= row.first_min)
-            elif pd.isna(prev):
-                ok = False
-            elif prev == 0:
-                ok = value > 0
+    ordered = (r.where(~no_name & known).select("run_id", *BRANCH, "value", "recorded_at", "first_min", "min_gain_pct")
+               .repartition(*BRANCH).sortWithinPartitions(*BRANCH, "recorded_at", "run_id").drop("recorded_at"))
+    return settled.unionByName(ordered.mapInArrow(replay_batches, REPLAY_SCHEMA))
+
+
+def replay_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add ``previous`` and ``passed`` to runs that come sorted by branch and time.
+
+    Each run is compared with the latest accepted run of its branch, which is
+    carried from one batch to the next.
+    """
+    branch = reference = None
+    for batch in batches:
+        previous, passed = [], []
+        for *key, value, first_min, min_gain in zip(*(batch.column(c).to_pylist() for c in (
+                *BRANCH, "value", "first_min", "min_gain_pct"))):
+            if key != branch:
+                branch, reference = key, None
+            previous.append(reference)
+            if value is None or isnan(value):
+                accepted = False
+            elif reference is None:
+                accepted = first_min is not None and value >= first_min
+            elif reference == 0:
+                accepted = value > 0
             else:
-                ok = bool(100.0 * (value - prev) / prev >= row.min_gain_pct)
-            prevs.append(prev)
-            passes.append(ok)
-            if ok is True:
-                reference = None if (value is None or pd.isna(value)) else float(value)
-        out = pdf[["run_id"]].copy()
-        out["previous"] = pd.Series(prevs, index=out.index, dtype="float64")
-        out["passed"] = pd.Series(passes, index=out.index, dtype="object")
-        return out
-
-    # The fold returns only its decisions; values (NaN included) and branch columns stay in the JVM.
-    decided = slim.groupBy(*BRANCH).applyInPandas(replay_branch, REPLAY_SCHEMA)
-    folded = slim.select("run_id", *BRANCH, "value").join(decided, "run_id")
-    return settled.unionByName(folded.select("run_id", *BRANCH, "value", "previous", "passed"))
+                accepted = min_gain is not None and 100.0 * (value - reference) / reference >= min_gain
+            passed.append(accepted)
+            if accepted:
+                reference = value
+        kept = batch.select(["run_id", *BRANCH, "value"])
+        yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(previous, pa.float64()), pa.array(passed, pa.bool_())],
+                                         [*kept.schema.names, "previous", "passed"])
 
 
 def accepted_runs(runs: DataFrame, settings: DataFrame) -> DataFrame:

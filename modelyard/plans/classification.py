@@ -8,11 +8,13 @@ the DataFrame curve and confusion operators of this package.
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.ml.classification import (LogisticRegression, RandomForestClassificationModel,
                                        RandomForestClassifier)
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator
+from pyspark.ml.tuning import CrossValidator, CrossValidatorModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,8 @@ PIPELINE_FOREST = dict(numTrees=3, maxDepth=5, maxBins=5, impurity="gini", minIn
                        minInstancesPerNode=4, subsamplingRate=0.1)
 GRID = {"max_bins": (5, 32), "max_depth": (4, 5), "impurity": ("gini", "entropy"), "num_trees": (3, 10),
         "subsample": (0.1, 1.0)}
+GRID_PARAMS = {"max_bins": "maxBins", "max_depth": "maxDepth", "impurity": "impurity", "num_trees": "numTrees",
+               "subsample": "subsamplingRate"}
 
 
 def _split(df: DataFrame, key: str, train_fraction: float):
@@ -140,23 +144,48 @@ def svm_logistic_roc(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- credit accounts
 
-def credit_rows(credit: DataFrame, with_age_bucket: bool = False) -> DataFrame:
-    """Labelled accounts once each, with an ML ``features`` vector (nulls as 0)."""
-    rows = credit.where(F.col(LABEL).isNotNull()).dropDuplicates(["id"])
+def credit_rows(credit: DataFrame, with_age_bucket: bool = False, unlabelled: bool = False) -> DataFrame:
+    """Accounts once each, with an ML ``features`` vector (nulls as 0); only labelled ones unless told otherwise."""
+    rows = (credit if unlabelled else credit.where(F.col(LABEL).isNotNull())).dropDuplicates(["id"])
     cols = list(CREDIT_FEATURES)
     if with_age_bucket:
         rows = features.bucketize(rows, "age", AGE_SPLITS, out="age_bucket")
         cols.append("age_bucket")
-    return features.assemble(rows, cols, LABEL, keep=["id"])
+    return features.assemble(rows, cols, LABEL, keep=["id"], unlabelled=unlabelled)
+
+
+def _scored_accounts(model: RandomForestClassificationModel, accounts: DataFrame) -> DataFrame:
+    return model.transform(accounts).select("id", F.col("label").cast("int").alias("label"), "prediction",
+                                            vector_to_array("probability").alias("probability"))
 
 
 def credit_forest_scores(spark: SparkSession, root: str) -> DataFrame:
     """Held-out accounts scored by the default forest: label, prediction, probabilities."""
     data = credit_rows(read_table(spark, root, "credit_accounts"))
     train, test = _split(data, "id", 0.7)
-    model = fit_cached(forest(), data, train)
-    return model.transform(test).select("id", F.col("label").cast("int").alias("label"), "prediction",
-                                        vector_to_array("probability").alias("probability"))
+    return _scored_accounts(fit_cached(forest(), data, train), test)
+
+
+def default_risk(credit: DataFrame, model_path: str) -> DataFrame:
+    """Every account's probability of default by the forest saved at ``model_path``, its outcome known or not."""
+    model = RandomForestClassificationModel.load(model_path)
+    score = F.col("probability")[1]
+    return _scored_accounts(model, credit_rows(credit, unlabelled=True)).select(
+        "id", "label", score.alias("score"), (score > 0.5).cast("double").alias("prediction"))
+
+
+def score_all_accounts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Probability of default of all accounts, those without a known outcome among them.
+
+    The default forest is fitted on the training accounts and saved; scoring
+    loads it from there. Model and scores lie in the run's output folder.
+    """
+    out = output_folder(spark, "account-scores", out_dir)
+    credit = read_table(spark, root, "credit_accounts")
+    data = credit_rows(credit)
+    _save_model(fit_cached(forest(), data, _split(data, "id", 0.7)[0]), f"{out}/model")
+    default_risk(credit, f"{out}/model").write.parquet(f"{out}/scores")
+    return spark.read.parquet(f"{out}/scores")
 
 
 def forest_confusion_report(spark: SparkSession, root: str) -> DataFrame:
@@ -199,35 +228,52 @@ def forest_per_dataset(spark: SparkSession, root: str, out_dir: str | None = Non
     return parts[0].unionByName(parts[1])
 
 
-def forest_grid_search(spark: SparkSession, root: str, folds: int = 4, parallelism: int = 4) -> DataFrame:
-    """k-fold search over bins, depth, impurity, trees and subsampling on the credit training rows.
+def tune_forest(train: DataFrame, grid: dict[str, tuple] | None = None, folds: int = 4,
+                parallelism: int = 4) -> tuple[CrossValidatorModel, DataFrame]:
+    """Choose a forest by k-fold cross-validated areaUnderROC on accounts with ``id``, ``label`` and ``features``.
 
-    Folds come from a hash of the account id (``foldCol``); MLlib fits the
-    grid points of a fold in parallel and reports the mean area per point.
+    ``grid`` lists values under the names of GRID; a name left out keeps the
+    values listed there. Folds come from a hash of the account id
+    (``foldCol``); MLlib fits the grid points of a fold in parallel and refits
+    the best one, the first of equals, on all of ``train``. Returns the fitted
+    search and a report with one row per grid point.
     """
-    data = credit_rows(read_table(spark, root, "credit_accounts"))
-    train, _ = _split(data, "id", 0.7)
-    train = train.withColumn("fold", F.floor(key_fraction(F.col("id"), seed=CV_SEED) * folds).cast("int"))
+    values = GRID | (grid or {})
+    points = list(product(*(values[name] for name in GRID)))
     rf = forest(minInfoGain=0.01, minInstancesPerNode=4)
-    points, maps = [], []
-    for bins in GRID["max_bins"]:
-        for depth in GRID["max_depth"]:
-            for impurity in GRID["impurity"]:
-                for trees in GRID["num_trees"]:
-                    for sub in GRID["subsample"]:
-                        points.append((bins, depth, impurity, trees, sub))
-                        maps.append({rf.maxBins: bins, rf.maxDepth: depth, rf.impurity: impurity,
-                                     rf.numTrees: trees, rf.subsamplingRate: sub})
+    maps = [{rf.getParam(GRID_PARAMS[name]): value for name, value in zip(GRID, point)} for point in points]
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="probability",
                                               metricName="areaUnderROC", numBins=0)
     cv = CrossValidator(estimator=rf, estimatorParamMaps=maps, evaluator=evaluator, foldCol="fold",
                         numFolds=folds, parallelism=parallelism, seed=int(CV_SEED))
-    model = fit_cached(cv, train, train)
-    means = list(model.avgMetrics)
-    best = max(range(len(means)), key=lambda i: (means[i], -i))
-    rows = [(*p, float(m), i == best) for i, (p, m) in enumerate(zip(points, means))]
-    return spark.createDataFrame(rows, "max_bins int, max_depth int, impurity string, num_trees int, "
-                                       "subsample double, mean_auc double, best boolean")
+    folded = train.withColumn("fold", F.floor(key_fraction(F.col("id"), seed=CV_SEED) * folds).cast("int"))
+    search = fit_cached(cv, folded, folded)
+    means = list(search.avgMetrics)
+    best = means.index(max(means))
+    rows = [(*point, float(mean), i == best) for i, (point, mean) in enumerate(zip(points, means))]
+    return search, train.sparkSession.createDataFrame(
+        rows, "max_bins int, max_depth int, impurity string, num_trees int, subsample double, mean_auc double, best boolean")
+
+
+def forest_grid_search(spark: SparkSession, root: str, grid: dict[str, tuple] | None = None) -> DataFrame:
+    """k-fold search over bins, depth, impurity, trees and subsampling on the credit training rows."""
+    train, _ = _split(credit_rows(read_table(spark, root, "credit_accounts")), "id", 0.7)
+    return tune_forest(train, grid)[1]
+
+
+def tuned_forest_scores(spark: SparkSession, root: str, grid: dict[str, tuple] | None = None,
+                        out_dir: str | None = None) -> DataFrame:
+    """Held-out accounts scored by the forest that cross-validation chose on the others.
+
+    The run's output folder keeps the winner (``model``), which is loaded from
+    there to score, and every grid point with its mean area (``grid``).
+    """
+    out = output_folder(spark, "tuned-forest", out_dir)
+    train, test = _split(credit_rows(read_table(spark, root, "credit_accounts")), "id", 0.7)
+    search, report = tune_forest(train, grid)
+    _save_model(search.bestModel, f"{out}/model")
+    report.write.parquet(f"{out}/grid")
+    return _scored_accounts(RandomForestClassificationModel.load(f"{out}/model"), test)
 
 
 def read_credit_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from modelyard.functions import clamp, double_text, key_fraction
+from modelyard.functions import clamp, clamp_unit, double_text, key_fraction
 from modelyard.operators import ranking, ratings
 from modelyard.plans import recommend
 from modelyard.session import output_folder, read_table, run_folder, write_mode
@@ -235,17 +235,39 @@ def item_top_users_metrics(spark: SparkSession, root: str, out_dir: str | None =
     return spark.read.parquet(run.metrics)
 
 
-def user_top_items_holdout_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """Fit on a keyed 70% of the ratings; rank and error metrics on the other 30%."""
-    valid = _valid(spark, root)
+def _train_and_test(valid: DataFrame) -> tuple[DataFrame, DataFrame]:
     split = ratings.keyed_split(valid, ["user_id", "item_id"], TRAIN_FRACTION)
-    train = split.where(F.col("split") == "train")
-    test = split.where(F.col("split") == "test")
+    return split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
+
+
+def relevance_predictions(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """How relevant held-out items are to their users, predicted between 0 and 1, beside the actual relevance.
+
+    A rating above the scale midpoint is relevant (1.0), any other is not. The
+    factor model learns that on a keyed 70% of the ratings; held-out ratings
+    whose user or item it never saw are left out.
+    """
+    valid = ratings.binarize_ratings(_valid(spark, root), ratings.midpoint_threshold())
+    train, test = _train_and_test(valid.select("user_id", "item_id", "relevant"))
+    model = recommend.fit_factor_model(train.withColumnRenamed("relevant", "rating"))
+    path = f"{output_folder(spark, 'relevance', out_dir)}/predictions"
+    recommend.predict_ratings(model, test).select(
+        "user_id", "item_id", "relevant", clamp_unit("prediction").alias("score")).write.parquet(path)
+    model.release()
+    return spark.read.parquet(path)
+
+
+def user_top_items_holdout_metrics(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Fit on a keyed 70% of the ratings; rank and error metrics on the other 30%."""
+    train, test = _train_and_test(_valid(spark, root))
     model = recommend.fit_factor_model(train)
     lists = recommend.recommend_items(model, 25)
     ranked = ranking.ranking_metrics(lists, ratings.relevant_pairs(test), require_relevant=True)
     preds = recommend.predict_ratings(model, test.select("user_id", "item_id", "rating"))
-    return ranked.unionByName(ranking.metric_rows(ranking.error_metrics(preds), {"test_rows": "n"}))
+    path = f"{output_folder(spark, 'holdout', out_dir)}/metrics"
+    ranked.unionByName(ranking.metric_rows(ranking.error_metrics(preds), {"test_rows": "n"})).write.parquet(path)
+    model.release()
+    return spark.read.parquet(path)
 
 
 def model_save_reload(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
@@ -258,7 +280,10 @@ def model_save_reload(spark: SparkSession, root: str, path: str | None = None) -
     pairs = valid.select("user_id", "item_id").distinct()
     a = recommend.predict_ratings(model, pairs)
     b = recommend.predict_ratings(reloaded, pairs).withColumnRenamed("prediction", "reloaded_prediction")
-    return a.join(b, ["user_id", "item_id"]).select("user_id", "item_id", "prediction", "reloaded_prediction")
+    both = a.join(b, ["user_id", "item_id"]).select("user_id", "item_id", "prediction", "reloaded_prediction")
+    both.write.parquet(f"{path}/predictions")
+    model.release()
+    return spark.read.parquet(f"{path}/predictions")
 
 
 def recommendations_per_dataset(spark: SparkSession, root: str, out_dir: str | None = None,

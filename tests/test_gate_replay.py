@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import os
+import subprocess
+import sys
 
 import pandas as pd
 import pytest
+from pyspark import cloudpickle
 
+from modelyard.operators import gate
 from modelyard.operators.gate import METRIC_COLUMNS
 from modelyard.plans import promotion
 
@@ -41,15 +45,30 @@ def brute_force(runs: pd.DataFrame, settings: pd.DataFrame) -> dict:
     return out
 
 
-@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
-def test_replay_matches_brute_force(spark, data_dir, tables):
+@pytest.mark.parametrize("tables,batch_rows", [("sf0.01", 10_000), ("sf0.01", 3), ("odd", 3)])
+def test_replay_matches_brute_force(spark, data_dir, tables, batch_rows):
+    """Also where a branch's runs are spread over many small batches."""
     root = os.path.join(data_dir, tables)
     runs = pd.read_parquet(os.path.join(root, "run_metrics.parquet"))
     settings = pd.read_parquet(os.path.join(root, "gate_settings.parquet"))
     want = brute_force(runs, settings)
-    got = {r["run_id"]: (r["previous"], r["passed"]) for r in promotion.promotion_replay(spark, root).collect()}
-    assert set(got) == set(want)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    try:
+        rows = promotion.promotion_replay(spark, root).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    got = {r["run_id"]: (r["previous"], r["passed"]) for r in rows}
+    assert len(rows) == len(want) and set(got) == set(want)
     for k, (prev, ok) in want.items():
         gp, gok = got[k]
         assert gok == ok, (k, got[k], want[k])
         assert (prev is None and gp is None) or (prev is not None and gp is not None and abs(prev - gp) < 1e-12)
+
+
+def test_package_functions_run_where_the_package_is_missing(tmp_path):
+    """Workers get the functions themselves, not references to modules that they may lack."""
+    code = "import pickle, sys; print(list(pickle.load(sys.stdin.buffer)([])))"
+    sent = cloudpickle.dumps(gate.replay_batches)
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", code], input=sent, capture_output=True, cwd=tmp_path, env=env)
+    assert done.stdout.strip() == b"[]", done.stderr.decode()

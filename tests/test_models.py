@@ -7,7 +7,7 @@ import tempfile
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, RandomForestClassificationModel
 from pyspark.sql import functions as F
 
 from modelyard.sources import history, libsvm
@@ -173,6 +173,44 @@ def test_forest_reports_follow_from_held_out_rows(spark, sf001):
     assert abs(report.micro_f - report.accuracy) < 1e-9
 
 
+def test_all_accounts_are_scored_by_the_saved_forest(spark, odd_dir):
+    credit = spark.read.parquet(os.path.join(odd_dir, "credit_accounts.parquet"))
+    rows = {r.id: r for r in classification.score_all_accounts(spark, odd_dir).collect()}
+    labels = {r.id: r.default_payment_next_month for r in credit.collect()}
+    assert {i: r.label for i, r in rows.items()} == labels and None in labels.values()
+    assert all(0.0 <= r.score <= 1.0 and r.prediction == float(r.score > 0.5) for r in rows.values())
+    held_out = classification.credit_forest_scores(spark, odd_dir).collect()
+    assert held_out and all(abs(rows[r.id].score - r.probability[1]) < 1e-12 for r in held_out)
+
+
+def test_tuned_forest_is_kept_and_scores_held_out_accounts(spark, sf001, tmp_path):
+    grid = {"max_bins": (32,), "max_depth": (1, 4), "impurity": ("gini",), "num_trees": (3,), "subsample": (1.0,)}
+    rows = classification.tuned_forest_scores(spark, sf001, grid, str(tmp_path)).collect()
+    held_out = {r.id: r.label for r in classification.credit_forest_scores(spark, sf001).collect()}
+    assert {r.id: r.label for r in rows} == held_out and len(rows) == len(held_out)
+    assert all(abs(sum(r.probability) - 1) < 1e-9 and r.prediction == float(r.probability[1] > r.probability[0]) for r in rows)
+    run, = tmp_path.iterdir()
+    report = sorted(spark.read.parquet(str(run / "grid")).collect(), key=lambda r: r.max_depth)
+    assert [r.max_depth for r in report] == [1, 4]
+    best, = [r for r in report if r.best]
+    assert best.mean_auc == max(r.mean_auc for r in report)
+    model = RandomForestClassificationModel.load(str(run / "model"))
+    assert model.getOrDefault("maxDepth") == best.max_depth
+
+
+def test_relevance_of_held_out_ratings(spark, sf0001):
+    rows = recommendation.relevance_predictions(spark, sf0001).collect()
+    split = recommendation.keyed_rating_split(spark, sf0001).collect()
+    users, items = ({r[side] for r in split if r.split == "train"} for side in ("user_id", "item_id"))
+    want = [(r.user_id, r.item_id, float(r.rating > 2.5)) for r in split
+            if r.split == "test" and r.user_id in users and r.item_id in items]
+    assert sorted((r.user_id, r.item_id, r.relevant) for r in rows) == sorted(want)
+    assert all(0.0 <= r.score <= 1.0 for r in rows)
+    assert len({(r.user_id, r.item_id, r.score) for r in rows}) == len({(r.user_id, r.item_id) for r in rows})
+    mean = lambda relevant: np.mean([r.score for r in rows if r.relevant == relevant])
+    assert mean(1.0) > mean(0.0)
+
+
 def test_als_cross_validation_reports_every_point_and_one_best(spark, sf0001):
     rows = recommendation.als_cross_validation(spark, sf0001).collect()
     assert len(rows) == 8 and len({(r["rank"], r["max_iter"], r["reg_param"]) for r in rows}) == 8
