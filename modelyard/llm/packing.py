@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from modelyard.llm.tables import column, stored
+from modelyard.llm.tables import column, loaded_once, stored
 from modelyard.session import read_table
 
 MAX_TOKENS = 2048
@@ -78,18 +78,13 @@ class WordTokens(dict):
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
-_WORDS: dict[str, WordTokens] = {}
-
-
 def pieces(df: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
            max_tokens: int = MAX_TOKENS) -> DataFrame:
     """Each document's tokens and an end id, cut into pieces of at most ``max_tokens``."""
     docs = df.select(column(id_col).alias("id"), column(text_col).alias("text"))
 
     def cut(batches):
-        if tokenizer_path not in _WORDS:
-            _WORDS[tokenizer_path] = WordTokens(tokenizer_path)
-        words = _WORDS[tokenizer_path]
+        words = loaded_once("tokens", tokenizer_path, WordTokens)
         end, step = array("I", [END_ID]).tobytes(), 4 * max_tokens
         for batch in batches:
             row, out = array("q"), [array("q") for _ in range(4)]

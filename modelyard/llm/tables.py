@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
@@ -22,6 +23,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def loaded_once(kind: str, path: str, load: Callable):
+    """``load(path)``, kept for all later tasks of the same worker process.
+
+    Functions reach a worker anew with each task, and their modules' variables
+    with them, so what is to stay is kept beside the interpreter's own state.
+    """
+    kept = vars(sys).setdefault("_modelyard_loaded", {})
+    if (kind, path) not in kept:
+        kept[kind, path] = load(path)
+    return kept[kind, path]
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z and nothing else."""
     plain = F.octet_length(text) == F.length(text)

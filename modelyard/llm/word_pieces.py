@@ -22,7 +22,7 @@ from operator import add
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from modelyard.llm.tables import column
+from modelyard.llm.tables import column, loaded_once
 from modelyard.session import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -153,9 +153,6 @@ class WordPieces(dict):
                 raise ValueError(f"{text!r} gives {ids}, and {found} by the sentencepiece library")
 
 
-_LOADED: dict[str, WordPieces] = {}
-
-
 def encode(df: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode every text, decode it again, and return ``ids`` as decimal text and ``decoded``.
 
@@ -192,9 +189,7 @@ def _id_field(df: DataFrame, id_col: str) -> str:
 
 
 def _encoded(batches, model_path: str):
-    if model_path not in _LOADED:
-        _LOADED[model_path] = WordPieces(model_path)
-    words = _LOADED[model_path]
+    words = loaded_once("pieces", model_path, WordPieces)
     for batch in batches:
         for at in range(0, batch.num_rows, 256):  # ids take several times the room of their text
             part = batch.slice(at, 256)
