@@ -2,8 +2,8 @@
 
 Every text is measured once. The measures of the texts that pass two fixed
 rules go into one quantile sketch per language and source; a text is kept when
-none of its measures lies far outside the middle half of its own source.
-Sources with few texts borrow the merged sketches of their language.
+none of its measures lies far outside the middle half of its own source. That
+holds for sources of any size, so what is normal in a small source is kept too.
 
 All of it is Spark SQL functions. Sketches are partial aggregates, so a hot
 source costs no more than another, and only measures are joined, not texts.
@@ -21,8 +21,6 @@ SPACE = " \t\n\x0b\f\r"
 SYMBOLS = r"[#*$%&|<>]"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-#: A source with fewer texts uses its language's thresholds.
-MIN_GROUP = 100
 #: A measure may lie so many times the middle half's width beyond it, a width below the listed one counting as that.
 REACH = 3.0
 LEAST_WIDTH = {"word_length": 0.5, "symbols_per_word": 0.1, "repeated_lines": 0.15, "repeated_words": 0.1}
@@ -93,19 +91,14 @@ def judge(df: DataFrame, text_col: str = "text", lang_col: str = "lang", source_
 def thresholds(measured: DataFrame) -> DataFrame:
     """The lowest and highest allowed value of each measure, for every language and source."""
     values = measured.select("lang", "source", *[F.try_divide(*parts).alias(name) for name, parts in MEASURES.items()])
-    sources = values.groupBy("lang", "source").agg(
-        F.count(F.lit(1)).alias("texts"), *[F.kll_sketch_agg_double(name).alias(name) for name in MEASURES])
+    sources = values.groupBy("lang", "source").agg(*[F.kll_sketch_agg_double(name).alias(name) for name in MEASURES])
     sources = stored(sources, "sketches")
-    languages = sources.groupBy(F.col("lang").alias("whole")).agg(
-        *[F.kll_merge_agg_double(name).alias(f"whole_{name}") for name in MEASURES])
-    own = sources.join(languages, F.col("lang").eqNullSafe(F.col("whole")))
     limits = []
     for name in MEASURES:
-        sketch = F.when(F.col("texts") >= MIN_GROUP, F.col(name)).otherwise(F.col(f"whole_{name}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(rank)) for rank in (0.25, 0.75))
+        low, high = (F.kll_sketch_get_quantile_double(F.col(name), F.lit(rank)) for rank in (0.25, 0.75))
         reach = REACH * F.greatest(high - low, F.lit(LEAST_WIDTH[name]))
         limits += [(low - reach).alias(f"low_{name}"), (high + reach).alias(f"high_{name}")]
-    return own.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *limits)
+    return sources.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *limits)
 
 
 def judged_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -54,3 +54,14 @@ def test_thresholds_follow_the_source(spark):
     rows = [(i, code if i % 150 == 0 or i >= 300 else prose, "en", "prose" if i < 300 else "code", 0, "") for i in range(600)]
     got = quality.judge(spark.createDataFrame(rows, SCHEMA)).collect()
     assert [r.doc_id for r in sorted(got) if not r.kept] == [0, 150]
+
+
+def test_small_sources_are_judged_by_their_own_texts(spark):
+    """Code-like text is normal in sources of every size, whatever the rest of the language looks like."""
+    prose, code = (" ".join(f"w{i}{end}" for i in range(60)) for end in ("", "$&"))
+    sizes = {"one": 1, "few": 5, "below": 99, "hundred": 100}
+    rows = [(i, prose, "en", "prose", 0, "") for i in range(1000)]
+    rows += [(i, code, "en", source, 0, "") for source, size in sizes.items() for i in range(size)]
+    rows += [(-1, code, "en", "small prose", 0, "")] + [(i, prose, "en", "small prose", 0, "") for i in range(9)]
+    got = quality.judge(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert [(r.source, r.doc_id) for r in got if not r.kept] == [("small prose", -1)]
