@@ -6,8 +6,9 @@ Feistel network that permutes the values of their format. Equal values get
 equal pseudonyms in every document, different values get different ones, and
 separators, letter case, check digits and validity survive.
 
-Everything is built of Spark SQL functions. Texts without a digit or an at sign
-pass by unchanged; in the others the network runs on the matches alone.
+Everything is built of Spark SQL functions. Texts without a digit, an at sign or
+the start of a key pass by unchanged; in the others the network runs on the
+matches alone.
 """
 
 from __future__ import annotations
@@ -40,6 +41,8 @@ PATTERNS = {
     "account": r"(?<!\w)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\w)",
 }
 ANY = "|".join(PATTERNS.values())
+#: Quick to find, and part of every text that has a match; keys may be all letters.
+HINT = r"""[0-9@]|AKIA|(?:token|secret|password|key|TOKEN|SECRET|PASSWORD|KEY) ?[=:] ?["']"""
 
 #: The 73,049 days from 1900 to 2099 are 17 x 4,297: the sizes of a date's two halves.
 FIRST_DAY, DAY_HALVES = "1900-01-01", (17, 4297)
@@ -203,7 +206,7 @@ def pseudonymize(df: DataFrame, key: str, text_col: str = "text") -> DataFrame:
         return F.when(F.size(matches) > 0, F.array_join(pieces, "")).otherwise(text)
 
     found = F.regexp_extract_all(text, F.lit(f"({ANY})"), F.lit(0))
-    new = F.when(text.rlike("[0-9@]"), let(found, rebuilt)).otherwise(text)
+    new = F.when(text.rlike(HINT), let(found, rebuilt)).otherwise(text)
     return df.select(*[new.alias(c) if c == text_col else column(c) for c in df.columns])
 
 
