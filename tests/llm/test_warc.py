@@ -44,6 +44,37 @@ def test_records(spark):
     assert warc.build_derivatives(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def packed_text(body, **limit):
+    """The payload's envelope and the conversion record's mark and text."""
+    metadata, conversion = warc.derivatives("<urn:p>", {}, message(body, "Content-Type: text/plain", "Content-Encoding: gzip"), **limit)
+    return json.loads(metadata[-1])["Payload-Metadata"], conversion[-2], conversion[-1]
+
+
+def test_packed_payloads_are_whole():
+    many = [f"part {i}\n" * (i % 7) for i in range(3000)]
+    large = "0123456789abcdef" * ((1 << 24) + 1)
+    for text, body in (("".join(many), b"".join(gzip.compress(t.encode()) for t in many)), (large, gzip.compress(large.encode(), 1))):
+        envelope, mark, got = packed_text(body)
+        assert got == text and mark is None and "Truncated" not in envelope
+        assert envelope["HTTP-Response-Metadata"]["Entity-Length"] == len(text)
+        assert envelope["HTTP-Response-Metadata"]["Entity-Digest"] == warc.digest(text.encode())
+
+
+def test_payloads_that_end_early_are_marked(spark):
+    """The second body is made-up damage: its last member is cut off."""
+    members = gzip.compress(b"first ") + gzip.compress("sécond".encode())
+    envelope, mark, text = packed_text(members, max_held=8)
+    assert (envelope["Truncated"], mark, text[:7]) == ("length", "length", "first s")
+    assert envelope["HTTP-Response-Metadata"]["Entity-Length"] == 13
+    assert envelope["HTTP-Response-Metadata"]["Entity-Digest"] == warc.digest("first sécond".encode())
+    envelope, mark, text = packed_text(members[:-12])
+    assert (envelope["Truncated"], mark) == ("unspecified", "unspecified") and text.startswith("first ")
+    assert packed_text(b"not packed")[1:] == (None, "not packed")
+    row = ("<urn:p>", {}, message(members, "Content-Type: text/plain", "Content-Encoding: gzip"))
+    got = warc.build_derivatives(spark.createDataFrame([row], SCHEMA), max_held=8).where("warc_type = 'conversion'").collect()
+    assert [r.truncated for r in got] == ["length"]
+
+
 def test_files(spark, tmp_path):
     records = warc.build_derivatives(spark.createDataFrame(ROWS, SCHEMA))
     warc.write_warc(records, str(tmp_path / "out"))
