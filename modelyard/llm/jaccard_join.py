@@ -140,8 +140,8 @@ def similar_links(sets: DataFrame, percent: int = PERCENT, capacity: int = CAPAC
 def pivot_regions(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The ``region``, named by its pivot, of each ``node`` that shares an anchor with a smaller one."""
     def count(counts, batch):
-        for held in batch.column("shingles"):
-            counts += np.bincount((np.frombuffer(held.as_buffer(), np.uint64) >> LOW_BITS).astype(np.int64), minlength=len(counts))
+        values = np.frombuffer(b"".join(batch.column("shingles").to_pylist()), np.uint64)
+        counts += np.bincount((values >> LOW_BITS).astype(np.int64), minlength=len(counts))
 
     def anchors(batches):
         ranks, low = shared.value, (np.uint64(1) << LOW_BITS) - np.uint64(1)
@@ -240,7 +240,7 @@ def join_region(sets: list[np.ndarray], labels: np.ndarray, percent: int = PERCE
         if len(pivots) == 2:
             lean = apart[0] - apart[1]
             parted = [rest & (lean <= window), rest & (lean > 0)]
-            if sum(part.sum() for part in parted) < 1.5 * len(members):
+            if sum(part.sum() ** 2 for part in parted) < 0.7 * len(members) ** 2:  # else the copies cost more than they spare
                 cells = parted
         open_ += [(members[cell], numbers[np.repeat(cell, size)]) for cell in cells]
     return links
