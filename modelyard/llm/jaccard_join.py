@@ -111,9 +111,10 @@ def similar_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     link with nothing. Rows that repeat an id are repeated in the result. A row
     without an id takes part and gets its group's smallest id, if any.
     """
-    docs = stored(shingle_sets(df, id_col, text_col, shingle_words), "shingle-sets")
+    sets = shingle_sets(df, id_col, text_col, shingle_words)  # twice the size of the texts, so found anew for each step
+    docs = stored(sets.select("id", "n_shingles", "node"), "nodes")
     distinct = docs.groupBy("node").agg(F.min("id").alias("least")).where("node is not null")
-    roots = component_roots(similar_links(docs.where("shingles is not null").select("node", "shingles"), percent, capacity))
+    roots = component_roots(similar_links(sets.where("shingles is not null").select("node", "shingles"), percent, capacity))
     members = roots.unionAll(roots.select(F.col("root").alias("node"), "root").distinct())
     linked = members.join(distinct, "node")
     smallest = linked.groupBy("root").agg(F.min("least").alias("component"))
@@ -159,7 +160,9 @@ def pivot_regions(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     ranks = np.empty(len(counts), np.uint64)
     ranks[np.argsort(counts, kind="stable")] = np.arange(len(counts), dtype=np.uint64)
     shared = sets.sparkSession.sparkContext.broadcast(ranks)
-    anchored = stored(sets.mapInArrow(anchors, "anchor long, node long"), "anchors")
+    # Both uses below filter alike, so that they share one exchange.
+    anchored = (sets.mapInArrow(anchors, "anchor long, node long").where("anchor is not null and node is not null")
+                .repartition("anchor"))
     pivots = anchored.groupBy("anchor").agg(F.min("node").alias("region"), F.max("node").alias("last")).where("region < last")
     return anchored.join(pivots, "anchor").where("node <> region").select("region", "node").distinct()
 
