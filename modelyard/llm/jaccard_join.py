@@ -36,14 +36,15 @@ from modelyard.session import read_table
 SHINGLE_WORDS = 4
 PERCENT = 85
 #: Shingles are ranked by how often those with the same leading bits occur.
-BUCKET_BITS = 20
+BUCKET_BITS = 18
 LOW_BITS = np.uint64(64 - BUCKET_BITS)
 #: Shingles that a task joins at once.
 CAPACITY = 1 << 22
 #: Pivots that cut a region too large for one task.
 PIVOTS = 64
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
 CACHED_LENGTH = 64
+ROWS_AT_ONCE = 256
 SLACK = 1e-9
 
 
@@ -73,32 +74,21 @@ def shingles(text: bytes | None, hashes: WordHashes, shingle_words: int = SHINGL
     return np.unique(mixed)
 
 
-def shingle_sets(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """For every row ``id``, ``n_shingles``, ``node`` (a hash of the set, null for an empty one) and ``shingles``.
+def shingle_sets(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], list]]:
+    """Small parts of the batches with each text's shingles and its node, a hash of the whole set that is null for an empty one."""
+    hashes = loaded_once("word hashes", "", lambda _: WordHashes())
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+            part = batch.slice(at, ROWS_AT_ONCE)
+            sets = [shingles(text.as_py(), hashes, shingle_words) for text in part.column("text")]
+            yield part, sets, [xxhash.xxh64_intdigest(x.tobytes()) - 2**63 if len(x) else None for x in sets]
 
-    Of equal sets that a task meets, mostly the first alone carries its shingles.
-    """
-    docs = df.select(column(id_col).alias("id"), column(text_col).cast("binary").alias("text"))
 
-    def encode(batches):
-        hashes, seen = loaded_once("word hashes", "", lambda _: WordHashes()), set()
-        for batch in batches:
-            counts, nodes, sets = [], [], []
-            for text in batch.column("text"):
-                values = shingles(text.as_py(), hashes, shingle_words)
-                held = values.tobytes()
-                node = xxhash.xxh64_intdigest(held) - 2**63 if held else None
-                counts.append(len(values))
-                nodes.append(node)
-                sets.append(None if node is None or node in seen else held)
-                seen.add(node)
-            if len(seen) > CACHED_WORDS:
-                seen.clear()
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(counts, pa.int64()), pa.array(nodes, pa.int64()),
-                                              pa.array(sets, pa.binary())], ["id", "n_shingles", "node", "shingles"])
-
-    return docs.mapInArrow(encode, f"id {docs.schema['id'].dataType.simpleString()}, n_shingles long, node long, shingles binary")
+def _first_seen(nodes: list, seen: set) -> list[int]:
+    """Where a node comes that the task has not met lately; copies of a text give the same node."""
+    if len(seen) > CACHED_WORDS:
+        seen.clear()
+    return [i for i, node in enumerate(nodes) if node is not None and node not in seen and not seen.add(node)]
 
 
 def similar_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS,
@@ -111,10 +101,17 @@ def similar_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     link with nothing. Rows that repeat an id are repeated in the result. A row
     without an id takes part and gets its group's smallest id, if any.
     """
-    sets = shingle_sets(df, id_col, text_col, shingle_words)  # twice the size of the texts, so found anew for each step
-    docs = stored(sets.select("id", "n_shingles", "node"), "nodes")
+    texts = df.select(column(id_col).alias("id"), column(text_col).cast("binary").alias("text"))
+
+    def name(batches):
+        for part, sets, nodes in shingle_sets(batches, shingle_words):
+            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(map(len, sets), pa.int64()), pa.array(nodes, pa.int64())],
+                                             ["id", "n_shingles", "node"])
+
+    id_type = texts.schema["id"].dataType.simpleString()
+    docs = stored(texts.mapInArrow(name, f"id {id_type}, n_shingles long, node long"), "nodes")
     distinct = docs.groupBy("node").agg(F.min("id").alias("least")).where("node is not null")
-    roots = component_roots(similar_links(sets.where("shingles is not null").select("node", "shingles"), percent, capacity))
+    roots = component_roots(similar_links(texts.select("text"), shingle_words, percent, capacity))
     members = roots.unionAll(roots.select(F.col("root").alias("node"), "root").distinct())
     linked = members.join(distinct, "node")
     smallest = linked.groupBy("root").agg(F.min("least").alias("component"))
@@ -124,11 +121,24 @@ def similar_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return docs.join(known, "node", "left").select(F.col("id").alias(id_col), "n_shingles", own.alias("component_id"))
 
 
-def similar_links(sets: DataFrame, percent: int = PERCENT, capacity: int = CAPACITY) -> DataFrame:
-    """Links (``a``, ``b``) that connect all similar ones of the sets (``node``, ``shingles``); a set may repeat."""
-    held = pivot_regions(sets, percent)
+def similar_links(texts: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT,
+                  capacity: int = CAPACITY) -> DataFrame:
+    """Links (``a``, ``b``) that connect the nodes of all similar ones of the texts (a binary ``text``).
+
+    Shingles take twice the room of their text, so each step finds them anew and none stores them all.
+    """
+    held = pivot_regions(texts, shingle_words, percent)
     regions = stored(held.unionAll(held.select("region", F.col("region").alias("node")).distinct()), "regions")
-    needed = sets.join(regions.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
+
+    def encode(batches):
+        seen: set[int] = set()
+        for _, sets, nodes in shingle_sets(batches, shingle_words):
+            new = _first_seen(nodes, seen)
+            yield pa.RecordBatch.from_arrays([pa.array([nodes[i] for i in new], pa.int64()),
+                                              pa.array([sets[i].tobytes() for i in new], pa.binary())], ["node", "shingles"])
+
+    needed = (texts.mapInArrow(encode, "node long, shingles binary")
+              .join(regions.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]))
     members = stored(regions.join(needed, "node").select("region", "node", "shingles"), "members")
     large = (members.groupBy("region").agg(F.sum(F.octet_length("shingles") / 8).alias("weight"), F.count(F.lit(1)).alias("sets"))
              .where(F.col("weight") > capacity))
@@ -138,30 +148,30 @@ def similar_links(sets: DataFrame, percent: int = PERCENT, capacity: int = CAPAC
     return links if large.isEmpty() else links.unionAll(_large_links(members.join(large, "region"), percent, capacity))
 
 
-def pivot_regions(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
+def pivot_regions(texts: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """The ``region``, named by its pivot, of each ``node`` that shares an anchor with a smaller one."""
     def count(counts, batch):
-        values = np.frombuffer(b"".join(batch.column("shingles").to_pylist()), np.uint64)
-        counts += np.bincount((values >> LOW_BITS).astype(np.int64), minlength=len(counts))
+        for _, sets, _ in shingle_sets([batch], shingle_words):
+            for values in sets:
+                np.add.at(counts, (values >> LOW_BITS).astype(np.int64), 1)
 
     def anchors(batches):
-        ranks, low = shared.value, (np.uint64(1) << LOW_BITS) - np.uint64(1)
-        for batch in batches:
-            found = []
-            for held in batch.column("shingles"):
-                values = np.frombuffer(held.as_buffer(), np.uint64)
-                values = ranks[values >> LOW_BITS] << LOW_BITS | values & low  # a number of its own for each, the rare ones first
-                found.append(np.partition(values, size - 1)[:size] if (size := _anchor_count(len(values), percent)) < len(values)
-                             else values)
-            nodes = np.repeat(batch.column("node").to_numpy(), [len(x) for x in found])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(nodes)], ["anchor", "node"])
-
-    counts = summed_counts(sets.select("shingles"), 1 << BUCKET_BITS, count)
+        ranks, low, seen = shared.value, (np.uint64(1) << LOW_BITS) - np.uint64(1), set()
+        for _, sets, nodes in shingle_sets(batches, shingle_words):
+            new, found = _first_seen(nodes, seen), [np.empty(0, np.uint64)]
+            for i in new:
+                values = ranks[sets[i] >> LOW_BITS] << LOW_BITS | sets[i] & low  # a number of its own for each, the rare ones first
+                size = _anchor_count(len(values), percent)
+                found.append(np.partition(values, size - 1)[:size])
+            owners = np.repeat(np.array([nodes[i] for i in new], np.int64), [len(x) for x in found[1:]])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(owners)], ["anchor", "node"])
+
+    counts = summed_counts(texts, 1 << BUCKET_BITS, count)
     ranks = np.empty(len(counts), np.uint64)
     ranks[np.argsort(counts, kind="stable")] = np.arange(len(counts), dtype=np.uint64)
-    shared = sets.sparkSession.sparkContext.broadcast(ranks)
+    shared = texts.sparkSession.sparkContext.broadcast(ranks)
     # Both uses below filter alike, so that they share one exchange.
-    anchored = (sets.mapInArrow(anchors, "anchor long, node long").where("anchor is not null and node is not null")
+    anchored = (texts.mapInArrow(anchors, "anchor long, node long").where("anchor is not null and node is not null")
                 .repartition("anchor"))
     pivots = anchored.groupBy("anchor").agg(F.min("node").alias("region"), F.max("node").alias("last")).where("region < last")
     return anchored.join(pivots, "anchor").where("node <> region").select("region", "node").distinct()
