@@ -42,51 +42,60 @@ LOW_BITS = np.uint64(64 - BUCKET_BITS)
 CAPACITY = 1 << 22
 #: Pivots that cut a region too large for one task.
 PIVOTS = 64
-CACHED_WORDS = 300_000
-CACHED_LENGTH = 64
+#: Nodes that a task remembers in order to pass over copies.
+SEEN_NODES = 300_000
+BASE = 0x5851F42D4C957F2D
+#: Places of the filter that tells which texts are in a region.
+FILTER = 1 << 21
 ROWS_AT_ONCE = 256
 SLACK = 1e-9
 
 
-class WordHashes(dict):
-    """The XXH64 of each word."""
+class Powers:
+    """Powers of an odd number and of its inverse modulo 2**64, for as many bytes as a text has met."""
 
-    def __missing__(self, word: bytes) -> int:
-        value = xxhash.xxh64_intdigest(word)
-        if len(word) <= CACHED_LENGTH:
-            if len(self) >= CACHED_WORDS:
-                self.clear()
-            self[word] = value
-        return value
+    def __init__(self):
+        self.up = self.down = np.ones(1, np.uint64)
 
+    def reach(self, size: int) -> None:
+        if size > len(self.up):
+            self.up, self.down = (np.cumprod(np.full(2 * size, factor, np.uint64)) for factor in (BASE, pow(BASE, -1, 2**64)))
 
-def shingles(text: bytes | None, hashes: WordHashes, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
-    """The distinct shingles of a UTF-8 text in order. A text with fewer words is one shingle, one without words has none."""
+
+def shingles(text: bytes | None, powers: Powers, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
+    """The distinct shingles of a UTF-8 text in order. A text with fewer words is one shingle, one without words has none.
+
+    A shingle's hash is a polynomial of its bytes, read off running sums over the text.
+    """
     words = (text or b"").lower().split()
     if not words:
         return np.empty(0, np.uint64)
-    values = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+    joined = np.frombuffer(b" ".join([*words, b""]), np.uint8)
+    powers.reach(len(joined))
+    sums = np.zeros(len(joined) + 1, np.uint64)
+    np.cumsum((joined + np.uint64(1)) * powers.up[:len(joined)], out=sums[1:])
+    ends = np.flatnonzero(joined == 32)
     size = min(shingle_words, len(words))
-    mixed = np.full(len(words) - size + 1, size, np.uint64)
-    for i in range(size):
-        mixed = (mixed ^ values[i:i + len(mixed)]) * np.uint64(0x9E3779B97F4A7C15)
-        mixed ^= mixed >> np.uint64(32)
-    return np.unique(mixed)
+    last = ends[size - 1:]
+    first = np.append(0, ends[:len(last) - 1] + 1)
+    mixed = (sums[last] - sums[first]) * powers.down[first]
+    mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15)
+    return np.unique(mixed ^ mixed >> np.uint64(29))
 
 
 def shingle_sets(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], list]]:
     """Small parts of the batches with each text's shingles and its node, a hash of the whole set that is null for an empty one."""
-    hashes = loaded_once("word hashes", "", lambda _: WordHashes())
+    powers = loaded_once("powers", "", lambda _: Powers())
     for batch in batches:
         for at in range(0, batch.num_rows, ROWS_AT_ONCE):
             part = batch.slice(at, ROWS_AT_ONCE)
-            sets = [shingles(text.as_py(), hashes, shingle_words) for text in part.column("text")]
+            sets = [shingles(text.as_py(), powers, shingle_words) for text in part.column("text")]
             yield part, sets, [xxhash.xxh64_intdigest(x.tobytes()) - 2**63 if len(x) else None for x in sets]
 
 
 def _first_seen(nodes: list, seen: set) -> list[int]:
     """Where a node comes that the task has not met lately; copies of a text give the same node."""
-    if len(seen) > CACHED_WORDS:
+    if len(seen) > SEEN_NODES:
         seen.clear()
     return [i for i, node in enumerate(nodes) if node is not None and node not in seen and not seen.add(node)]
 
@@ -130,15 +139,20 @@ def similar_links(texts: DataFrame, shingle_words: int = SHINGLE_WORDS, percent:
     held = pivot_regions(texts, shingle_words, percent)
     regions = stored(held.unionAll(held.select("region", F.col("region").alias("node")).distinct()), "regions")
 
+    def mark(counts, batch):
+        counts[batch.column("node").to_numpy() & (FILTER - 1)] = 1
+
+    # Most texts are in no region, and a filter by part of the node spares sending their shingles to the join.
+    wanted = texts.sparkSession.sparkContext.broadcast(summed_counts(regions.select("node"), FILTER, mark) > 0)
+
     def encode(batches):
         seen: set[int] = set()
         for _, sets, nodes in shingle_sets(batches, shingle_words):
-            new = _first_seen(nodes, seen)
+            new = [i for i in _first_seen(nodes, seen) if wanted.value[nodes[i] & (FILTER - 1)]]
             yield pa.RecordBatch.from_arrays([pa.array([nodes[i] for i in new], pa.int64()),
                                               pa.array([sets[i].tobytes() for i in new], pa.binary())], ["node", "shingles"])
 
-    needed = (texts.mapInArrow(encode, "node long, shingles binary")
-              .join(regions.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]))
+    needed = texts.mapInArrow(encode, "node long, shingles binary").dropDuplicates(["node"])
     members = stored(regions.join(needed, "node").select("region", "node", "shingles"), "members")
     large = (members.groupBy("region").agg(F.sum(F.octet_length("shingles") / 8).alias("weight"), F.count(F.lit(1)).alias("sets"))
              .where(F.col("weight") > capacity))

@@ -18,6 +18,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -37,9 +38,11 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: Spaces where a text can be cut: the ones after a character that is surely no white space.
 CUT = re.compile(r"(?<=[^\s\u180e]) ")
 AFTER_SPACE = re.compile(r"[\s\u180e] ")
-CACHED_WORDS = 250_000
+CACHED_WORDS = 600_000
 CACHED_LENGTH = 64
 ROWS_AT_ONCE = 64
+#: Signs that often follow a word, and which byte-level vocabularies split from letters.
+SIGNS = ",.;:!?"
 #: Distinct pairs whose counts are summed, broadcast and looked up together. More pairs take more passes.
 PAIRS_AT_ONCE = 1 << 22
 #: A pair of ids is one number: the first id times this, plus the second.
@@ -71,25 +74,41 @@ class Words(dict):
         self.first_bytes = {i: token for token, i in ranks.items()}
         library = SentencePieceProcessor(model_file=paths[1])
         self.second, self.second_bytes, self.space = library.encode, {}, [library.piece_to_id(SPACE)]
+        self.neighbours, self.signs = set(), {}
         for i in range(library.get_piece_size()):
             piece = library.id_to_piece(i)
             if SPACE in piece.lstrip(SPACE):
                 raise ValueError(f"{paths[1]}: {piece!r} runs over the start of a word")
             self.second_bytes[i] = (bytes([int(piece[3:5], 16)]) if library.is_byte(i)
                                     else piece.replace(SPACE, " ").encode())
+            self.neighbours.update(map(add, piece, piece[1:]))
+        for sign in SIGNS:
+            first, second = self.first(sign), [library.piece_to_id(sign)]
+            if self.second_bytes[second[0]] == sign.encode() and len(first) == 1:
+                self.signs[sign] = _aligned(first, [1], second, [1])
 
     def __missing__(self, word: str) -> tuple[int, int, int, str, bytes] | None:
-        text = " " + word
-        first, second = self.first(text), self.second(word) if word else self.space
-        first_bytes, second_bytes = [self.first_bytes[i] for i in first], [self.second_bytes[i] for i in second]
-        same = b"".join(first_bytes) == b"".join(second_bytes) == text.encode()
-        found = _aligned(first, [*map(len, first_bytes)], second, [*map(len, second_bytes)]) if same else None
+        if len(word) > 1 and word[-1] in self.signs and word[-2].isalpha() and word[-2:] not in self.neighbours:
+            # Both tokenizers cut before the sign, and the word without it is known, or will be met again.
+            found = self[word[:-1]]
+            if found:
+                a, b, groups, text, links = self.signs[word[-1]]
+                found = found[0] + a, found[1] + b, found[2] + groups, f"{found[3]};{text}", found[4] + links
+        else:
+            found = self._align(word)
         if len(word) <= CACHED_LENGTH:
             if len(self) >= CACHED_WORDS:
                 self.clear()
             self[word] = found
         return found
 
+    def _align(self, word: str) -> tuple[int, int, int, str, bytes] | None:
+        text = " " + word
+        first, second = self.first(text), self.second(word) if word else self.space
+        first_bytes, second_bytes = [self.first_bytes[i] for i in first], [self.second_bytes[i] for i in second]
+        same = b"".join(first_bytes) == b"".join(second_bytes) == text.encode()
+        return _aligned(first, [*map(len, first_bytes)], second, [*map(len, second_bytes)]) if same else None
+
     def of(self, text: str | None) -> list:
         """The entries of a text's words, none if the text cannot be aligned."""
         if not text:
@@ -184,10 +203,10 @@ def _counted(linked: DataFrame) -> PairCounts:
     table = PairCounts(distinct)
     shared = spark.sparkContext.broadcast(table)
 
-    def add(counts, batch):
+    def count(counts, batch):
         np.add.at(counts, shared.value.numbers(batch.column("pair").to_numpy()), batch.column("texts").to_numpy())
 
-    table.complete(summed_counts(linked, len(distinct), add))
+    table.complete(summed_counts(linked, len(distinct), count))
     return table
 
 
