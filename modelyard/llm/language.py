@@ -39,7 +39,8 @@ def in_held_out_fold(doc_id: Column) -> Column:
 
 def letters(text: str | None) -> bytes:
     """The text's words in lower case, with one space for whatever stands between them."""
-    return NOT_LETTERS.sub(" ", (text or "").lower()).strip().encode()
+    words = NOT_LETTERS.sub(" ", (text or "").lower()).strip()
+    return words.encode() if any(map(str.isalpha, words)) else b""  # signs like ½ and ③ are word characters too
 
 
 def learn_dictionaries(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",

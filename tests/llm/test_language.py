@@ -20,7 +20,7 @@ def test_odd_texts_and_labels(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     known = language.learn_dictionaries(docs)
     long = docs.where("lang = 'fr'").first().text * 200
-    rows = [(1, None, "fr", "x"), (2, "", None, None), (3, "12 !?_", "de", "x"), (4, long, None, None), (4, long, None, None)]
+    rows = [(1, None, "fr", "x"), (2, "", None, None), (3, "12 !?_ ½ ①②③", "de", "x"), (4, long, None, None), (4, long, None, None)]
     got = language.identify(spark.createDataFrame(rows, SCHEMA), known)
     assert got.columns == ["doc_id", "text", "lang", "lang_pred", "score", "accepted"]
     assert [(r.doc_id, r.lang_pred, r.accepted) for r in got.orderBy("doc_id").collect()] == [
