@@ -69,7 +69,8 @@ def metric_name(settings_name) -> F.Column:
     return F.lower(settings_name)
 
 
-def _known(task, name) -> F.Column:
+def known_metric(task, name) -> F.Column:
+    """Whether a lower-case metric name is one that runs of this task record."""
     cond = F.lit(False)
     for t, names in METRIC_COLUMNS.items():
         cond = cond | ((task == t) & name.isin(list(names)))
@@ -91,7 +92,7 @@ def runs_with_metric(runs: DataFrame, settings: DataFrame) -> DataFrame:
     ``known`` (a name this task understands) and ``value``."""
     r = distinct_runs(runs).join(current_settings(settings), BRANCH, "left")
     name = metric_name(F.col("metric_name"))
-    return r.withColumn("metric", name).withColumn("known", _known(F.col("task"), name)).withColumn(
+    return r.withColumn("metric", name).withColumn("known", known_metric(F.col("task"), name)).withColumn(
         "value", metric_value(F.col("task"), name))
 
 

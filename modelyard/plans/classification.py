@@ -22,7 +22,7 @@ from modelyard.functions import key_fraction
 from modelyard.operators import confusion, curves, features, gate
 from modelyard.plans.profiling import AGE_SPLITS, CREDIT_FEATURES, LABEL
 from modelyard.session import output_folder, owns, read_if_written, read_table, run_folder, write_mode
-from modelyard.sources import files, history, libsvm
+from modelyard.sources import files, history, publications, libsvm
 
 SEED = 42
 CV_SEED = "12345"
@@ -344,14 +344,15 @@ def _test_area(scored: DataFrame) -> float | None:
 
 
 def _gate_accepts(area: float | None, earlier: DataFrame, settings: DataFrame) -> bool:
-    """The gate rule for a run's area; a branch without a metric name accepts every run."""
+    """The gate rule for a run's area. A branch without a metric name accepts every run, one with an unknown name none."""
     setting = gate.current_settings(settings).first()
     name = setting["metric_name"] if setting else None
     latest = earlier.orderBy(F.col("recorded_at").desc(), F.col("run_id").desc()).select("area_under_roc").first()
     value, previous, first_min, min_gain = (F.lit(x).cast("double") for x in (
         area, latest[0] if latest else None, setting["first_min"] if setting else None,
         setting["min_gain_pct"] if setting else None))
-    passed = gate.decide(value, previous, first_min, min_gain, F.lit(name).cast("string"), F.lit(True))
+    name = F.lit(name).cast("string")
+    passed = gate.decide(value, previous, first_min, min_gain, name, gate.known_metric(F.lit("binomial"), gate.metric_name(name)))
     return bool(settings.sparkSession.range(1).select(passed).first()[0])
 
 
@@ -372,6 +373,7 @@ def credit_csv_round_trip(spark: SparkSession, root: str, out_dir: str | None =
     """Write the credit table as header CSV into a new output folder and read it back with inferred types."""
     path = output_folder(spark, "credit-csv", out_dir)
     files.write_csv(read_table(spark, root, "credit_accounts"), path)
+    publications.finish(spark, path, out_dir)
     return files.read_inferred_csv(spark, path)
 
 

@@ -11,12 +11,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions import clamp
 from modelyard.operators.ordered import asc, position_in_group
+from modelyard.operators.top_products import top_products
 from modelyard.session import owns, work_root, write_mode
 
 DEFAULT_RANK = 30
@@ -125,3 +128,59 @@ def predict_ratings(model: FactorModel, rows: DataFrame) -> DataFrame:
     indexed = rows.join(model.users, "user_id").join(model.items, "item_id")
     scored = model.als.transform(indexed)
     return scored.withColumn("prediction", F.col("prediction").cast("double")).drop("user_ix", "item_ix")
+
+
+def item_vectors(model: FactorModel) -> DataFrame:
+    """The factors of each item under its own id: item_id, vector."""
+    factors = model.als.itemFactors.select(F.col("id").alias("item_ix"), F.col("features").cast("array<double>").alias("vector"))
+    return factors.join(model.items, "item_ix").select("item_id", "vector")
+
+
+def fold_in_users(model: FactorModel, rows: DataFrame, reg_param: float = DEFAULT_REG) -> DataFrame:
+    """Vectors for users whom the model has not seen, from their own (user_id, item_id, rating) rows.
+
+    With the item factors fixed, a user's vector is a regularised least-squares
+    solution over the user's ratings of known items; repeated pairs count each
+    time. Users without such a rating are left out. Returns user_id, vector.
+    """
+    rated = rows.join(item_vectors(model), "item_id").select("user_id", F.col("rating").cast("double").alias("rating"), "vector")
+
+    def solve(batches):
+        user, sums = None, None
+        for batch in batches:
+            users = batch.column("user_id").to_numpy()
+            vectors = batch.column("vector").flatten().to_numpy().reshape(len(users), -1)
+            both = np.column_stack([vectors, batch.column("rating").to_numpy()])
+            cuts = [0, *(np.flatnonzero(users[1:] != users[:-1]) + 1).tolist(), len(users)]
+            done = []
+            for start, end in zip(cuts, cuts[1:]):
+                part = both[start:end]
+                if start < end and users[start] != user:
+                    if sums is not None:
+                        done.append((user, _solved(*sums, reg_param)))
+                    user, sums = users[start], (0, 0)
+                if start < end:
+                    sums = sums[0] + end - start, sums[1] + part.T @ part
+            yield _vector_rows(done)
+        if sums is not None:
+            yield _vector_rows([(user, _solved(*sums, reg_param))])
+
+    return rated.repartition("user_id").sortWithinPartitions("user_id").mapInArrow(solve, "user_id long, vector array<double>")
+
+
+def _solved(count: int, products: np.ndarray, reg_param: float) -> np.ndarray:
+    """The vector from the sums of products of item factors, with the ratings as the last row and column."""
+    size = len(products) - 1
+    return np.linalg.solve(products[:size, :size] + reg_param * count * np.eye(size), products[:size, size])
+
+
+def _vector_rows(rows: list) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([int(user) for user, _ in rows], pa.int64()),
+                                       pa.array([vector for _, vector in rows], pa.list_(pa.float64()))], ["user_id", "vector"])
+
+
+def recommend_to_new_users(model: FactorModel, rows: DataFrame, n: int = 25, bounds=SCORE_BOUNDS) -> DataFrame:
+    """Top ``n`` items of users whom the model has not seen: user_id, item_id, rank, score clamped after ranking."""
+    users = fold_in_users(model, rows).withColumnRenamed("user_id", "query_id")
+    return top_products(users, item_vectors(model), n).select(
+        F.col("query_id").alias("user_id"), "item_id", "rank", clamp("score", *bounds).alias("score"))

@@ -20,7 +20,7 @@ from modelyard.functions import clamp, clamp_unit, double_text, key_fraction
 from modelyard.operators import ranking, ratings
 from modelyard.plans import recommend
 from modelyard.session import output_folder, read_table, run_folder, write_mode
-from modelyard.sources import files, history
+from modelyard.sources import files, history, publications
 
 RECS_SCHEMA = {"user": T.StructType([T.StructField("user_id", T.LongType()), T.StructField("item_id", T.LongType()),
                                      T.StructField("rank", T.IntegerType()), T.StructField("score", T.DoubleType())]),
@@ -28,6 +28,7 @@ RECS_SCHEMA = {"user": T.StructType([T.StructField("user_id", T.LongType()), T.S
                                      T.StructField("rank", T.IntegerType()), T.StructField("score", T.DoubleType())])}
 RAW_COLUMNS = ["user_id", "item_id", "affinity", "dataset"]
 TRAIN_FRACTION = 0.7
+KNOWN_FRACTION = 0.9
 CV_GRID = {"rank": (10, 30), "max_iter": (5, 10), "reg_param": (0.01, 0.1)}
 CV_FOLDS = 3
 CV_SEED = "12345"
@@ -140,6 +141,17 @@ def stage_snapshots(spark: SparkSession, root: str, run_key: str = "run-1", stag
     return back.select("run_key", "stage", "dataset", "user_id", "item_id", "rating")
 
 
+def item_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Per item its valid ratings, distinct users and mean rating."""
+    return rated_items(_valid(spark, root))
+
+
+def rated_items(valid: DataFrame) -> DataFrame:
+    """Per item the number of rating rows, the distinct users and the mean rating."""
+    return valid.groupBy("item_id").agg(F.count(F.lit(1)).alias("ratings"), F.countDistinct("user_id").alias("users"),
+                                        F.avg("rating").alias("mean_rating"))
+
+
 def rating_text_records(spark: SparkSession, lines: DataFrame, quarantine_path: str,
                         col: str = "value") -> DataFrame:
     """Typed ratings from comma-joined ``user,item,rating`` lines.
@@ -207,31 +219,41 @@ def recommendation_job(spark: SparkSession, raw: DataFrame, out_dir: str, by: st
 
 def user_top_items(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Each user's 25 best items from a model fitted on every valid rating."""
-    run = recommendation_job(spark, _raw(spark, root), output_folder(spark, "user-top-items", out_dir), "user", 25)
+    out = output_folder(spark, "user-top-items", out_dir)
+    run = recommendation_job(spark, _raw(spark, root), out, "user", 25)
+    publications.finish(spark, out, out_dir)
     return spark.read.csv(run.lists, header=True, schema=RECS_SCHEMA["user"])
 
 
 def user_top_items_from_csv(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
     """Each user's 25 best items, from header CSV files of raw ratings to the written lists."""
-    run = recommendation_job(spark, read_raw_ratings(spark, path), output_folder(spark, "user-top-items", out_dir), "user", 25)
+    out = output_folder(spark, "user-top-items", out_dir)
+    run = recommendation_job(spark, read_raw_ratings(spark, path), out, "user", 25)
+    publications.finish(spark, out, out_dir)
     return spark.read.csv(run.lists, header=True, schema=RECS_SCHEMA["user"])
 
 
 def item_top_users(spark: SparkSession, root: str, out_dir: str | None = None, n: int = 1000) -> DataFrame:
     """Each item's 1000 most likely users, keyed by item."""
-    run = recommendation_job(spark, _raw(spark, root), output_folder(spark, "item-top-users", out_dir), "item", n)
+    out = output_folder(spark, "item-top-users", out_dir)
+    run = recommendation_job(spark, _raw(spark, root), out, "item", n)
+    publications.finish(spark, out, out_dir)
     return spark.read.csv(run.lists, header=True, schema=RECS_SCHEMA["item"])
 
 
 def user_top_items_metrics(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """In-sample quality of the per-user job."""
-    run = recommendation_job(spark, _raw(spark, root), output_folder(spark, "user-top-items", out_dir), "user", 25)
+    out = output_folder(spark, "user-top-items", out_dir)
+    run = recommendation_job(spark, _raw(spark, root), out, "user", 25)
+    publications.finish(spark, out, out_dir)
     return spark.read.parquet(run.metrics)
 
 
 def item_top_users_metrics(spark: SparkSession, root: str, out_dir: str | None = None, n: int = 1000) -> DataFrame:
     """In-sample quality of the per-item job."""
-    run = recommendation_job(spark, _raw(spark, root), output_folder(spark, "item-top-users", out_dir), "item", n)
+    out = output_folder(spark, "item-top-users", out_dir)
+    run = recommendation_job(spark, _raw(spark, root), out, "item", n)
+    publications.finish(spark, out, out_dir)
     return spark.read.parquet(run.metrics)
 
 
@@ -272,7 +294,7 @@ def user_top_items_holdout_metrics(spark: SparkSession, root: str, out_dir: str
 
 def model_save_reload(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Predictions of the fitted model and of its saved-and-reloaded copy, per valid pair."""
-    path = output_folder(spark, "factor-model", path)
+    under, path = path, output_folder(spark, "factor-model", path)
     valid = _valid(spark, root)
     model = recommend.fit_factor_model(valid)
     model.save(path)
@@ -282,10 +304,29 @@ def model_save_reload(spark: SparkSession, root: str, path: str | None = None) -
     b = recommend.predict_ratings(reloaded, pairs).withColumnRenamed("prediction", "reloaded_prediction")
     both = a.join(b, ["user_id", "item_id"]).select("user_id", "item_id", "prediction", "reloaded_prediction")
     both.write.parquet(f"{path}/predictions")
+    publications.finish(spark, path, under)
     model.release()
     return spark.read.parquet(f"{path}/predictions")
 
 
+def new_user_recommendations(spark: SparkSession, root: str, out_dir: str | None = None,
+                             known_fraction: float = KNOWN_FRACTION) -> DataFrame:
+    """The 25 best items of users whom the saved model has never seen, from their own ratings.
+
+    The model is fitted on a keyed share of the users, saved and loaded again;
+    the others are served without another fit.
+    """
+    out = output_folder(spark, "new-users", out_dir)
+    valid = _valid(spark, root).withColumn("known", key_fraction("user_id") < known_fraction)
+    fitted = recommend.fit_factor_model(valid.where("known"))
+    fitted.save(f"{out}/model")
+    fitted.release()
+    model = recommend.FactorModel.load(spark, f"{out}/model")
+    recommend.recommend_to_new_users(model, valid.where("not known")).write.parquet(f"{out}/lists")
+    publications.finish(spark, out, out_dir)
+    return spark.read.parquet(f"{out}/lists")
+
+
 def recommendations_per_dataset(spark: SparkSession, root: str, out_dir: str | None = None,
                                 n: int = 1000) -> DataFrame:
     """The per-item job run independently for every dataset value, results tagged by dataset.
@@ -446,3 +487,7 @@ FROM lists GROUP BY user_id"""
 
 STAGE_SNAPSHOTS_SQL = "WITH" + _SQL_VALID + """
 SELECT 'run-1' AS run_key, 'normalized' AS stage, dataset, user_id, item_id, rating FROM ok"""
+
+ITEM_RATINGS_SQL = f"""
+SELECT item_id, count(*) AS ratings, count(DISTINCT user_id) AS users, avg(rating) AS mean_rating
+FROM ({NORMALIZED_RATINGS_SQL}) GROUP BY item_id"""

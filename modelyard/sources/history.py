@@ -4,10 +4,9 @@ The history is an append-only Parquet table partitioned by pipeline and
 branch, the index the promotion gate reads. Appends skip run ids already
 recorded (a left-anti join against the table), so a retried job adds nothing.
 
-Stage snapshots save an intermediate table per run, stage and dataset. Under a
-root made by this run, dynamic partition overwrite replaces only the
-partitions written; under any other root a snapshot that already exists is
-an error, and new ones are appended.
+Stage snapshots save an intermediate table per run, stage and dataset. A rerun
+publishes a new version of the datasets it writes; readers get the newest
+complete version of each dataset, and other runs and stages stay as they are.
 """
 
 from __future__ import annotations
@@ -15,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
-from modelyard.session import owns, read_if_written
+from modelyard.session import read_if_written
+from modelyard.sources import publications
 
 HISTORY_COLUMNS = ["run_id", "user_name", "pipeline_id", "branch_id", "recorded_at", "algorithm", "task",
                    "dataset_rows", "tuned", "params", "accuracy"]
@@ -47,22 +46,12 @@ def append_runs(spark: SparkSession, runs: DataFrame, path: str) -> int:
     return n
 
 
-def write_snapshot(df: DataFrame, root: str, run_key: str, stage: str,
-                   partition_cols=("run_key", "stage", "dataset")) -> None:
-    """Save ``df`` under ``root`` as the (run_key, stage) snapshot, partitioned by run,
-    stage and dataset; under a root of this run, only the partitions written are replaced."""
-    tagged = df.withColumn("run_key", F.lit(run_key)).withColumn("stage", F.lit(stage))
-    if owns(root):
-        (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_cols).parquet(root))
-        return
-    try:
-        exists = read_snapshot(df.sparkSession, root, run_key, stage).limit(1).count() > 0
-    except AnalysisException:
-        exists = False
-    if exists:
-        raise FileExistsError(f"snapshot {run_key}/{stage} already exists under {root}")
-    tagged.write.mode("append").partitionBy(*partition_cols).parquet(root)
+def write_snapshot(df: DataFrame, root: str, run_key: str, stage: str) -> None:
+    """Save ``df`` under ``root`` as the (run_key, stage) snapshot, partitioned by ``dataset``.
+
+    Datasets in ``df`` replace those of an earlier snapshot; its others remain.
+    """
+    publications.publish(df, _stage_folder(root, run_key, stage), ("dataset",))
 
 
 def _folder_name(value: str) -> str:
@@ -70,9 +59,22 @@ def _folder_name(value: str) -> str:
     return "".join(f"%{ord(c):02X}" if c < " " or c in "\"#%'*/:=?\\\x7f{[]^" else c for c in value)
 
 
+def _stage_folder(root: str, run_key: str, stage: str) -> str:
+    return f"{root.rstrip('/')}/run_key={_folder_name(run_key)}/stage={_folder_name(stage)}"
+
+
 def read_snapshot(spark: SparkSession, root: str, run_key: str, stage: str) -> DataFrame:
-    """Rows of one run and stage, read from their own folder, with all partition values as text."""
-    path = f"{root.rstrip('/')}/run_key={_folder_name(run_key)}/stage={_folder_name(stage)}"
-    found = spark.read.parquet(path).schema
-    as_text = T.StructType([T.StructField("dataset", T.StringType()) if f.name == "dataset" else f for f in found])
-    return spark.read.schema(as_text).parquet(path).withColumns({"run_key": F.lit(run_key), "stage": F.lit(stage)})
+    """Rows of one run and stage, each dataset in its newest version, with all partition values as text."""
+    folder = _stage_folder(root, run_key, stage)
+    paths = [f"{folder}/{version}" for version in publications.versions(spark, folder)]
+    if not paths:
+        raise FileNotFoundError(f"no snapshot {run_key}/{stage} under {root}")
+    reader = spark.read.option("basePath", folder).option("mergeSchema", True)
+    as_text = T.StructType([T.StructField(f.name, T.StringType()) if f.name in ("dataset", "version") else f
+                            for f in reader.parquet(*paths).schema])
+    rows = reader.schema(as_text).parquet(*paths)
+    if len(paths) > 1:
+        newest = rows.groupBy("dataset").agg(F.max("version").alias("newest"))
+        rows = rows.join(newest.withColumnRenamed("dataset", "of"),
+                         F.col("dataset").eqNullSafe(F.col("of")) & (F.col("version") == F.col("newest"))).drop("of", "newest")
+    return rows.drop("version").withColumns({"run_key": F.lit(run_key), "stage": F.lit(stage)})

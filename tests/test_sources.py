@@ -40,7 +40,7 @@ def test_outputs_stand_beside_what_a_folder_holds(spark, sf001):
         files.write_csv(accounts, path)
     first, second = (classification.credit_csv_round_trip(spark, sf001, path) for _ in range(2))
     assert first.count() == second.count() == accounts.count()
-    assert len(os.listdir(path)) == 3 and os.path.exists(os.path.join(path, "keep.csv"))
+    assert sum(name.startswith("run-") for name in os.listdir(path)) == 2 and os.path.exists(os.path.join(path, "keep.csv"))
 
 
 def test_libsvm_lines_with_odd_rows(spark):
@@ -95,14 +95,16 @@ def test_snapshots_replace_only_their_partitions(spark):
     assert sorted(r["x"] for r in history.read_snapshot(spark, root, "run-a", "s").collect()) == [9, 9]
 
 
-def test_snapshots_under_a_foreign_root_only_add(spark):
+def test_snapshots_are_replaced_under_any_root(spark):
     root = os.path.join(fresh_dir(), "snap")
-    a = spark.createDataFrame([("d1", 1)], "dataset string, x int")
+    a = spark.createDataFrame([("d1", 1), (None, 2)], "dataset string, x int")
     history.write_snapshot(a, root, "run-a", "s")
     history.write_snapshot(a, root, "run-b", "s")
-    with pytest.raises(FileExistsError):
-        history.write_snapshot(a, root, "run-a", "s")
-    assert history.read_snapshot(spark, root, "run-a", "s").count() == 1
+    history.write_snapshot(a.withColumn("x", F.col("x") + 10), root, "run-a", "s")
+    assert sorted(r.x for r in history.read_snapshot(spark, root, "run-a", "s").collect()) == [11, 12]
+    assert sorted(r.x for r in history.read_snapshot(spark, root, "run-b", "s").collect()) == [1, 2]
+    with pytest.raises(FileNotFoundError):
+        history.read_snapshot(spark, root, "run-c", "s")
 
 
 def test_snapshot_keys_stay_text(spark):
