@@ -27,10 +27,11 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from modelyard.llm.components import component_roots
 from modelyard.llm.dense_counts import summed_counts
-from modelyard.llm.tables import column, loaded_once, stored
+from modelyard.llm.tables import column, distinct, loaded_once, stored
 from modelyard.session import read_table
 
 SHINGLE_WORDS = 4
@@ -80,7 +81,7 @@ def shingles(text: bytes | None, powers: Powers, shingle_words: int = SHINGLE_WO
     first = np.append(0, ends[:len(last) - 1] + 1)
     mixed = (sums[last] - sums[first]) * powers.down[first]
     mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15)
-    return np.unique(mixed ^ mixed >> np.uint64(29))
+    return distinct(mixed ^ mixed >> np.uint64(29))
 
 
 def shingle_sets(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], list]]:
@@ -113,31 +114,43 @@ def similar_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     texts = df.select(column(id_col).alias("id"), column(text_col).cast("binary").alias("text"))
 
     def name(batches):
+        counts = np.zeros(1 << BUCKET_BITS, np.int64)
         for part, sets, nodes in shingle_sets(batches, shingle_words):
-            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(map(len, sets), pa.int64()), pa.array(nodes, pa.int64())],
-                                             ["id", "n_shingles", "node"])
-
-    id_type = texts.schema["id"].dataType.simpleString()
-    docs = stored(texts.mapInArrow(name, f"id {id_type}, n_shingles long, node long"), "nodes")
-    distinct = docs.groupBy("node").agg(F.min("id").alias("least")).where("node is not null")
-    roots = component_roots(similar_links(texts.select("text"), shingle_words, percent, capacity))
+            for values in sets:
+                np.add.at(counts, (values >> LOW_BITS).astype(np.int64), 1)
+            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(map(len, sets), pa.int64()), pa.array(nodes, pa.int64()),
+                                              pa.nulls(part.num_rows, pa.binary())], names)
+        yield pa.RecordBatch.from_arrays([pa.nulls(1, id_field.type), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()),
+                                          pa.array([counts.tobytes()], pa.binary())], names)
+
+    def add(counts, batch):
+        for part in batch.column("counts"):
+            counts += np.frombuffer(part.as_buffer(), np.int64)
+
+    names, id_type = ["id", "n_shingles", "node", "counts"], texts.schema["id"].dataType
+    id_field = to_arrow_schema(texts.select("id").schema).field(0)
+    rows = stored(texts.mapInArrow(name, f"id {id_type.simpleString()}, n_shingles long, node long, counts binary"), "nodes")
+    counts = summed_counts(rows.where("counts is not null").select("counts"), 1 << BUCKET_BITS, add)
+    docs = rows.where("counts is null").drop("counts")
+    known = docs.groupBy("node").agg(F.min("id").alias("least")).where("node is not null")
+    roots = component_roots(similar_links(texts.select("text"), counts, shingle_words, percent, capacity))
     members = roots.unionAll(roots.select(F.col("root").alias("node"), "root").distinct())
-    linked = members.join(distinct, "node")
+    linked = members.join(known, "node")
     smallest = linked.groupBy("root").agg(F.min("least").alias("component"))
     groups = linked.join(smallest, "root").select("node", "component")
-    known = distinct.join(groups, "node", "left").select("node", F.coalesce("component", "least").alias("component"))
+    known = known.join(groups, "node", "left").select("node", F.coalesce("component", "least").alias("component"))
     own = F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("component"))
     return docs.join(known, "node", "left").select(F.col("id").alias(id_col), "n_shingles", own.alias("component_id"))
 
 
-def similar_links(texts: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT,
+def similar_links(texts: DataFrame, counts: np.ndarray, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT,
                   capacity: int = CAPACITY) -> DataFrame:
     """Links (``a``, ``b``) that connect the nodes of all similar ones of the texts (a binary ``text``).
 
+    ``counts`` tells how many shingles of all texts begin with the same bits.
     Shingles take twice the room of their text, so each step finds them anew and none stores them all.
     """
-    held = pivot_regions(texts, shingle_words, percent)
-    regions = stored(held.unionAll(held.select("region", F.col("region").alias("node")).distinct()), "regions")
+    regions = stored(pivot_regions(texts, counts, shingle_words, percent), "regions")
 
     def mark(counts, batch):
         counts[batch.column("node").to_numpy() & (FILTER - 1)] = 1
@@ -153,22 +166,18 @@ def similar_links(texts: DataFrame, shingle_words: int = SHINGLE_WORDS, percent:
                                               pa.array([sets[i].tobytes() for i in new], pa.binary())], ["node", "shingles"])
 
     needed = texts.mapInArrow(encode, "node long, shingles binary").dropDuplicates(["node"])
-    members = stored(regions.join(needed, "node").select("region", "node", "shingles"), "members")
-    large = (members.groupBy("region").agg(F.sum(F.octet_length("shingles") / 8).alias("weight"), F.count(F.lit(1)).alias("sets"))
-             .where(F.col("weight") > capacity))
-    small = members.join(large, "region", "left_anti").withColumn("label", F.col("node"))
-    links = _joined(small.withColumnRenamed("region", "task"), percent)
-    large = stored(large, "large")
-    return links if large.isEmpty() else links.unionAll(_large_links(members.join(large, "region"), percent, capacity))
-
-
-def pivot_regions(texts: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """The ``region``, named by its pivot, of each ``node`` that shares an anchor with a smaller one."""
-    def count(counts, batch):
-        for _, sets, _ in shingle_sets([batch], shingle_words):
-            for values in sets:
-                np.add.at(counts, (values >> LOW_BITS).astype(np.int64), 1)
-
+    large = stored(regions.groupBy("region").agg(F.sum("size").alias("weight"), F.count(F.lit(1)).alias("sets"))
+                   .where(F.col("weight") > capacity), "large")
+    small = regions.join(large, "region", "left_anti").join(needed, "node")
+    links = _joined(small.select(F.col("region").alias("task"), "node", F.col("node").alias("label"), "shingles"), percent)
+    if large.isEmpty():
+        return links
+    members = regions.select("region", "node").join(large, "region").join(needed, "node")
+    return links.unionAll(_large_links(stored(members, "members"), percent, capacity))
+
+
+def pivot_regions(texts: DataFrame, counts: np.ndarray, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
+    """The members (``node``, ``size`` of the set) of each ``region``, which is named by its pivot."""
     def anchors(batches):
         ranks, low, seen = shared.value, (np.uint64(1) << LOW_BITS) - np.uint64(1), set()
         for _, sets, nodes in shingle_sets(batches, shingle_words):
@@ -177,18 +186,22 @@ def pivot_regions(texts: DataFrame, shingle_words: int = SHINGLE_WORDS, percent:
                 values = ranks[sets[i] >> LOW_BITS] << LOW_BITS | sets[i] & low  # a number of its own for each, the rare ones first
                 size = _anchor_count(len(values), percent)
                 found.append(np.partition(values, size - 1)[:size])
-            owners = np.repeat(np.array([nodes[i] for i in new], np.int64), [len(x) for x in found[1:]])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(owners)], ["anchor", "node"])
+            times = [len(x) for x in found[1:]]
+            owners = np.repeat(np.array([nodes[i] for i in new], np.int64), times)
+            sizes = np.repeat(np.array([len(sets[i]) for i in new], np.int32), times)
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(owners), pa.array(sizes)],
+                                             ["anchor", "node", "size"])
 
-    counts = summed_counts(texts, 1 << BUCKET_BITS, count)
     ranks = np.empty(len(counts), np.uint64)
     ranks[np.argsort(counts, kind="stable")] = np.arange(len(counts), dtype=np.uint64)
     shared = texts.sparkSession.sparkContext.broadcast(ranks)
     # Both uses below filter alike, so that they share one exchange.
-    anchored = (texts.mapInArrow(anchors, "anchor long, node long").where("anchor is not null and node is not null")
+    anchored = (texts.mapInArrow(anchors, "anchor long, node long, size int").where("anchor is not null and node is not null")
                 .repartition("anchor"))
-    pivots = anchored.groupBy("anchor").agg(F.min("node").alias("region"), F.max("node").alias("last")).where("region < last")
-    return anchored.join(pivots, "anchor").where("node <> region").select("region", "node").distinct()
+    # Different sets that link share at least percent / (100 - percent) shingles, so groups of smaller ones are left out.
+    pivots = (anchored.groupBy("anchor").agg(F.min("node").alias("region"), F.max("node").alias("last"), F.max("size").alias("largest"))
+              .where((F.col("region") < F.col("last")) & (F.col("largest") * (100 - percent) >= percent)))
+    return anchored.join(pivots, "anchor").select("region", "node", "size").distinct()
 
 
 def _anchor_count(size: int, percent: int) -> int:

@@ -6,6 +6,7 @@ import sys
 from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,3 +56,9 @@ def packed(df: DataFrame, *left_out: str) -> Column:
     """The row's columns as one struct, so that no working column can clash with them."""
     kept = [column(c).alias(c) for c in df.columns if c not in left_out]
     return F.struct(*kept) if kept else F.struct(F.lit(None).cast("int").alias("_none"))
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order; for integers a sort is much faster than ``np.unique``."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values

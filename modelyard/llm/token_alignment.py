@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from modelyard.llm.dense_counts import summed_counts
 from modelyard.llm.packing import WordTokens
 from modelyard.llm.perfect_hash import PerfectHash
-from modelyard.llm.tables import column, loaded_once, stored
+from modelyard.llm.tables import column, distinct, loaded_once, stored
 from modelyard.session import read_table
 
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
@@ -171,7 +171,7 @@ def linked_pairs(df: DataFrame, first_path: str, second_path: str, text_col: str
         for batch in batches:
             for text in batch.column("text"):
                 linked = b"".join({entry[4] for entry in words.of(text.as_py())})
-                held.append((np.unique(np.frombuffer(linked, np.int64)), None))
+                held.append((distinct(np.frombuffer(linked, np.int64)), None))
                 size += len(held[-1][0])
                 if size > PAIRS_AT_ONCE:
                     held = [_added(held)]
@@ -199,14 +199,14 @@ def _pair_rows(pairs: np.ndarray, texts: np.ndarray) -> pa.RecordBatch:
 def _counted(linked: DataFrame) -> PairCounts:
     """Sum the tasks' counts of these pairs."""
     spark = linked.sparkSession
-    distinct = linked.select("pair").distinct().toArrow().column("pair").to_numpy()
-    table = PairCounts(distinct)
+    pairs = linked.select("pair").distinct().toArrow().column("pair").to_numpy()
+    table = PairCounts(pairs)
     shared = spark.sparkContext.broadcast(table)
 
     def count(counts, batch):
         np.add.at(counts, shared.value.numbers(batch.column("pair").to_numpy()), batch.column("texts").to_numpy())
 
-    table.complete(summed_counts(linked, len(distinct), count))
+    table.complete(summed_counts(linked, len(pairs), count))
     return table
 
 
