@@ -150,7 +150,7 @@ def similar_links(texts: DataFrame, counts: np.ndarray, shingle_words: int = SHI
     ``counts`` tells how many shingles of all texts begin with the same bits.
     Shingles take twice the room of their text, so each step finds them anew and none stores them all.
     """
-    regions = stored(pivot_regions(texts, counts, shingle_words, percent), "regions")
+    regions = stored(_uncovered(stored(pivot_regions(texts, counts, shingle_words, percent), "regions")), "regions")
 
     def mark(counts, batch):
         counts[batch.column("node").to_numpy() & (FILTER - 1)] = 1
@@ -204,6 +204,16 @@ def pivot_regions(texts: DataFrame, counts: np.ndarray, shingle_words: int = SHI
     return anchored.join(pivots, "anchor").select("region", "node", "size").distinct()
 
 
+def _uncovered(regions: DataFrame) -> DataFrame:
+    """The regions without those whose members all belong to the first region of their pivot too."""
+    first = regions.groupBy("node").agg(F.min("region").alias("first")).where("first < node")
+    held = regions.join(first.withColumnRenamed("node", "region"), "region").select("region", "first", "node")
+    also = regions.select(F.col("region").alias("first"), "node", F.lit(1).alias("there"))
+    covered = (held.join(also, ["first", "node"], "left").groupBy("region").agg(F.count(F.lit(1)).alias("n"), F.count("there").alias("there"))
+               .where("n = there").select("region"))
+    return regions.join(covered, "region", "left_anti")
+
+
 def _anchor_count(size: int, percent: int) -> int:
     """Among so many of its shingles, in any common order, a set has one of every similar set's first ones."""
     return size - -(-size * percent // 100) + 1
