@@ -25,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -150,7 +150,7 @@ def similar_links(texts: DataFrame, counts: np.ndarray, shingle_words: int = SHI
     ``counts`` tells how many shingles of all texts begin with the same bits.
     Shingles take twice the room of their text, so each step finds them anew and none stores them all.
     """
-    regions = stored(_uncovered(stored(pivot_regions(texts, counts, shingle_words, percent), "regions")), "regions")
+    regions = stored(_with_partners(pivot_regions(texts, counts, shingle_words, percent), percent), "regions")
 
     def mark(counts, batch):
         counts[batch.column("node").to_numpy() & (FILTER - 1)] = 1
@@ -204,14 +204,12 @@ def pivot_regions(texts: DataFrame, counts: np.ndarray, shingle_words: int = SHI
     return anchored.join(pivots, "anchor").select("region", "node", "size").distinct()
 
 
-def _uncovered(regions: DataFrame) -> DataFrame:
-    """The regions without those whose members all belong to the first region of their pivot too."""
-    first = regions.groupBy("node").agg(F.min("region").alias("first")).where("first < node")
-    held = regions.join(first.withColumnRenamed("node", "region"), "region").select("region", "first", "node")
-    also = regions.select(F.col("region").alias("first"), "node", F.lit(1).alias("there"))
-    covered = (held.join(also, ["first", "node"], "left").groupBy("region").agg(F.count(F.lit(1)).alias("n"), F.count("there").alias("there"))
-               .where("n = there").select("region"))
-    return regions.join(covered, "region", "left_anti")
+def _with_partners(regions: DataFrame, percent: int) -> DataFrame:
+    """The members whose region holds another set of a size that could be similar."""
+    by_size = Window.partitionBy("region").orderBy("size")
+    sizes = regions.withColumn("smaller", F.lag("size").over(by_size)).withColumn("larger", F.lead("size").over(by_size))
+    return sizes.where((F.col("smaller") * 100 >= F.col("size") * percent) | (F.col("size") * 100 >= F.col("larger") * percent)).select(
+        "region", "node", "size")
 
 
 def _anchor_count(size: int, percent: int) -> int:
