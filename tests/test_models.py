@@ -10,7 +10,7 @@ import pytest
 from pyspark.ml.classification import LogisticRegression, RandomForestClassificationModel
 from pyspark.sql import functions as F
 
-from modelyard.sources import history, libsvm
+from modelyard.sources import history, libsvm, publications
 from modelyard.operators import ratings as R
 from modelyard.plans import classification, recommend, recommendation
 
@@ -90,7 +90,7 @@ def test_user_job_lists_and_outputs(spark, sf0001):
     assert per_user.count() == valid.select("user_id").distinct().count()
     assert per_user.where((F.col("n") != min(25, n_items)) | (F.col("d") != F.col("n")) |
                           (F.col("m") != F.col("n"))).count() == 0
-    out = os.path.join(out, *os.listdir(out))
+    out = publications.current_folder(spark, out)
     metrics = spark.read.parquet(os.path.join(out, "metrics"))
     assert {r["metric"] for r in metrics.collect()} == {"precision", "ndcg", "map", "rmse", "r2"}
     assert spark.read.parquet(os.path.join(out, "quarantine")).count() > 0
