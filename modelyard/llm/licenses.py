@@ -105,10 +105,12 @@ def phrase_places(words: list[bytes], phrases: dict[str, str]) -> list[tuple[str
     text, found = b" " + b" ".join(words) + b" ", []
     for phrase, label in phrases.items():
         sought = b" " + phrase.encode() + b" "
+        word = counted = 0
         at = text.find(sought)
         while at >= 0:
-            found.append((label, text.count(b" ", 0, at)))
-            at = text.find(sought, at + 1)
+            word += text.count(b" ", counted, at)
+            found.append((label, word))
+            counted, at = at, text.find(sought, at + 1)
     return found
 
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 from modelyard.llm import licenses
 
@@ -61,3 +62,11 @@ def test_every_block_is_found(spark):
         assert {(b.label, b.start, b.words, round(b.containment, 9)) for b in r.blocks} == plain_blocks(texts[r.doc_id])
         assert sorted(map(tuple, r.places)) == plain_places(texts[r.doc_id])
     assert licenses.scan(df.limit(0)).count() == 0
+
+
+def test_many_phrases_in_one_text():
+    words = licenses.words_of(b"cc by nc " * 400_000)
+    started = time.process_time()
+    places = licenses.phrase_places(words, licenses.PHRASES)
+    assert [at for _, at in places] == list(range(0, len(words), 3))
+    assert time.process_time() - started < 20
