@@ -61,7 +61,9 @@ def crosstab(df: DataFrame, a: str, b: str, values=None) -> DataFrame:
         names = [r[0] for r in df.sparkSession.createDataFrame([(float(v),) for v in values], "v double")
                  .select(number_text("v")).collect()]
     counts = staged.groupBy(f"{a}_{b}").pivot("_pivot", names).agg(F.count(F.lit(1)))
-    return counts.fillna(0, names)
+    # Names such as 2.5 are no paths into a struct, so they are quoted.
+    cells = [F.coalesce(F.col("`" + n.replace("`", "``") + "`"), F.lit(0)).alias(n) for n in names]
+    return counts.select(F.col(f"`{a}_{b}`"), *cells)
 
 
 def group_min_max(df: DataFrame, group: str, value: str, lo=None, hi=None) -> DataFrame:

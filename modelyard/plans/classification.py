@@ -80,7 +80,9 @@ def svm_points(spark: SparkSession, root: str, out_dir: str | None = None) -> Da
     in the run's output folder.
     """
     points, rejected = _svm(spark, root)
-    rejected.write.parquet(f"{output_folder(spark, 'svm-points', out_dir)}/quarantine")
+    out = output_folder(spark, "svm-points", out_dir)
+    rejected.write.parquet(f"{out}/quarantine")
+    publications.finish(spark, out, out_dir)
     return points
 
 
@@ -94,7 +96,9 @@ def _svm_forest(spark: SparkSession, root: str, path: str) -> DataFrame:
 
 def svm_forest_test_error(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
     """Forest on 70% of the points; test error on the rest, scored by the reloaded model."""
-    scored = _svm_forest(spark, root, output_folder(spark, "svm-forest", model_dir))
+    out = output_folder(spark, "svm-forest", model_dir)
+    scored = _svm_forest(spark, root, out)
+    publications.finish(spark, out, model_dir)
     return scored.agg(F.count(F.lit(1)).alias("test_rows"),
                       F.sum((F.col("prediction") != F.col("label")).cast("long")).alias("errors")).select(
         "test_rows", F.coalesce("errors", F.lit(0)).cast("long").alias("errors"),
@@ -114,6 +118,7 @@ def svm_forest_report(spark: SparkSession, root: str, out_dir: str | None = None
     scored = spark.read.parquet(f"{out}/scored")
     confusion.confusion_matrix(scored).write.parquet(f"{out}/confusion")
     confusion.per_label_metrics(scored).write.parquet(f"{out}/labels")
+    publications.finish(spark, out, out_dir)
     return confusion.multiclass_report(scored).drop("run_id")
 
 
@@ -185,6 +190,7 @@ def score_all_accounts(spark: SparkSession, root: str, out_dir: str | None = Non
     data = credit_rows(credit)
     _save_model(fit_cached(forest(), data, _split(data, "id", 0.7)[0]), f"{out}/model")
     default_risk(credit, f"{out}/model").write.parquet(f"{out}/scores")
+    publications.finish(spark, out, out_dir)
     return spark.read.parquet(f"{out}/scores")
 
 
@@ -213,7 +219,7 @@ def _binary_metrics(scored: DataFrame) -> DataFrame:
 
 def forest_per_dataset(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """One forest per dataset (credit accounts, LIBSVM points), each with its own model and results."""
-    out_dir = output_folder(spark, "forest-per-dataset", out_dir)
+    out = output_folder(spark, "forest-per-dataset", out_dir)
     credit = credit_rows(read_table(spark, root, "credit_accounts"))
     points, _ = _svm(spark, root)
     datasets = {"credit": (credit, "id"), "svm": (libsvm.to_vectors(points), "point_id")}
@@ -221,10 +227,11 @@ def forest_per_dataset(spark: SparkSession, root: str, out_dir: str | None = Non
     for name, (data, key) in datasets.items():
         train, test = _split(data, key, 0.7)
         model = fit_cached(forest(), data, train)
-        _save_model(model, f"{out_dir}/{name}/model")
+        _save_model(model, f"{out}/{name}/model")
         metrics = _binary_metrics(model.transform(test))
-        metrics.write.mode(write_mode(f"{out_dir}/{name}/metrics")).parquet(f"{out_dir}/{name}/metrics")
-        parts.append(spark.read.parquet(f"{out_dir}/{name}/metrics").select(F.lit(name).alias("dataset"), "*"))
+        metrics.write.mode(write_mode(f"{out}/{name}/metrics")).parquet(f"{out}/{name}/metrics")
+        parts.append(spark.read.parquet(f"{out}/{name}/metrics").select(F.lit(name).alias("dataset"), "*"))
+    publications.finish(spark, out, out_dir)
     return parts[0].unionByName(parts[1])
 
 
@@ -273,6 +280,7 @@ def tuned_forest_scores(spark: SparkSession, root: str, grid: dict[str, tuple] |
     search, report = tune_forest(train, grid)
     _save_model(search.bestModel, f"{out}/model")
     report.write.parquet(f"{out}/grid")
+    publications.finish(spark, out, out_dir)
     return _scored_accounts(RandomForestClassificationModel.load(f"{out}/model"), test)
 
 
@@ -291,8 +299,9 @@ def credit_forest_job(spark: SparkSession, credit: DataFrame, runs: DataFrame, s
     test rows goes through the promotion gate of ``branch`` (by default the
     first binomial branch of ``runs``), where it is compared with the branch's
     latest run in ``runs`` or in the job's own history, ``out_dir``/history. An
-    accepted run saves its model and is added to that history; a retry under
-    the same ``run_id`` adds nothing. Returns id, label, prediction and score.
+    accepted run saves its model, is added to that history and becomes the
+    current version under ``out_dir``; a retry under the same ``run_id`` adds
+    nothing to the history. Returns id, label, prediction and score.
     """
     folder, past = output_folder(spark, "credit-forest", out_dir), f"{out_dir}/history"
     snapshots = f"{folder}/snapshots"
@@ -316,6 +325,7 @@ def credit_forest_job(spark: SparkSession, credit: DataFrame, runs: DataFrame, s
     if _gate_accepts(area, earlier, settings.where(_branch_filter(branch))):
         _save_model(model, f"{folder}/model")
         history.append_runs(spark, _run_document(run_id, result, area, branch), past)
+        publications.finish(spark, folder, out_dir)
     return result
 
 

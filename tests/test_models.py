@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -189,7 +190,7 @@ def test_tuned_forest_is_kept_and_scores_held_out_accounts(spark, sf001, tmp_pat
     held_out = {r.id: r.label for r in classification.credit_forest_scores(spark, sf001).collect()}
     assert {r.id: r.label for r in rows} == held_out and len(rows) == len(held_out)
     assert all(abs(sum(r.probability) - 1) < 1e-9 and r.prediction == float(r.probability[1] > r.probability[0]) for r in rows)
-    run, = tmp_path.iterdir()
+    run = Path(publications.current_folder(spark, str(tmp_path)))
     report = sorted(spark.read.parquet(str(run / "grid")).collect(), key=lambda r: r.max_depth)
     assert [r.max_depth for r in report] == [1, 4]
     best, = [r for r in report if r.best]
