@@ -26,7 +26,10 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group; one without an id stays."""
+    """Keep the document with the smallest id of each group; one without an id stays.
+
+    Ids name documents: rows that share one go together as soon as one of them is a near copy of a smaller id.
+    """
     groups = near_dedup.near_duplicate_groups(docs)
     return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
