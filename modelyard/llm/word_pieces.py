@@ -5,9 +5,11 @@ vocabulary piece; the pair with the best score merges first, the leftmost among
 equals, and brings new pairs with its neighbours. What is in no piece falls
 back to bytes.
 
-No piece of such a vocabulary runs over the start of a word, so words are
-encoded one by one and remembered. In each Arrow batch the words seen for the
-first time are checked against the sentencepiece library.
+No piece of such a vocabulary runs over the start of a word, so each distinct
+word is encoded once and remembered. New words are encoded together: their
+agendas are the rows of a matrix, and each step merges the best pair of every
+row. In each Arrow batch the ids and the decoded text of new words are checked
+against the sentencepiece library.
 """
 
 from __future__ import annotations
@@ -16,9 +18,10 @@ import hashlib
 import os
 import re
 from heapq import heapify, heappop, heappush
-from math import inf
+from itertools import groupby
 from operator import add
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +37,39 @@ WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Words whose pieces a worker remembers, and how long they may be.
 CACHED_WORDS = 600_000
 CACHED_LENGTH = 64
+#: Symbols are numbers: a piece's place in the order of scores, or this plus the code point of any other character.
+OTHER = 1 << 21
+#: Stands for no symbol and comes after all of them.
+NOTHING = (1 << 22) - 1
+MERGED = -1
+
+
+class Pairs:
+    """What adjacent symbols merge to: a hash table whose few colliding pairs go on to a smaller one."""
+
+    def __init__(self, merged: dict[tuple[int, int], int]):
+        pairs = np.array([left << 22 | right for left, right in merged], np.uint64)
+        values, self.levels = np.array([*merged.values()], np.int64), []
+        while len(pairs):
+            shift = np.uint64(61 - len(pairs).bit_length())
+            slots, first = np.unique(self._slots(pairs, shift), return_index=True)
+            keys, found = np.zeros(1 << 64 - int(shift), np.uint64), np.full(1 << 64 - int(shift), NOTHING)
+            keys[slots], found[slots] = pairs[first], values[first]
+            self.levels.append((shift, keys, found))
+            pairs, values = np.delete(pairs, first), np.delete(values, first)
+
+    @staticmethod
+    def _slots(pairs: np.ndarray, shift: np.uint64) -> np.ndarray:
+        return (pairs ^ pairs >> np.uint64(15)) * np.uint64(0x9E3779B97F4A7C15) >> shift
+
+    def merge(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The symbol of each pair, ``NOTHING`` where the two form no piece."""
+        pairs = (left << 22 | right).astype(np.uint64)
+        merged = np.full(pairs.shape, NOTHING)
+        for shift, keys, found in self.levels:
+            slots = self._slots(pairs, shift)
+            merged = np.where(keys[slots] == pairs, found[slots], merged)
+        return merged
 
 
 class Vocabulary:
@@ -53,36 +89,60 @@ class Vocabulary:
         self.end = library.eos_id()
         self.names = {i: piece for piece, i in self.pieces.items()}
         self.byte_values = {i: bytes([value]) for value, i in self.bytes.items()}
-        #: Neighbours that some piece has side by side; nothing merges between others.
-        self.neighbours = {piece[i:i + 2] for piece in self.pieces for i in range(len(piece) - 1)}
         if any(SPACE in piece.lstrip(SPACE) for piece in self.pieces):
             raise ValueError("pieces run over the start of a word")
+        ordered = sorted(self.pieces, key=self.ranks.get)
+        scores = [self.ranks[piece] for piece in ordered if piece.strip(SPACE)]
+        if len(set(scores)) < len(scores):
+            raise ValueError("pieces other than runs of spaces share a score")
+        self.ids = np.array([self.pieces[piece] for piece in ordered])
+        numbers = {piece: number for number, piece in enumerate(ordered)}
+        self.characters = np.arange(OTHER, OTHER + 0x110000)
+        for piece in ordered:
+            if len(piece) == 1:
+                self.characters[ord(piece)] = numbers[piece]
+        number = lambda part: int(self.characters[ord(part)]) if len(part) == 1 else numbers.get(part)
+        halves = ((number(piece[:i]), number(piece[i:]), n) for piece, n in numbers.items() for i in range(1, len(piece)))
+        self.pairs = Pairs({(left, right): n for left, right, n in halves if left is not None and right is not None})
 
     def encode_word(self, word: str) -> list[int]:
         """The ids of the symbols that are left once no adjacent pair forms a piece."""
-        symbols = self.merge(word) if len(word) <= CACHED_LENGTH else self.merge_long(word)
-        try:
-            return [self.pieces[symbol] for symbol in symbols]
-        except KeyError:
-            return [i for symbol in symbols for i in (
-                [self.pieces[symbol]] if symbol in self.pieces else [self.bytes[b] for b in symbol.encode()])]
-
-    def merge(self, word: str) -> list[str]:
-        """Merge the best-scored pair again and again; the agenda lists the pairs' ranks in their order in the word."""
-        rank_of, symbols = self.ranks.get, list(word)
-        agenda = [rank_of(pair, inf) for pair in map(add, word, word[1:])]
-        while agenda and (best := min(agenda)) < inf:
-            at = agenda.index(best)
-            symbols[at] = merged = symbols[at] + symbols.pop(at + 1)
-            del agenda[at]
-            if at < len(agenda):
-                agenda[at] = rank_of(merged + symbols[at + 1], inf)
-            if at:
-                agenda[at - 1] = rank_of(symbols[at - 1] + merged, inf)
-        return symbols
+        return [i for symbol in self.merge_long(word) for i in (
+            [self.pieces[symbol]] if symbol in self.pieces else [self.bytes[b] for b in symbol.encode()])]
+
+    def encode_words(self, words: list[str]) -> list[list[int]]:
+        """``encode_word`` of many short words at once, none with two spaces, since runs of spaces share one score."""
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        width = int(sizes.max()) + 2  # a place without a symbol at both ends
+        places = np.arange(width)
+        inside = (places > 0) & (places <= sizes[:, None])
+        symbols = np.full(inside.shape, NOTHING)
+        symbols[inside] = self.characters[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)]
+        agenda = np.full(inside.shape, NOTHING)
+        agenda[:, :-1] = self.pairs.merge(symbols[:, :-1], symbols[:, 1:])
+        symbol, rank = symbols.reshape(-1), agenda.reshape(-1)
+        after, before, rows = np.arange(1, symbol.size + 1), np.arange(-1, symbol.size - 1), np.arange(len(words))
+        while len(rows):
+            left = agenda[rows].argmin(1) + rows * width
+            open_ = rank[left] < NOTHING
+            rows, left = rows[open_], left[open_]
+            right, last, new = after[left], before[left], rank[left]
+            next_ = after[right]
+            symbol[left], symbol[right], rank[right] = new, MERGED, NOTHING
+            after[left], before[next_] = next_, left
+            rank[left], rank[last] = self.pairs.merge(new, symbol[next_]), self.pairs.merge(symbol[last], new)
+        kept = inside & (symbols != MERGED)
+        ends, symbol = np.cumsum(kept.sum(1)), symbols[kept]
+        ids = self.ids[np.minimum(symbol, len(self.ids) - 1)].tolist()
+        bounds = [0, *ends.tolist()]
+        found = [ids[start:end] for start, end in zip(bounds, bounds[1:])]
+        for row in np.unique(np.searchsorted(ends, np.flatnonzero(symbol >= OTHER), "right")).tolist():
+            found[row] = [i for s in symbol[bounds[row]:bounds[row + 1]].tolist() for i in (
+                [int(self.ids[s])] if s < OTHER else [self.bytes[b] for b in chr(s - OTHER).encode()])]
+        return found
 
     def merge_long(self, word: str) -> list[str]:
-        """The same with a heap as agenda, whose cost does not grow with the square of the word's length."""
+        """Merge the pairs of one word; its agenda is a heap, whose cost does not grow with the square of the length."""
         rank_of, size = self.ranks.get, len(word)
         symbols = [*word, BEYOND]  # also the last symbol's successor and, at -1, the first one's predecessor
         after, before = list(range(1, size + 2)), list(range(-1, size))
@@ -121,36 +181,48 @@ class WordPieces(dict):
         self.new: list[tuple[str, list[int]]] = []
 
     def __missing__(self, word: str) -> tuple[int, str, str]:
-        if 1 < len(word) <= CACHED_LENGTH and word[-2:] not in self.vocabulary.neighbours:
-            # Most often a comma or full stop: the word before it is known, or will be met again.
-            (count, ids, text), (last_count, last_ids, last_text) = self[word[:-1]], self[word[-1]]
-            found = count + last_count, f"{ids} {last_ids}", text + last_text
-        else:
-            new = self.vocabulary.encode_word(word)
-            self.new.append((word, new))
-            found = len(new), " ".join(map(str, new)), self.vocabulary.decode_word(new)
-        if len(word) <= CACHED_LENGTH:
-            if len(self) >= CACHED_WORDS:
-                self.clear()
-            self[word] = found
+        """A word too long to remember."""
+        return self._entry(word, self.vocabulary.encode_word(word))
+
+    def _entry(self, word: str, ids: list[int]) -> tuple[int, str, str]:
+        self.new.append((word, ids))
+        return len(ids), " ".join(map(str, ids)), self.vocabulary.decode_word(ids)
+
+    def learn(self, words: set[str]) -> None:
+        """Encode and remember the words that are new, those of about the same length together."""
+        new = words.difference(self)
+        if len(self) + len(new) > CACHED_WORDS:
+            self.clear()
+            new = words
+        short = sorted((word for word in new if len(word) <= CACHED_LENGTH), key=len)
+        indented = [word for word in short if word[:2] == SPACE * 2]
+        self.update(zip(indented, map(self._entry, indented, map(self.vocabulary.encode_word, indented))))
+        for _, group in groupby((word for word in short if word[:2] != SPACE * 2), lambda word: len(word).bit_length()):
+            group = [*group]
+            self.update(zip(group, map(self._entry, group, self.vocabulary.encode_words(group))))
+
+    def encode(self, texts: list[str]) -> list[tuple[int, str, str]]:
+        """For each text the number of ids with the end id, all ids in decimal, and the decoded text."""
+        split = [WORD.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
+        self.learn(set().union(*split))
+        found, end = [], str(self.vocabulary.end)
+        for words in split:
+            words = [self[word] for word in words]
+            found.append((sum([w[0] for w in words]) + 1, " ".join([*[w[1] for w in words], end]),
+                          "".join([w[2] for w in words])[1:]))
         return found
 
-    def encode(self, text: str) -> tuple[int, str, str]:
-        """The number of ids with the end id, all ids in decimal, and the decoded text."""
-        if not text:
-            return 1, str(self.vocabulary.end), ""
-        words = [self[word] for word in WORD.findall(SPACE + text.replace(" ", SPACE))]
-        ids = " ".join([w[1] for w in words])
-        return sum([w[0] for w in words]) + 1, f"{ids} {self.vocabulary.end}", "".join([w[2] for w in words])[1:]
-
     def check(self) -> None:
-        """Compare the words encoded since the last check with the library."""
+        """Compare the ids and the decoded text of the words encoded since the last check with the library."""
         new, self.new = self.new, []
         # The library puts a space before each text, which stands for the word's own first one.
-        texts = [(word[1:].replace(SPACE, " "), ids) for word, ids in new if word[0] == SPACE and len(word) > 1]
-        for (text, ids), found in zip(texts, self.vocabulary.library.encode([t for t, _ in texts], num_threads=1)):
-            if found != ids:
-                raise ValueError(f"{text!r} gives {ids}, and {found} by the sentencepiece library")
+        new = [(word[1:].replace(SPACE, " "), ids) for word, ids in new if len(word) > 1]
+        library = self.vocabulary.library
+        wanted = library.encode([text for text, _ in new], num_threads=1)
+        decoded = library.decode(wanted, num_threads=1)
+        for (text, ids), want, back in zip(new, wanted, decoded):
+            if ids != want or self.vocabulary.decode_word(ids)[1:] != back:
+                raise ValueError(f"{text!r} gives {ids}, and {want} by the sentencepiece library, which decodes to {back!r}")
 
 
 def encode(df: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -193,7 +265,7 @@ def _encoded(batches, model_path: str):
     for batch in batches:
         for at in range(0, batch.num_rows, 256):  # ids take several times the room of their text
             part = batch.slice(at, 256)
-            yield part, [words.encode(text.as_py() or "") for text in part.column("text")]
+            yield part, words.encode([text or "" for text in part.column("text").to_pylist()])
         words.check()
 
 

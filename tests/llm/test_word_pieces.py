@@ -42,6 +42,18 @@ def test_odd_texts(spark, library):
 
 def test_both_agendas_agree():
     vocabulary, rng = word_pieces.Vocabulary(PATH), random.Random(6)
-    for _ in range(2000):
-        word = "".join(rng.choice("aaeehinorst▁é,0") for _ in range(rng.randint(1, 60)))
-        assert vocabulary.merge(word) == vocabulary.merge_long(word)
+    words = [rng.choice(["▁", ""]) + "".join(rng.choice("aaeehinorsté,0日") for _ in range(rng.randint(1, 60))) for _ in range(2000)]
+    assert vocabulary.encode_words(words) == [vocabulary.encode_word(word) for word in words]
+
+
+def test_the_library_check_finds_wrong_ids_and_wrong_text(monkeypatch):
+    words = word_pieces.WordPieces(PATH)
+    words.encode(["some words, known."])
+    words.check()
+    words.new.append(("▁some", [5, 6]))
+    with pytest.raises(ValueError, match="some"):
+        words.check()
+    words.encode(["other"])
+    monkeypatch.setattr(words.vocabulary, "decode_word", lambda ids: " wrong")
+    with pytest.raises(ValueError, match="other"):
+        words.check()
