@@ -87,7 +87,7 @@ class Vocabulary:
                 self.pieces[piece] = i
                 self.ranks[piece] = -library.get_score(i)
         self.end = library.eos_id()
-        self.names = {i: piece for piece, i in self.pieces.items()}
+        self.names = {i: piece.replace(SPACE, " ") for piece, i in self.pieces.items()}
         self.byte_values = {i: bytes([value]) for value, i in self.bytes.items()}
         if any(SPACE in piece.lstrip(SPACE) for piece in self.pieces):
             raise ValueError("pieces run over the start of a word")
@@ -166,10 +166,9 @@ class Vocabulary:
     def decode_word(self, ids: list[int]) -> str:
         """The text of a word's ids, its leading space included."""
         try:
-            text = "".join([self.names[i] for i in ids])
+            return "".join([self.names[i] for i in ids])
         except KeyError:
-            text = b"".join(self.byte_values.get(i) or self.names[i].encode() for i in ids).decode("utf-8", "replace")
-        return text.replace(SPACE, " ")
+            return b"".join(self.byte_values.get(i) or self.names[i].encode() for i in ids).decode("utf-8", "replace")
 
 
 class WordPieces(dict):
@@ -178,15 +177,17 @@ class WordPieces(dict):
     def __init__(self, path: str):
         super().__init__()
         self.vocabulary = Vocabulary(path)
-        self.new: list[tuple[str, list[int]]] = []
+        self.decimal = [*map(str, range(self.vocabulary.library.get_piece_size()))]
+        self.new: list[tuple[str, list[int], str]] = []
 
     def __missing__(self, word: str) -> tuple[int, str, str]:
         """A word too long to remember."""
         return self._entry(word, self.vocabulary.encode_word(word))
 
     def _entry(self, word: str, ids: list[int]) -> tuple[int, str, str]:
-        self.new.append((word, ids))
-        return len(ids), " ".join(map(str, ids)), self.vocabulary.decode_word(ids)
+        text = self.vocabulary.decode_word(ids)
+        self.new.append((word, ids, text))
+        return len(ids), " ".join([self.decimal[i] for i in ids]), text
 
     def learn(self, words: set[str]) -> None:
         """Encode and remember the words that are new, those of about the same length together."""
@@ -216,13 +217,11 @@ class WordPieces(dict):
         """Compare the ids and the decoded text of the words encoded since the last check with the library."""
         new, self.new = self.new, []
         # The library puts a space before each text, which stands for the word's own first one.
-        new = [(word[1:].replace(SPACE, " "), ids) for word, ids in new if len(word) > 1]
-        library = self.vocabulary.library
-        wanted = library.encode([text for text, _ in new], num_threads=1)
-        decoded = library.decode(wanted, num_threads=1)
-        for (text, ids), want, back in zip(new, wanted, decoded):
-            if ids != want or self.vocabulary.decode_word(ids)[1:] != back:
-                raise ValueError(f"{text!r} gives {ids}, and {want} by the sentencepiece library, which decodes to {back!r}")
+        new, library = [entry for entry in new if len(entry[0]) > 1], self.vocabulary.library
+        wanted = library.encode([word[1:].replace(SPACE, " ") for word, _, _ in new], num_threads=1)
+        for (word, ids, text), want, back in zip(new, wanted, library.decode(wanted, num_threads=1)):
+            if ids != want or text[1:] != back:
+                raise ValueError(f"{word!r} gives {ids} and {text!r}, and by the sentencepiece library {want} and {back!r}")
 
 
 def encode(df: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

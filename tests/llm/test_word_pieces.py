@@ -50,7 +50,7 @@ def test_the_library_check_finds_wrong_ids_and_wrong_text(monkeypatch):
     words = word_pieces.WordPieces(PATH)
     words.encode(["some words, known."])
     words.check()
-    words.new.append(("▁some", [5, 6]))
+    words.new.append(("▁some", [5, 6], " some"))
     with pytest.raises(ValueError, match="some"):
         words.check()
     words.encode(["other"])
