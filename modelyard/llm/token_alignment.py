@@ -102,13 +102,28 @@ class Words(dict):
             self[word] = found
         return found
 
-    def _align(self, word: str) -> tuple[int, int, int, str, bytes] | None:
+    def learn(self, texts: list[str | None]) -> None:
+        """Align the new words of these texts, with one call of the piece library for all of them."""
+        new = {word.rstrip(SIGNS) for text in texts if text for word in text.split(" ")}.difference(self)
+        new = [word for word in new if word and len(word) <= CACHED_LENGTH]
+        if len(self) + len(new) > CACHED_WORDS:
+            self.clear()
+        self.update(zip(new, map(self._align, new, self.second(new, num_threads=1))))
+
+    def _align(self, word: str, second: list[int] | None = None) -> tuple[int, int, int, str, bytes] | None:
         text = " " + word
-        first, second = self.first(text), self.second(word) if word else self.space
+        first, second = self.first(text), second or (self.second(word) if word else self.space)
         first_bytes, second_bytes = [self.first_bytes[i] for i in first], [self.second_bytes[i] for i in second]
         same = b"".join(first_bytes) == b"".join(second_bytes) == text.encode()
         return _aligned(first, [*map(len, first_bytes)], second, [*map(len, second_bytes)]) if same else None
 
+    def of_all(self, texts: pa.Array) -> Iterator[list]:
+        """``of`` each text, a few at a time."""
+        for at in range(0, len(texts), ROWS_AT_ONCE):
+            part = texts.slice(at, ROWS_AT_ONCE).to_pylist()
+            self.learn(part)
+            yield from map(self.of, part)
+
     def of(self, text: str | None) -> list:
         """The entries of a text's words, none if the text cannot be aligned."""
         if not text:
@@ -133,7 +148,9 @@ def _aligned(first: list[int], first_sizes: list[int], second: list[int],
         if not j_left:
             j += 1
         if not i_left and not j_left:
-            groups.append(f"{','.join(map(str, first[i_from:i]))}|{','.join(map(str, second[j_from:j]))}")
+            a = first[i_from] if i == i_from + 1 else ",".join(map(str, first[i_from:i]))
+            b = second[j_from] if j == j_from + 1 else ",".join(map(str, second[j_from:j]))
+            groups.append(f"{a}|{b}")
             if i == len(first):
                 return i, j, len(groups), ";".join(groups), links.tobytes()
             i_from, j_from = i, j
@@ -169,8 +186,8 @@ def linked_pairs(df: DataFrame, first_path: str, second_path: str, text_col: str
     def count(batches):
         words, held, size = loaded_once("alignment", (first_path, second_path), Words), [], 0
         for batch in batches:
-            for text in batch.column("text"):
-                linked = b"".join({entry[4] for entry in words.of(text.as_py())})
+            for entries in words.of_all(batch.column("text")):
+                linked = b"".join({entry[4] for entry in entries})
                 held.append((distinct(np.frombuffer(linked, np.int64)), None))
                 size += len(held[-1][0])
                 if size > PAIRS_AT_ONCE:
@@ -247,7 +264,7 @@ def _looked_up(docs: DataFrame, paths: tuple[str, str], table: PairCounts, last:
                 part = batch.slice(at, ROWS_AT_ONCE)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), pa.nulls(part.num_rows, pa.string()) if last else part.column("text"),
-                     *_sums(part, [words.of(text.as_py()) for text in part.column("text")], shared.value)],
+                     *_sums(part, [*words.of_all(part.column("text"))], shared.value)],
                     ["id", "text", "n_best", "count_sum", "n_a", "n_b", "n_groups", "n_links", "groups"])
 
     id_type = docs.schema["id"].dataType.simpleString()
