@@ -8,12 +8,18 @@ smallest number among those that hold such an anchor is its pivot, and
 everything with that anchor belongs to the pivot's region, so both members of a
 similar pair meet in one region at least.
 
-Within a region further pivots create Voronoi cells. By the triangle inequality
+Most members of a region are not similar all the same, so they are compared by
+sketches first: the parity of the shingles that fall on each of a sketch's bits.
+Two sketches never differ in more bits than their sets in shingles, so what they
+keep apart cannot link. What they leave together forms groups, and a set's
+shingles travel once, to its group.
+
+Within a group further pivots create Voronoi cells. By the triangle inequality
 a set can have partners in a foreign cell only if it lies almost as near to that
 cell's pivot as to its own; only such sets are copied across the border. Cells
 are cut again until their members are joined. Members that known links connect
 already are never compared, so a dense heap of near copies does not need all its
-pairs. Regions that exceed one task are cut into cells by the cluster first.
+pairs. Groups that exceed one task are cut into cells by the cluster first.
 
 Shingles and sets are compared by 64-bit hashes.
 """
@@ -41,12 +47,17 @@ BUCKET_BITS = 18
 LOW_BITS = np.uint64(64 - BUCKET_BITS)
 #: Shingles that a task joins at once.
 CAPACITY = 1 << 22
-#: Pivots that cut a region too large for one task.
+#: Bits of a sketch at least, and of the short one that is compared first.
+SKETCH_BITS = 2048
+SHORT_BITS = 256
+#: Sketches that a task compares at once; larger regions are compared in pairs of parts.
+SKETCHES = 1 << 15
+#: Pivots that cut a group too large for one task.
 PIVOTS = 64
 #: Nodes that a task remembers in order to pass over copies.
 SEEN_NODES = 300_000
 BASE = 0x5851F42D4C957F2D
-#: Places of the filter that tells which texts are in a region.
+#: Places of the filter that tells which texts are in a group.
 FILTER = 1 << 21
 ROWS_AT_ONCE = 256
 SLACK = 1e-9
@@ -94,6 +105,16 @@ def shingle_sets(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Itera
             yield part, sets, [xxhash.xxh64_intdigest(x.tobytes()) - 2**63 if len(x) else None for x in sets]
 
 
+def sketch(values: np.ndarray) -> bytes:
+    """For each bit, whether an odd number of the shingles falls on it.
+
+    There are as many bits as shingles or more, or long texts would all look alike.
+    The number is a power of two, so that halves laid on each other give the shorter sketch.
+    """
+    bits = max(SKETCH_BITS, 1 << (len(values) - 1).bit_length())
+    return np.packbits((np.bincount((values % bits).astype(np.int64), minlength=bits) & 1).astype(bool)).tobytes()
+
+
 def _first_seen(nodes: list, seen: set) -> list[int]:
     """Where a node comes that the task has not met lately; copies of a text give the same node."""
     if len(seen) > SEEN_NODES:
@@ -114,26 +135,30 @@ def similar_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     texts = df.select(column(id_col).alias("id"), column(text_col).cast("binary").alias("text"))
 
     def name(batches):
-        counts = np.zeros(1 << BUCKET_BITS, np.int64)
+        counts, seen = np.zeros(1 << BUCKET_BITS, np.int64), set()
         for part, sets, nodes in shingle_sets(batches, shingle_words):
             for values in sets:
                 np.add.at(counts, (values >> LOW_BITS).astype(np.int64), 1)
+            sketches = [None] * part.num_rows
+            for i in _first_seen(nodes, seen):
+                sketches[i] = sketch(sets[i])
             yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(map(len, sets), pa.int64()), pa.array(nodes, pa.int64()),
-                                              pa.nulls(part.num_rows, pa.binary())], names)
+                                              pa.array(sketches, pa.binary()), pa.nulls(part.num_rows, pa.binary())], names)
         yield pa.RecordBatch.from_arrays([pa.nulls(1, id_field.type), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()),
-                                          pa.array([counts.tobytes()], pa.binary())], names)
+                                          pa.nulls(1, pa.binary()), pa.array([counts.tobytes()], pa.binary())], names)
 
     def add(counts, batch):
         for part in batch.column("counts"):
             counts += np.frombuffer(part.as_buffer(), np.int64)
 
-    names, id_type = ["id", "n_shingles", "node", "counts"], texts.schema["id"].dataType
+    names, id_type = ["id", "n_shingles", "node", "sketch", "counts"], texts.schema["id"].dataType
     id_field = to_arrow_schema(texts.select("id").schema).field(0)
-    rows = stored(texts.mapInArrow(name, f"id {id_type.simpleString()}, n_shingles long, node long, counts binary"), "nodes")
+    rows = stored(texts.mapInArrow(name, f"id {id_type.simpleString()}, n_shingles long, node long, sketch binary, counts binary"), "nodes")
     counts = summed_counts(rows.where("counts is not null").select("counts"), 1 << BUCKET_BITS, add)
-    docs = rows.where("counts is null").drop("counts")
+    docs = rows.where("counts is null").select("id", "n_shingles", "node")
+    sketches = rows.where("sketch is not null").select("node", "sketch").dropDuplicates(["node"])
     known = docs.groupBy("node").agg(F.min("id").alias("least")).where("node is not null")
-    roots = component_roots(similar_links(texts.select("text"), counts, shingle_words, percent, capacity))
+    roots = component_roots(similar_links(texts.select("text"), sketches, counts, shingle_words, percent, capacity))
     members = roots.unionAll(roots.select(F.col("root").alias("node"), "root").distinct())
     linked = members.join(known, "node")
     smallest = linked.groupBy("root").agg(F.min("least").alias("component"))
@@ -143,20 +168,21 @@ def similar_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return docs.join(known, "node", "left").select(F.col("id").alias(id_col), "n_shingles", own.alias("component_id"))
 
 
-def similar_links(texts: DataFrame, counts: np.ndarray, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT,
-                  capacity: int = CAPACITY) -> DataFrame:
+def similar_links(texts: DataFrame, sketches: DataFrame, counts: np.ndarray, shingle_words: int = SHINGLE_WORDS,
+                  percent: int = PERCENT, capacity: int = CAPACITY) -> DataFrame:
     """Links (``a``, ``b``) that connect the nodes of all similar ones of the texts (a binary ``text``).
 
-    ``counts`` tells how many shingles of all texts begin with the same bits.
+    ``sketches`` has the ``sketch`` of each ``node``. ``counts`` tells how many shingles of all texts begin with the same bits.
     Shingles take twice the room of their text, so each step finds them anew and none stores them all.
     """
     regions = stored(_with_partners(pivot_regions(texts, counts, shingle_words, percent), percent), "regions")
+    groups = stored(alike_groups(regions, sketches, percent), "groups")
 
     def mark(counts, batch):
         counts[batch.column("node").to_numpy() & (FILTER - 1)] = 1
 
-    # Most texts are in no region, and a filter by part of the node spares sending their shingles to the join.
-    wanted = texts.sparkSession.sparkContext.broadcast(summed_counts(regions.select("node"), FILTER, mark) > 0)
+    # Most texts are in no group, and a filter by part of the node spares sending their shingles to the join.
+    wanted = texts.sparkSession.sparkContext.broadcast(summed_counts(groups.select("node"), FILTER, mark) > 0)
 
     def encode(batches):
         seen: set[int] = set()
@@ -166,13 +192,13 @@ def similar_links(texts: DataFrame, counts: np.ndarray, shingle_words: int = SHI
                                               pa.array([sets[i].tobytes() for i in new], pa.binary())], ["node", "shingles"])
 
     needed = texts.mapInArrow(encode, "node long, shingles binary").dropDuplicates(["node"])
-    large = stored(regions.groupBy("region").agg(F.sum("size").alias("weight"), F.count(F.lit(1)).alias("sets"))
+    large = stored(groups.groupBy("region").agg(F.sum("size").alias("weight"), F.count(F.lit(1)).alias("sets"))
                    .where(F.col("weight") > capacity), "large")
-    small = regions.join(large, "region", "left_anti").join(needed, "node")
+    small = groups.join(large, "region", "left_anti").join(needed, "node")
     links = _joined(small.select(F.col("region").alias("task"), "node", F.col("node").alias("label"), "shingles"), percent)
     if large.isEmpty():
         return links
-    members = regions.select("region", "node").join(large, "region").join(needed, "node")
+    members = groups.select("region", "node").join(large, "region").join(needed, "node")
     return links.unionAll(_large_links(stored(members, "members"), percent, capacity))
 
 
@@ -212,6 +238,78 @@ def _with_partners(regions: DataFrame, percent: int) -> DataFrame:
         "region", "node", "size")
 
 
+def alike_groups(regions: DataFrame, sketches: DataFrame, percent: int = PERCENT, at_once: int = SKETCHES) -> DataFrame:
+    """The members (``node``, ``size``) of each group that sketches leave together, named (``region``) by its smallest node.
+
+    Sets of one region that link are in one group. Each set is in one group at most.
+    """
+    def compare(batches):
+        for rows in _tasks(batches):
+            nodes = rows.column("node").to_numpy()
+            held = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows.column("sketch")]
+            links = alike(held, rows.column("size").to_numpy().astype(np.int64), percent)
+            if links:
+                a, b = np.array(links).T
+                yield pa.RecordBatch.from_arrays([pa.array(nodes[a]), pa.array(nodes[b])], ["a", "b"])
+
+    crowded = regions.groupBy("region").agg(F.ceil(F.count(F.lit(1)) / at_once).alias("parts")).where("parts > 1")
+    own, other = F.pmod(F.xxhash64("node"), F.col("parts")), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    placed = (regions.join(crowded, "region", "left").withColumn("parts", F.coalesce("parts", F.lit(1).cast("long")))
+              .withColumn("own", own).withColumn("other", other)
+              .select(F.xxhash64("region", F.least("own", "other"), F.greatest("own", "other")).alias("task"), "node", "size"))
+    links = (placed.join(sketches, "node").select("task", "node", "size", "sketch").repartition("task").sortWithinPartitions("task")
+             .mapInArrow(compare, "a long, b long"))
+    roots = component_roots(links)
+    named = roots.select("node", F.col("root").alias("region")).unionAll(
+        roots.select(F.col("root").alias("node"), F.col("root").alias("region")).distinct())
+    return named.join(regions.select("node", "size").distinct(), "node").select("region", "node", "size")
+
+
+def _folded(sketches: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each length in use, the short one first, the sketches cut to it and each one's row there, -1 for those below it."""
+    words, found = np.array([len(x) for x in sketches]), []
+    for size in [SHORT_BITS // 64, *np.unique(words).tolist()]:
+        places = np.flatnonzero(words >= size)
+        rows = np.full(len(words), -1)
+        rows[places] = np.arange(len(places))
+        found.append((rows, np.stack([np.bitwise_xor.reduce(sketches[i].reshape(-1, size), 0) for i in places])))
+    return found
+
+
+def alike(sketches: list[np.ndarray], sizes: np.ndarray, percent: int = PERCENT) -> list[tuple[int, int]]:
+    """Links between positions that connect all sets whose sketches and sizes allow enough similarity.
+
+    Every set outside the largest connected part is compared with what it is not connected to yet.
+    """
+    lengths = _folded(sketches)
+    labels, done, links = np.arange(len(sizes)), np.zeros(len(sizes), bool), []
+    largest = 0
+    for at in range(1, len(sizes)):
+        waiting = [at]
+        while waiting:
+            pivot = waiting.pop()
+            if done[pivot] or labels[pivot] == largest:
+                continue
+            done[pivot] = True
+            size = sizes[pivot]
+            others = np.flatnonzero((labels != labels[pivot]) & (100 * sizes >= percent * size) & (100 * size >= percent * sizes))
+            for rows, held in lengths:
+                if rows[pivot] < 0 or not len(others):
+                    break
+                apart = np.where(rows[others] < 0, 0, np.bitwise_count(held[rows[others]] ^ held[rows[pivot]]).sum(1, dtype=np.int64))
+                others = others[apart * (100 + percent) <= (100 - percent) * (sizes[others] + size)]
+            if not len(others):
+                continue
+            joined, first = np.unique(labels[others], return_index=True)
+            links += [(pivot, int(i)) for i in others[first]]
+            labels[np.isin(labels, joined)] = labels[pivot]
+            now = int(np.bincount(labels).argmax())
+            if now != largest:  # what was passed over as part of the largest may have to be compared after all
+                waiting = np.flatnonzero(~done[:at + 1] & (labels[:at + 1] != now)).tolist()
+                largest = now
+    return links
+
+
 def _anchor_count(size: int, percent: int) -> int:
     """Among so many of its shingles, in any common order, a set has one of every similar set's first ones."""
     return size - -(-size * percent // 100) + 1

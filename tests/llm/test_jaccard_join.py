@@ -91,3 +91,40 @@ def test_odd_rows(spark):
     assert sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in got) == [
         (0, 0, 0), (0, 1, 4), (1, 0, 1), (2, 0, 2), (3, 0, 3), (4, 1, 4), (4, 1, 4), (5, 1, 5)]
     assert jaccard_join.similar_groups(df.limit(0)).count() == 0
+
+
+def test_sketches_keep_apart_only_what_cannot_link():
+    rng = random.Random(5)
+    for percent in (60, 85, 100):
+        sets = [frozenset(t) for t in map(plain_set, texts_with_heaps(rng)) if t]
+        arrays = [np.array([hash(x) % 2**64 for x in s], np.uint64) for s in sets]
+        sketches = [np.frombuffer(jaccard_join.sketch(x), np.uint64) for x in arrays]
+        root = list(range(len(sets)))
+        for a, b in jaccard_join.alike(sketches, np.array(list(map(len, sets))), percent):
+            low, high = sorted((root[a], root[b]))
+            root = [low if r == high else r for r in root]
+        linked = plain_groups(sets, percent)
+        assert all(root[i] == root[j] for i, j in enumerate(linked))
+        assert len(set(root)) > len(sets) // 5
+
+
+@pytest.mark.parametrize("at_once", [1 << 15, 7])
+def test_texts_that_share_a_passage_only_are_in_no_group(spark, at_once):
+    """Their shingles never travel, however many regions hold them."""
+    rng = random.Random(6)
+    passage = [f"p{i}" for i in range(40)]
+    texts = [[*passage, *(str(rng.random()) for _ in range(60))] for _ in range(30)]
+    sets = [np.array(sorted(hash(x) % 2**64 for x in plain_set(" ".join(t))), np.uint64) for t in [*texts, edited(texts[0], rng, 1)]]
+    regions = spark.createDataFrame([(r, i, len(x)) for r in (1, 2) for i, x in enumerate(sets)], "region long, node long, size int")
+    sketches = spark.createDataFrame([(i, jaccard_join.sketch(x)) for i, x in enumerate(sets)], "node long, sketch binary")
+    got = jaccard_join.alike_groups(regions, sketches, at_once=at_once).collect()
+    assert sorted((r.region, r.node) for r in got) == [(0, 0), (0, 30)]
+
+
+def test_sketches_tell_long_texts_apart():
+    rng = np.random.default_rng(4)
+    sets = [rng.integers(0, 2**63, size, np.uint64) for size in (8000, 8100, 8200, 9000)]
+    sets.append(np.append(sets[2], sets[0][:100]))  # beyond 8192, so its sketch is twice as long
+    sketches = [np.frombuffer(jaccard_join.sketch(x), np.uint64) for x in [*sets, sets[1][:8000]]]
+    links = jaccard_join.alike(sketches, np.array([*map(len, sets), 8000]))
+    assert sorted(map(sorted, links)) == [[1, 5], [2, 4]]
