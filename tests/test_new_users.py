@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from modelyard.plans import recommend
-from modelyard.operators.top_products import top_products
+from modelyard.operators.top_products import all_products, top_products
 
 
 def frame(spark, name, ids, vectors):
@@ -28,6 +28,22 @@ def test_top_products_equal_a_full_sort(spark, block_items):
         assert np.allclose([scores[r[1] - 100] for r in mine], [r[3] for r in mine])
 
 
+@pytest.mark.parametrize("n, kept_scores", [(5, 1 << 23), (5, 20), (200, 1 << 23)])
+def test_all_products_equal_a_full_sort(spark, n, kept_scores):
+    rng = np.random.default_rng(7)
+    items, queries = rng.normal(size=(150, 6)), rng.normal(size=(41, 6))
+    asked, passing = frame(spark, "query_id", range(41), queries), frame(spark, "item_id", range(100, 250), items)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 16)  # so that better items arrive later
+    try:
+        rows = sorted(map(tuple, all_products(asked, passing, n, kept_scores).collect()), key=lambda r: (r[0], r[2]))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    scores = queries @ items.T
+    best = np.argsort(-scores, 1)[:, :n]
+    assert [r[:3] for r in rows] == [(q, int(i) + 100, k) for q in range(41) for k, i in enumerate(best[q], 1)]
+    assert np.allclose([r[3] for r in rows], np.take_along_axis(scores, best, 1).ravel(), atol=1e-5)
+
+
 def test_few_items_and_no_queries(spark):
     items = frame(spark, "item_id", [5, 6], np.eye(2))
     assert top_products(frame(spark, "query_id", [1], np.ones((1, 2))), items, 25).count() == 2
