@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from modelyard.plans import recommend
-from modelyard.operators.top_products import all_products, top_products
+from modelyard.operators.top_products import _Best, all_products, top_products
 
 
 def frame(spark, name, ids, vectors):
@@ -44,6 +44,14 @@ def test_all_products_equal_a_full_sort(spark, n, kept_scores):
     assert np.allclose([r[3] for r in rows], np.take_along_axis(scores, best, 1).ravel(), atol=1e-5)
 
 
+def test_items_too_short_for_the_best_list_are_not_scored():
+    best = _Best(np.array([7]), np.ones((1, 2), np.float32), np.array([2 ** 0.5]), n=2)
+    best.meet(np.arange(60), np.linspace(9, 8, 120, dtype=np.float32).reshape(60, 2), np.full(60, 12.7))
+    best.vectors = None  # another product would fail
+    best.meet(np.arange(60, 90), np.ones((30, 2), np.float32), np.full(30, 2 ** 0.5))
+    assert [r["item_id"] for rows in best.rows() for r in rows.to_pylist()] == [0, 1]
+
+
 def test_few_items_and_no_queries(spark):
     items = frame(spark, "item_id", [5, 6], np.eye(2))
     assert top_products(frame(spark, "query_id", [1], np.ones((1, 2))), items, 25).count() == 2
