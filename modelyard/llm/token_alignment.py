@@ -1,11 +1,11 @@
 """Alignment of two tokenizers over a corpus: which tokens of one cover which of the other.
 
 Both encode the same bytes. Where tokens of both end at the same byte, the text
-is cut into groups, and tokens whose bytes overlap are linked. A first pass
-over the documents counts in how many each pair of ids is linked. The distinct
-pairs get a minimal perfect hash, under which the counts of all tasks are summed
-as dense vectors. A second pass aligns the documents again and looks up how
-common each of their links is.
+is cut into groups, and tokens whose bytes overlap are linked. Each text is
+aligned once and its links are stored. They tell in how many texts each pair of
+ids is linked. The distinct pairs get a minimal perfect hash, under which the
+counts of all tasks are summed as dense vectors. Then the stored links are read
+again to look up how common each of them is.
 
 No token of either vocabulary runs over a space that follows another character,
 so texts are aligned word by word and words are remembered.
@@ -13,6 +13,7 @@ so texts are aligned word by word and words are remembered.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 import re
@@ -47,6 +48,7 @@ SIGNS = ",.;:!?"
 PAIRS_AT_ONCE = 1 << 22
 #: A pair of ids is one number: the first id times this, plus the second.
 PAIR = 1 << 24
+PAIR_BYTES = 6
 
 
 class Words(dict):
@@ -181,14 +183,49 @@ class PairCounts:
         self.counts, self.best = counts, counts == highest[self.pairs // PAIR]
 
 
-def linked_pairs(df: DataFrame, first_path: str, second_path: str, text_col: str = "text") -> DataFrame:
+def linked_texts(df: DataFrame, first_path: str, second_path: str, id_col: str = "doc_id", text_col: str = "text",
+                 digest: bool = False) -> DataFrame:
+    """Each text's ``n_a``, ``n_b``, ``n_groups``, ``n_links``, ``groups`` (or their SHA-256) and ``links`` packed as bytes."""
+    def run(batches):
+        words = loaded_once("alignment", (first_path, second_path), Words)
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(at, ROWS_AT_ONCE)
+                texts = [*words.of_all(part.column("text"))]
+                links = [b"".join([entry[4] for entry in entries]) for entries in texts]
+                groups = [";".join([entry[3] for entry in entries]) for entries in texts]
+                if digest:
+                    groups = [text and hashlib.sha256(text.encode()).hexdigest() for text in groups]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("id"), *(pa.array([sum([entry[i] for entry in entries]) for entries in texts], pa.int64())
+                                          for i in (0, 1, 2)),
+                     pa.array([len(x) // 8 for x in links], pa.int64()), pa.array(groups, pa.string()),
+                     pa.array(map(_packed, links), pa.binary())],
+                    ["id", "n_a", "n_b", "n_groups", "n_links", "groups", "links"])
+
+    id_type = df.schema[id_col].dataType.simpleString()
+    return df.select(column(id_col).alias("id"), column(text_col).alias("text")).mapInArrow(
+        run, f"id {id_type}, n_a long, n_b long, n_groups long, n_links long, groups string, links binary")
+
+
+def _packed(links: bytes) -> bytes:
+    """Pairs without their two highest bytes, which are zero."""
+    return np.frombuffer(links, np.uint8).reshape(-1, 8)[:, :PAIR_BYTES].tobytes()
+
+
+def _unpacked(links: bytes) -> np.ndarray:
+    pairs = np.zeros((len(links) // PAIR_BYTES, 8), np.uint8)
+    pairs[:, :PAIR_BYTES] = np.frombuffer(links, np.uint8).reshape(-1, PAIR_BYTES)
+    return pairs.view(np.int64).ravel()
+
+
+def linked_pairs(texts: DataFrame) -> DataFrame:
     """How many texts of each task link a ``pair`` of ids; a pair comes once or more for each task."""
     def count(batches):
-        words, held, size = loaded_once("alignment", (first_path, second_path), Words), [], 0
+        held, size = [], 0
         for batch in batches:
-            for entries in words.of_all(batch.column("text")):
-                linked = b"".join({entry[4] for entry in entries})
-                held.append((distinct(np.frombuffer(linked, np.int64)), None))
+            for links in batch.column("links"):
+                held.append((distinct(_unpacked(links.as_py())), None))
                 size += len(held[-1][0])
                 if size > PAIRS_AT_ONCE:
                     held = [_added(held)]
@@ -198,7 +235,7 @@ def linked_pairs(df: DataFrame, first_path: str, second_path: str, text_col: str
         if held:
             yield _pair_rows(*_added(held))
 
-    return df.select(column(text_col).alias("text")).mapInArrow(count, "pair long, texts long")
+    return texts.select("links").mapInArrow(count, "pair long, texts long")
 
 
 def _added(counted: list[tuple[np.ndarray, np.ndarray | None]]) -> tuple[np.ndarray, np.ndarray]:
@@ -228,7 +265,7 @@ def _counted(linked: DataFrame) -> PairCounts:
 
 
 def align(df: DataFrame, first_path: str, second_path: str, id_col: str = "doc_id", text_col: str = "text",
-          pairs_at_once: int = PAIRS_AT_ONCE) -> DataFrame:
+          pairs_at_once: int = PAIRS_AT_ONCE, digest: bool = False) -> DataFrame:
     """Align each text's tokens by a byte-level vocabulary with those by a merge-type piece vocabulary.
 
     Returns the id, ``n_a``, ``n_b`` (tokens), ``n_groups``, ``n_links``,
@@ -238,60 +275,57 @@ def align(df: DataFrame, first_path: str, second_path: str, id_col: str = "doc_i
     two ids linked. Texts are encoded with a space before them and without
     special tokens. Null and empty texts and those that a tokenizer does not
     give back byte for byte have zeros and no groups. Repeated rows each count.
+    With ``digest``, ``groups`` holds the SHA-256 of that text, which takes less
+    room on disk; no groups stay an empty string.
 
     The pairs are looked up in parts of about ``pairs_at_once``, which bounds what
-    the driver and each worker hold; each part reads the texts once more.
+    the driver and each worker hold; each part reads the stored links once more.
     """
-    linked = stored(linked_pairs(df, first_path, second_path, text_col), "linked-pairs")
+    texts = stored(linked_texts(df, first_path, second_path, id_col, text_col, digest), "linked-texts")
+    linked = stored(linked_pairs(texts), "linked-pairs")
     parts = max(1, -(-linked.select("pair").distinct().count() // pairs_at_once))
-    docs = df.select(column(id_col).alias("id"), column(text_col).alias("text"),
-                     F.lit(0).cast("long").alias("n_best"), F.lit(0).cast("long").alias("count_sum"))
+    texts = texts.withColumns({"n_best": F.lit(0).cast("long"), "count_sum": F.lit(0).cast("long")})
     for part in range(parts):
         own = F.pmod(F.floor(F.col("pair") / PAIR), F.lit(parts)) == part
         if part:
-            docs = stored(docs.select("id", "text", "n_best", "count_sum"), "aligned")
-        docs = _looked_up(docs, (first_path, second_path), _counted(linked.where(own)), part == parts - 1)
-    return docs.drop("text").withColumnRenamed("id", id_col)
+            texts = stored(texts, "aligned")
+        texts = _looked_up(texts, _counted(linked.where(own)), part == parts - 1)
+    return texts.drop("links").withColumnRenamed("id", id_col)
 
 
-def _looked_up(docs: DataFrame, paths: tuple[str, str], table: PairCounts, last: bool) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(table)
+def _looked_up(texts: DataFrame, table: PairCounts, last: bool) -> DataFrame:
+    """Add the counts of the links that the table knows; after the last table the links are no longer needed."""
+    shared = texts.sparkSession.sparkContext.broadcast(table)
 
     def look_up(batches):
-        words = loaded_once("alignment", paths, Words)
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(at, ROWS_AT_ONCE)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.nulls(part.num_rows, pa.string()) if last else part.column("text"),
-                     *_sums(part, [*words.of_all(part.column("text"))], shared.value)],
-                    ["id", "text", "n_best", "count_sum", "n_a", "n_b", "n_groups", "n_links", "groups"])
+                columns = dict(zip(part.schema.names, part.columns))
+                columns |= zip(("n_best", "count_sum"), _sums(part, shared.value))
+                if last:
+                    columns["links"] = pa.nulls(part.num_rows, pa.binary())
+                yield pa.RecordBatch.from_arrays([*columns.values()], [*columns])
 
-    id_type = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(look_up, f"id {id_type}, text string, n_best long, count_sum long, n_a long, n_b long, "
-                                    "n_groups long, n_links long, groups string")
+    return texts.mapInArrow(look_up, texts.schema)
 
 
-def _sums(rows: pa.RecordBatch, texts: list[list], table: PairCounts) -> Iterator[pa.Array]:
-    """The columns of a part of the documents, from the entries of their words."""
-    links = [b"".join([entry[4] for entry in entries]) for entries in texts]
-    numbers = table.numbers(np.frombuffer(b"".join(links), np.int64))
+def _sums(rows: pa.RecordBatch, table: PairCounts) -> Iterator[pa.Array]:
+    """The columns ``n_best`` and ``count_sum``, raised by what the table says of each text's links."""
+    numbers = table.numbers(_unpacked(b"".join(rows.column("links").to_pylist())))
     known = numbers >= 0
-    ends = np.cumsum([len(x) // 8 for x in links])
+    ends = np.cumsum(rows.column("n_links").to_numpy())
     for name, values in (("n_best", table.best), ("count_sum", table.counts)):
         total = np.zeros(len(numbers) + 1, np.int64)
         total[1:][known] = values[numbers[known]]
         total = np.cumsum(total)[np.append(0, ends)]
         yield pa.array(rows.column(name).to_numpy() + np.diff(total))
-    for at in (0, 1, 2):
-        yield pa.array([sum([entry[at] for entry in entries]) for entries in texts], pa.int64())
-    yield pa.array([len(x) // 8 for x in links], pa.int64())
-    yield pa.array([";".join([entry[3] for entry in entries]) for entries in texts], pa.string())
 
 
 def aligned_documents(spark: SparkSession, root: str) -> DataFrame:
     """Token alignment of every document, by the vocabularies in the folder TOKENIZER_DIR."""
     folder = os.environ["TOKENIZER_DIR"]
-    found = align(read_table(spark, root, "documents"), os.path.join(folder, BYTE_FILE), os.path.join(folder, PIECE_FILE))
-    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+    found = align(read_table(spark, root, "documents"), os.path.join(folder, BYTE_FILE), os.path.join(folder, PIECE_FILE),
+                  digest=True)
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                        F.col("groups").alias("groups_sha256"))

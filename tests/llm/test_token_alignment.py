@@ -95,3 +95,17 @@ def test_perfect_hash():
         keys = np.unique(rng.integers(0, 1 << 45, size))
         numbers = PerfectHash(keys).numbers(keys)
         assert sorted(numbers.tolist()) == list(range(len(keys)))
+
+
+def test_each_text_is_aligned_once(spark, tmp_path, monkeypatch):
+    class Noted(token_alignment.Words):
+        def of(self, text):
+            with open(tmp_path / "aligned", "a") as file:
+                file.write(text + "\n")
+            return super().of(text)
+
+    monkeypatch.setattr(token_alignment, "Words", Noted)
+    monkeypatch.setattr(token_alignment, "loaded_once", lambda kind, paths, load: load(paths))
+    df = spark.createDataFrame([(i, f"text number {i}") for i in range(5)], "doc_id long, text string")
+    assert token_alignment.align(df, *PATHS, pairs_at_once=4, digest=True).count() == 5
+    assert sorted((tmp_path / "aligned").read_text().splitlines()) == [f"text number {i}" for i in range(5)]
