@@ -49,6 +49,14 @@ def test_no_single_task_window_over_rows(spark):
     assert "PythonUDF" not in text and "ArrowEvalPython" not in text
 
 
+def test_range_search_is_compiled_and_converts_no_boundaries(spark):
+    df = _skewed(spark)
+    plan = position_in_group(df, ["g"], [desc("score"), asc("id")], "pos", n_ranges=16)._jdf.queryExecution().executedPlan()
+    text = plan.toString()
+    assert "lambdafunction" not in text  # interpreted for each row
+    assert "cast([[" not in text  # all boundaries converted for each row
+
+
 def test_positions_with_nan_and_null_keys(spark):
     rows = [(i % 2, i, float("nan") if i % 7 == 0 else (None if i % 11 == 0 else float(i % 13))) for i in range(400)]
     df = spark.createDataFrame(rows, "g int, id long, x double")
