@@ -136,3 +136,11 @@ def test_header_csv_reader_keeps_text(spark):
     assert raw.first()["user_id"] == " 7 "
     from modelyard.operators.ratings import normalize_ratings
     assert tuple(normalize_ratings(raw).first())[:3] == (7, 1000, 4.0)
+
+
+def test_history_append_adds_one_file_to_a_branch(spark, sf001, tmp_path):
+    path = str(tmp_path / "history")
+    runs = spark.read.parquet(os.path.join(sf001, "run_metrics.parquet")).repartition(8)
+    history.append_runs(spark, runs, path)
+    files_of = spark.read.parquet(path).select("pipeline_id", "branch_id", F.input_file_name().alias("file")).distinct()
+    assert files_of.groupBy("pipeline_id", "branch_id").count().where("count > 1").isEmpty() and not files_of.isEmpty()
