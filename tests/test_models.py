@@ -9,6 +9,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression, RandomForestClassificationModel
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from modelyard.sources import history, libsvm, publications
@@ -225,3 +226,12 @@ def test_forest_grid_search_reports_every_point_and_one_best(spark, sf0001):
     best = [r for r in rows if r["best"]]
     assert len(best) == 1 and best[0]["mean_auc"] == max(r["mean_auc"] for r in rows)
     assert all(0.0 <= r["mean_auc"] <= 1.0 for r in rows)
+
+
+def test_cross_validation_cuts_the_lineage_at_each_iteration(spark, sf0001, monkeypatch):
+    """Only then does a fit drop the shuffle files of its earlier iterations."""
+    fit, intervals = ALS.fit, []
+    monkeypatch.setattr(ALS, "fit", lambda self, *args: intervals.append(self.getCheckpointInterval()) or fit(self, *args))
+    monkeypatch.setattr(recommendation, "CV_GRID", {"rank": (2,), "max_iter": (2,), "reg_param": (0.1,)})
+    assert recommendation.als_cross_validation(spark, sf0001).count() == 1
+    assert intervals and set(intervals) == {1}
