@@ -235,3 +235,9 @@ def test_cross_validation_cuts_the_lineage_at_each_iteration(spark, sf0001, monk
     monkeypatch.setattr(recommendation, "CV_GRID", {"rank": (2,), "max_iter": (2,), "reg_param": (0.1,)})
     assert recommendation.als_cross_validation(spark, sf0001).count() == 1
     assert intervals and set(intervals) == {1}
+
+
+def test_holdout_metrics_score_the_lists_once(spark, sf0001, tmp_path):
+    recommendation.user_top_items_holdout_metrics(spark, sf0001, str(tmp_path))
+    lists = spark.read.parquet(str(next(tmp_path.glob("run-*/lists"))))
+    assert lists.groupBy("user_id").count().where("count > 25").isEmpty() and not lists.isEmpty()
