@@ -13,6 +13,7 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 
+from modelyard.operators import lift
 from modelyard.operators.profile import crosstab
 from modelyard.plans import classification, recommendation
 from modelyard.session import read_table
@@ -102,3 +103,12 @@ def test_crosstab_counts(spark):
     named = crosstab(spark.createDataFrame(rows, "a string, b double"), "b", "a")
     assert named.columns == ["b_a", "x", "y", "z"]
     assert {tuple(r) for r in named.collect()} == {(1.0, 2, 0, 0), (10.0, 1, 0, 0), (2.5, 1, 1, 0), (None, 0, 0, 1)}
+
+
+def test_gain_of_actual_members_finds_ranges_by_compiled_code(spark):
+    rows = [("r", i, i % 2, float(i % 3 == 0), [1 - i / 400, i / 400]) for i in range(400)]
+    scored = spark.createDataFrame(rows, "run_id string, row_id long, label int, prediction double, probability array<double>")
+    table = lift.class_gain_lift(scored, response="label")
+    plan = table._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert not [line for line in plan if "AS _range" in line and "lambdafunction" in line]  # interpreted for each row
+    assert {r.response for r in table.collect()} == {20}
