@@ -52,6 +52,12 @@ def test_each_dataset_has_its_own_model(spark, tmp_path):
     assert {(r.dataset, r.item_id, r.rank, r.user_id) for r in got} == want and len(got) == len(want)
 
 
+def test_lists_of_datasets_are_read_as_stored_not_parsed(spark, tmp_path):
+    root = table(spark, tmp_path, ["north", "south"])
+    got = recommendation.recommendations_per_dataset(spark, root, str(tmp_path / "out"), n=3)
+    assert got.inputFiles() and all("/ranked/" in file for file in got.inputFiles())
+
+
 @pytest.mark.parametrize("job,key,other", [(recommendation.user_top_items_metrics, "user_id", "item_id"),
                                            (recommendation.item_top_users_metrics, "item_id", "user_id")])
 def test_quality_of_the_written_lists(spark, tmp_path, job, key, other):
