@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from modelyard.plans import recommend
 from modelyard.operators.top_products import _Best, all_products, top_products
@@ -77,3 +78,19 @@ def test_new_users_get_least_squares_vectors(spark):
     lists = recommend.recommend_to_new_users(model, rows, 5).collect()
     same = {u: sorted((r.rank, r.item_id, r.score) for r in lists if r.user_id == u) for u in (101, 102)}
     assert np.allclose(same[101], same[102]) and len(same[101]) == 5
+
+
+def test_two_models_predict_in_one_pass_over_the_rows(spark):
+    rng = np.random.default_rng(3)
+    known = [(u, i, float(rng.integers(1, 6))) for u in range(20) for i in range(10) if rng.random() < 0.6]
+    ratings = spark.createDataFrame(known, "user_id long, item_id long, rating double")
+    first, second = (recommend.fit_factor_model(ratings, rank=3, seed=seed) for seed in (1, 2))
+    rows = ratings.unionAll(ratings.limit(5)).withColumn("mark", F.rand()).unionAll(spark.sql("SELECT 999L, 1L, 3D, 0D"))
+    both = recommend.predict_by({"a": first, "b": second}, rows)
+    assert both._jdf.queryExecution().analyzed().toString().count("AS mark") == 1
+    got = both.collect()
+    assert len(got) == len(known) + 5 and both.columns == [*rows.columns, "a", "b"]
+    for name, model in (("a", first), ("b", second)):
+        want = model.als.transform(ratings.join(model.users, "user_id").join(model.items, "item_id"))
+        want = {(r.user_id, r.item_id): r.prediction for r in want.collect()}
+        assert np.allclose([r[name] for r in got], [want[r.user_id, r.item_id] for r in got], atol=1e-5)
