@@ -93,4 +93,4 @@ def test_two_models_predict_in_one_pass_over_the_rows(spark):
     for name, model in (("a", first), ("b", second)):
         want = model.als.transform(ratings.join(model.users, "user_id").join(model.items, "item_id"))
         want = {(r.user_id, r.item_id): r.prediction for r in want.collect()}
-        assert np.allclose([r[name] for r in got], [want[r.user_id, r.item_id] for r in got], atol=1e-5)
+        assert [r[name] for r in got] == [want[r.user_id, r.item_id] for r in got]
